@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.plans import reports
+from runlens.plans import analytics, integrity, reports
 from runlens.sources.tables import load_tables
 
 
@@ -71,3 +71,79 @@ def lr_sensitivity_strict(spark: SparkSession, base: str) -> DataFrame:
 
 def model_lifecycle_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.model_lifecycle_summary(_t(spark, base))
+
+
+# Audits ----------------------------------------------------------------------
+
+def audit_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_not_null(_t(spark, base))
+
+
+def audit_primary_key(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_primary_key(_t(spark, base))
+
+
+def audit_unique(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_unique(_t(spark, base))
+
+
+def audit_foreign_key(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_foreign_key(_t(spark, base))
+
+
+def audit_enum(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_enum(_t(spark, base))
+
+
+def audit_range(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_range(_t(spark, base))
+
+
+def audit_cross_column(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_cross_column(_t(spark, base))
+
+
+def audit_types(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.audit_types(_t(spark, base))
+
+
+# Analytics -------------------------------------------------------------------
+
+def _analytic(name: str):
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return getattr(analytics, name)(_t(spark, base))
+    job.__name__ = name
+    job.__doc__ = getattr(analytics, name).__doc__
+    return job
+
+
+hyperparameter_type_check = _analytic("hyperparameter_type_check")
+hyperparameter_wide = _analytic("hyperparameter_wide")
+best_config_per_model = _analytic("best_config_per_model")
+lr_bucket_summary = _analytic("lr_bucket_summary")
+dataset_usage_by_split = _analytic("dataset_usage_by_split")
+artifact_storage_by_file_type = _analytic("artifact_storage_by_file_type")
+model_access_summary = _analytic("model_access_summary")
+deployment_server_fields = _analytic("deployment_server_fields")
+deployment_timeline = _analytic("deployment_timeline")
+shared_model_names = _analytic("shared_model_names")
+duplicate_user_emails = _analytic("duplicate_user_emails")
+stale_models = _analytic("stale_models")
+stuck_runs = _analytic("stuck_runs")
+dataset_model_lineage = _analytic("dataset_model_lineage")
+run_duration_stats = _analytic("run_duration_stats")
+failure_rate_by_algorithm = _analytic("failure_rate_by_algorithm")
+run_status_by_version = _analytic("run_status_by_version")
+daily_runs_rolling = _analytic("daily_runs_rolling")
+user_monthly_activity = _analytic("user_monthly_activity")
+top_users_by_completed_runs = _analytic("top_users_by_completed_runs")
+runs_without_metrics = _analytic("runs_without_metrics")
+final_snapshot_per_run = _analytic("final_snapshot_per_run")
+snapshot_deltas = _analytic("snapshot_deltas")
+best_epoch_per_run = _analytic("best_epoch_per_run")
+snapshot_time_disorder = _analytic("snapshot_time_disorder")
+dataset_size_correlation = _analytic("dataset_size_correlation")
+approx_distinct_users_monthly = _analytic("approx_distinct_users_monthly")
+approx_runs_per_dataset = _analytic("approx_runs_per_dataset")
+approx_f1_quantiles_by_category = _analytic("approx_f1_quantiles_by_category")
+approx_heavy_runs = _analytic("approx_heavy_runs")
