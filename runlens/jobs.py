@@ -8,8 +8,10 @@ of the work as lazy DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runlens.plans import analytics, integrity, reports
+from runlens.plans import analytics, integrity, reports, writes
+from runlens.session import new_output_dir, stable_output_dir
 from runlens.sources.tables import load_tables
 
 
@@ -147,3 +149,52 @@ approx_distinct_users_monthly = _analytic("approx_distinct_users_monthly")
 approx_runs_per_dataset = _analytic("approx_runs_per_dataset")
 approx_f1_quantiles_by_category = _analytic("approx_f1_quantiles_by_category")
 approx_heavy_runs = _analytic("approx_heavy_runs")
+
+
+# Write paths -----------------------------------------------------------------
+
+RETENTION_CUTOFF = "2024-01-01 00:00:00"
+OFFBOARDED_ROLE = "Surfer"
+
+
+def load_typed_tables(spark: SparkSession, base: str) -> DataFrame:
+    return writes.load_typed_tables(spark, base, new_output_dir(spark, "load_typed_tables"))
+
+
+def dedupe_raw_rows(spark: SparkSession, base: str) -> DataFrame:
+    return writes.dedupe_raw_rows(_t(spark, base), new_output_dir(spark, "dedupe_raw_rows"))
+
+
+def completed_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return writes.write_completed_snapshots(_t(spark, base), new_output_dir(spark, "completed_snapshots"))
+
+
+def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    return writes.write_integrity_audit(_t(spark, base), new_output_dir(spark, "integrity_audit"))
+
+
+def partitioned_metric_store(spark: SparkSession, base: str) -> DataFrame:
+    return writes.write_partitioned_metric_store(_t(spark, base), stable_output_dir(spark, "metric_store"))
+
+
+def reports_refresh(spark: SparkSession, base: str) -> DataFrame:
+    return writes.refresh_reports(_t(spark, base), stable_output_dir(spark, "reports"))
+
+
+def report_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    summary = reports.model_lifecycle_summary(_t(spark, base))
+    return writes.export_csv(summary, new_output_dir(spark, "report_csv_export"))
+
+
+def delete_model_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Retention purge of models created before the cutoff, written to a new location."""
+    t = _t(spark, base)
+    doomed = t["model"].where(F.col("created_at") < F.lit(RETENTION_CUTOFF).cast("timestamp_ntz"))
+    return writes.delete_models_cascade(t, doomed, new_output_dir(spark, "delete_model_cascade"))
+
+
+def delete_user_set_null(spark: SparkSession, base: str) -> DataFrame:
+    """Offboards every user with the offboarded role, written to a new location."""
+    t = _t(spark, base)
+    doomed = t["users"].where(F.col("role") == OFFBOARDED_ROLE)
+    return writes.delete_users_set_null(t, doomed, new_output_dir(spark, "delete_user_set_null"))

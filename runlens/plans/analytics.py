@@ -275,10 +275,12 @@ def dataset_model_lineage(t: Tables) -> DataFrame:
 def run_duration_stats(t: Tables) -> DataFrame:
     """Duration in minutes of completed runs per model version: mean, median, max."""
     r = facts.completed_runs(t).where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-    d = r.select("model_id", "version_no", "run_id", _minutes_between("start_time", "end_time").alias("m"))
+    micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
+    d = r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
     return d.groupBy("model_id", "version_no").agg(
         F.count_distinct("run_id").alias("completed_runs"),
-        F.avg("m").alias("mean_minutes"),
+        (F.sum(F.col("us").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / MICROS_PER_MINUTE)
+        .alias("mean_minutes"),
         F.percentile(F.col("m"), F.lit(0.5)).alias("median_minutes"),
         F.max("m").alias("max_minutes"),
     )
