@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runlens.plans import analytics, integrity, reports, writes
 from runlens.session import new_output_dir, stable_output_dir
+from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables
 
 
@@ -198,3 +199,33 @@ def delete_user_set_null(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     doomed = t["users"].where(F.col("role") == OFFBOARDED_ROLE)
     return writes.delete_users_set_null(t, doomed, new_output_dir(spark, "delete_user_set_null"))
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return streams.table_stream(spark, base, name, file_glob=f"{name}.parquet")
+
+
+def stream_run_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_run_ingest")
+    return streams.ingest_deduplicated(_stream(spark, base, "training_run"), ["run_id"],
+                                       f"{out}/sink", f"{out}/checkpoint")
+
+
+def stream_metric_ingest(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_metric_ingest")
+    return streams.ingest_deduplicated(_stream(spark, base, "evaluation_metric"), ["run_id", "snapshot_id"],
+                                       f"{out}/sink", f"{out}/checkpoint")
+
+
+def stream_hourly_run_status(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_hourly_run_status")
+    return streams.hourly_run_status(_stream(spark, base, "training_run"), f"{out}/sink", f"{out}/checkpoint")
+
+
+def stream_live_best_f1(spark: SparkSession, base: str) -> DataFrame:
+    out = new_output_dir(spark, "stream_live_best_f1")
+    completed = analytics.facts.completed_runs(_t(spark, base))
+    return streams.live_best_f1(_stream(spark, base, "evaluation_metric"), completed,
+                                f"{out}/sink", f"{out}/checkpoint")

@@ -306,8 +306,8 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
     cols = schema.fieldNames()
     stored = spark.read.schema(schema).parquet(table_path_)
     b = batch.select(*cols).distinct()
-    repeat = b.join(stored, [b[c].eqNullSafe(stored[c]) for c in cols], "left_semi").withColumn("__rep", F.lit(True))
-    flagged = b.join(repeat, [b[c].eqNullSafe(repeat[c]) for c in cols], "left").select(
+    seen = stored.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).distinct().withColumn("__rep", F.lit(True))
+    flagged = b.join(seen, [b[c].eqNullSafe(seen[f"__s_{c}"]) for c in cols], "left").select(
         *[b[c] for c in cols], F.coalesce(F.col("__rep"), F.lit(False)).alias("__rep"))
     known = runs.select(F.col("run_id").alias("__run")).distinct()
     j = flagged.join(known, flagged["run_id"] == known["__run"], "left")
