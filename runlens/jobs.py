@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, integrity, reports, writes
-from runlens.session import new_output_dir, stable_output_dir
+from runlens.plans import analytics, integrity, learning, reports, writes
+from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables
 
@@ -152,6 +152,16 @@ approx_f1_quantiles_by_category = _analytic("approx_f1_quantiles_by_category")
 approx_heavy_runs = _analytic("approx_heavy_runs")
 
 
+def deployment_baseline_root(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)
+    return analytics.deployment_baseline_root(_t(spark, base))
+
+
+def collaborator_components(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)
+    return analytics.collaborator_components(_t(spark, base))
+
+
 # Write paths -----------------------------------------------------------------
 
 RETENTION_CUTOFF = "2024-01-01 00:00:00"
@@ -229,3 +239,21 @@ def stream_live_best_f1(spark: SparkSession, base: str) -> DataFrame:
     completed = analytics.facts.completed_runs(_t(spark, base))
     return streams.live_best_f1(_stream(spark, base, "evaluation_metric"), completed,
                                 f"{out}/sink", f"{out}/checkpoint")
+
+
+# Learned models --------------------------------------------------------------
+
+def run_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return learning.run_failure_classifier(_t(spark, base))
+
+
+def final_f1_regression(spark: SparkSession, base: str) -> DataFrame:
+    return learning.final_f1_regression(_t(spark, base))
+
+
+def model_metric_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return learning.model_metric_clusters(_t(spark, base))
+
+
+def metric_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    return learning.metric_anomaly_scores(_t(spark, base))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, parse_decimal, ratio
 from runlens.functions.text import month_label, normalized
+from runlens.operators.graph import connected_components, follow_chains
 from runlens.operators.ranking import first_per_group, global_rank
 from runlens.operators.sequence import with_previous
 from runlens.plans import facts
@@ -492,3 +493,27 @@ def approx_heavy_runs(t: Tables, share: float = HEAVY_SHARE) -> DataFrame:
     total = per_run.select(F.sum("c")).scalar()
     return (per_run.where(F.col("c") >= total * F.lit(share))
             .select("run_id", F.col("c").cast("double").alias("approx_rows")))
+
+
+# Graphs ---------------------------------------------------------------------
+
+def deployment_baseline_root(t: Tables) -> DataFrame:
+    """Each deployment's chain of baselines followed to its original baseline.
+
+    The walk ends at a deployment without a baseline ('root'), at a
+    baseline that does not exist ('missing') or before revisiting a
+    deployment ('cycle'). Needs the session's checkpoint folder.
+    """
+    return follow_chains(t["deployment"], "deployment_id", "compared_with")
+
+
+COLLABORATION_LINKS = ("model", "deployment")
+
+
+def collaborator_components(t: Tables) -> DataFrame:
+    """Groups of users connected by links to the same models or deployments.
+
+    Needs the session's checkpoint folder.
+    """
+    links = t["user_link"].where(F.col("link_type").isin(*COLLABORATION_LINKS))
+    return connected_components(links, "user_id", ["link_type", "target_id"])
