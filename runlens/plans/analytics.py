@@ -65,7 +65,7 @@ def hyperparameter_type_check(t: Tables) -> DataFrame:
 
 def hyperparameter_wide(t: Tables) -> DataFrame:
     """One row per run with the value text of each known parameter name (exact names)."""
-    hp = distinct_rows(t, "hyperparameter")
+    hp = distinct_rows(t, "hyperparameter", ["value"])
     return hp.groupBy("run_id").agg(*[
         F.max(F.when(F.col("parameter_name") == n, F.col("value"))).alias(n) for n in PARAMETER_NAMES
     ])
@@ -77,10 +77,10 @@ def best_config_per_model(t: Tables) -> DataFrame:
     Ties in final F1 go to the lowest run_id.
     """
     fs = facts.final_snapshots(t).select("run_id", F.col("f1_score").alias("final_f1"))
-    r = facts.completed_runs(t).select("run_id", "model_id")
+    r = facts.completed_runs(t, "model_id")
     best = first_per_group(fs.join(r, "run_id"), ["model_id"],
                            [-F.col("final_f1"), F.col("run_id")], ["run_id", "final_f1"])
-    hp = distinct_rows(t, "hyperparameter")
+    hp = distinct_rows(t, "hyperparameter", ["value"])
     wide = hp.groupBy("run_id").agg(
         F.max(F.when(F.col("parameter_name") == "learning_rate", parse_decimal(F.col("value"))))
         .alias("learning_rate"),
@@ -95,7 +95,7 @@ def best_config_per_model(t: Tables) -> DataFrame:
 
 def lr_bucket_summary(t: Tables) -> DataFrame:
     """Failure rate and mean final F1 of runs per learning-rate bucket."""
-    r = facts.runs(t).select("run_id", "status")
+    r = facts.runs(t, "status")
     fs = facts.final_snapshots(t).select("run_id", "f1_score")
     rows = learning_rates(t).join(r, "run_id").join(fs, "run_id", "left")
     finished = F.col("status").isin("Completed", "Failed")
@@ -116,7 +116,7 @@ SPLIT_COLUMNS = (("Train", "train"), ("Validation", "validation"), ("Test", "tes
 
 def dataset_usage_by_split(t: Tables) -> DataFrame:
     """Distinct runs per dataset and split type; unused datasets get zeros."""
-    du = distinct_rows(t, "dataset_used")
+    du = distinct_rows(t, "dataset_used", ["split_type"])
     known = F.col("split_type").isin(*[s for s, _ in SPLIT_COLUMNS])
     counts = du.groupBy("dataset_id").agg(
         *[F.count_distinct(F.when(F.col("split_type") == s, F.col("run_id"))).alias(c)
@@ -236,7 +236,7 @@ STUCK_AFTER_DAYS = 7
 
 def stale_models(t: Tables) -> DataFrame:
     """Models without a completed run in the last 180 days of data, or never trained."""
-    last = (facts.completed_runs(t).groupBy("model_id")
+    last = (facts.completed_runs(t, "model_id", "start_time").groupBy("model_id")
             .agg(F.max("start_time").alias("last_completed")))
     horizon = _latest_start(t) - F.expr(f"INTERVAL {STALE_AFTER_DAYS} DAYS")
     j = t["model"].select("model_id", "model_name").join(last, "model_id", "left")
@@ -249,7 +249,7 @@ def stale_models(t: Tables) -> DataFrame:
 def stuck_runs(t: Tables) -> DataFrame:
     """Runs still pending or running more than seven days before the latest start."""
     latest = _latest_start(t)
-    r = facts.runs(t).where(F.col("status").isin("Pending", "Running")
+    r = facts.runs(t, "status", "start_time").where(F.col("status").isin("Pending", "Running")
                             & (F.col("start_time") < latest - F.expr(f"INTERVAL {STUCK_AFTER_DAYS} DAYS")))
     age = F.floor((F.unix_micros(latest.cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp")))
                   / MICROS_PER_DAY).cast("bigint")
@@ -258,10 +258,10 @@ def stuck_runs(t: Tables) -> DataFrame:
 
 def dataset_model_lineage(t: Tables) -> DataFrame:
     """Which models were trained from which dataset versions, with run counts and dates."""
-    du = distinct_rows(t, "dataset_used")
+    du = distinct_rows(t, "dataset_used", ["split_type"])
     dv = t["dataset_version"].select("dataset_id", "version_no")
     ds = t["dataset"].select("dataset_id", "dataset_name")
-    r = facts.runs(t).select("run_id", "status", "start_time", "model_id")
+    r = facts.runs(t, "status", "start_time", "model_id")
     m = t["model"].select("model_id", "model_name")
     j = du.join(dv, ["dataset_id", "version_no"]).join(ds, "dataset_id").join(r, "run_id").join(m, "model_id")
     return j.groupBy("dataset_id", "version_no", "model_id").agg(
@@ -275,7 +275,7 @@ def dataset_model_lineage(t: Tables) -> DataFrame:
 
 def run_duration_stats(t: Tables) -> DataFrame:
     """Duration in minutes of completed runs per model version: mean, median, max."""
-    r = facts.completed_runs(t).where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
+    r = facts.completed_runs(t, "model_id", "version_no", "start_time", "end_time").where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
     micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
     d = r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
     return d.groupBy("model_id", "version_no").agg(
@@ -289,7 +289,7 @@ def run_duration_stats(t: Tables) -> DataFrame:
 
 def failure_rate_by_algorithm(t: Tables) -> DataFrame:
     """Share of finished runs (completed, failed or cancelled) that failed, per algorithm."""
-    r = facts.runs(t).where(F.col("status").isin("Completed", "Failed", "Cancelled"))
+    r = facts.runs(t, "status", "model_id", "version_no").where(F.col("status").isin("Completed", "Failed", "Cancelled"))
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     g = r.join(mv, ["model_id", "version_no"]).groupBy("algorithm").agg(
         F.count_distinct("run_id").alias("finished_runs"),
@@ -304,7 +304,7 @@ STATUS_COLUMNS = (("Pending", "pending"), ("Running", "running"), ("Completed",
 
 def run_status_by_version(t: Tables) -> DataFrame:
     """Run counts by status for every model version, zeros included."""
-    r = facts.runs(t)
+    r = facts.runs(t, "status", "model_id", "version_no")
     known = F.col("status").isin(*[s for s, _ in STATUS_COLUMNS])
     counts = r.groupBy("model_id", "version_no").agg(
         *[F.count_distinct(F.when(F.col("status") == s, F.col("run_id"))).alias(c) for s, c in STATUS_COLUMNS],
@@ -324,7 +324,7 @@ def daily_runs_rolling(t: Tables) -> DataFrame:
     The day series is one row per calendar day of the span, so its window
     is bounded by the span, not by the number of runs.
     """
-    r = facts.runs(t).select("run_id", F.to_date("start_time").alias("day")).dropDuplicates(["run_id"])
+    r = facts.runs(t, "start_time").select("run_id", F.to_date("start_time").alias("day"))
     per_day = r.groupBy("day").agg(F.count(F.lit(1)).alias("runs"))
     bounds = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
@@ -335,7 +335,7 @@ def daily_runs_rolling(t: Tables) -> DataFrame:
 
 def user_monthly_activity(t: Tables) -> DataFrame:
     """Each user's runs, completed runs and models per start month."""
-    r = facts.runs(t).where(F.col("user_id").isNotNull())
+    r = facts.runs(t, "user_id", "start_time", "status", "model_id").where(F.col("user_id").isNotNull())
     return r.groupBy("user_id", month_label("start_time").alias("year_month")).agg(
         F.count_distinct("run_id").alias("runs"),
         F.count_distinct(F.when(F.col("status") == "Completed", F.col("run_id"))).alias("completed"),
@@ -349,7 +349,7 @@ TOP_USERS = 10
 def top_users_by_completed_runs(t: Tables, top: int = TOP_USERS) -> DataFrame:
     """Users with the most completed runs: every user ranked within the top ``top``, ties kept."""
     users = t["users"].select("user_id", "email")
-    counts = (facts.completed_runs(t).join(users.select("user_id"), "user_id", "left_semi")
+    counts = (facts.completed_runs(t, "user_id").join(users.select("user_id"), "user_id", "left_semi")
               .groupBy("user_id").agg(F.count_distinct("run_id").alias("completed_runs")))
     ranked = global_rank(counts, "completed_runs", "rank").where(F.col("rank") <= top)
     return ranked.join(users, "user_id").select("user_id", "email", "completed_runs", "rank")
@@ -358,7 +358,7 @@ def top_users_by_completed_runs(t: Tables, top: int = TOP_USERS) -> DataFrame:
 def runs_without_metrics(t: Tables) -> DataFrame:
     """Completed runs that recorded no evaluation snapshot."""
     em = t["evaluation_metric"].select("run_id")
-    return (facts.completed_runs(t).join(em, "run_id", "left_anti")
+    return (facts.completed_runs(t, "model_id", "version_no", "user_id", "start_time").join(em, "run_id", "left_anti")
             .select("run_id", "model_id", "version_no", "user_id", "start_time"))
 
 
@@ -371,7 +371,7 @@ def final_snapshot_per_run(t: Tables) -> DataFrame:
 
 def snapshot_deltas(t: Tables) -> DataFrame:
     """Change in F1 and loss from each run's previous snapshot (by snapshot_id)."""
-    em = facts.snapshots(t).select("run_id", "snapshot_id", "f1_score", "validation_loss")
+    em = facts.snapshots(t, "f1_score", "validation_loss")
     p = with_previous(em, "run_id", "snapshot_id", ["f1_score", "validation_loss"])
     return p.select("run_id", "snapshot_id", "f1_score", "validation_loss",
                     (F.col("f1_score") - F.col("prev_f1_score")).cast("decimal(6,4)").alias("f1_delta"),
@@ -381,7 +381,7 @@ def snapshot_deltas(t: Tables) -> DataFrame:
 
 def best_epoch_per_run(t: Tables) -> DataFrame:
     """Per run, the snapshot with the lowest loss (ties to the lowest id) and how many followed it."""
-    em = facts.snapshots(t).select("run_id", "snapshot_id", "validation_loss", "f1_score")
+    em = facts.snapshots(t, "validation_loss", "f1_score")
     best = em.groupBy("run_id").agg(
         F.min_by(F.struct("snapshot_id", "validation_loss", "f1_score"),
                  F.struct("validation_loss", "snapshot_id")).alias("b"),
@@ -398,7 +398,7 @@ def best_epoch_per_run(t: Tables) -> DataFrame:
 
 def snapshot_time_disorder(t: Tables) -> DataFrame:
     """Runs where a later snapshot was recorded strictly before the one preceding it."""
-    em = facts.snapshots(t).select("run_id", "snapshot_id", "recorded_at")
+    em = facts.snapshots(t, "recorded_at")
     p = with_previous(em, "run_id", "snapshot_id", ["recorded_at"])
     back = _minutes_between("recorded_at", "prev_recorded_at")
     g = p.groupBy("run_id").agg(
@@ -417,12 +417,12 @@ def dataset_size_correlation(t: Tables) -> DataFrame:
     Moments are summed per run first and then per problem type, so the pair
     fan-out never materialises at snapshot grain.
     """
-    em = facts.snapshots(t).select("run_id", F.col("f1_score").cast("double").alias("y"))
+    em = facts.snapshots(t, "f1_score").select("run_id", F.col("f1_score").cast("double").alias("y"))
     per_run = em.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"),
                                        F.sum(F.col("y") * F.col("y")).alias("syy"))
-    r = facts.completed_runs(t).select("run_id", "model_id")
+    r = facts.completed_runs(t, "model_id")
     m = t["model"].select("model_id", "problem_type")
-    du = (distinct_rows(t, "dataset_used").where(F.col("split_type") == "Train")
+    du = (distinct_rows(t, "dataset_used", ["split_type"]).where(F.col("split_type") == "Train")
           .join(t["dataset_version"].select("dataset_id", "version_no", "num_rows"), ["dataset_id", "version_no"])
           .where(F.col("num_rows") > 0)
           .select("run_id", F.log10(F.col("num_rows").cast("double")).alias("x")))
@@ -470,8 +470,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_f1_quantiles_by_category(t: Tables) -> DataFrame:
     """Approximate p50, p90, p99 of completed-snapshot F1 per category and problem type."""
-    em = facts.snapshots(t)
-    r = facts.completed_runs(t).select("run_id", "model_id")
+    em = facts.snapshots(t, "f1_score")
+    r = facts.completed_runs(t, "model_id")
     m = t["model"].select("model_id", "category", "problem_type")
     j = em.join(r, "run_id").join(m, "model_id")
     q = F.percentile_approx(F.col("f1_score").cast("double"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -489,7 +489,7 @@ def approx_heavy_runs(t: Tables, share: float = HEAVY_SHARE) -> DataFrame:
     Counts per run are exact (partial aggregation keeps a hot run cheap); the
     threshold comes from a scalar subquery over the same counts.
     """
-    per_run = facts.snapshots(t).groupBy("run_id").agg(F.count(F.lit(1)).alias("c"))
+    per_run = facts.snapshots(t, "snapshot_id").groupBy("run_id").agg(F.count(F.lit(1)).alias("c"))
     total = per_run.select(F.sum("c")).scalar()
     return (per_run.where(F.col("c") >= total * F.lit(share))
             .select("run_id", F.col("c").cast("double").alias("approx_rows")))

@@ -25,16 +25,22 @@ Tables = Mapping[str, DataFrame]
 SUM_COLUMNS = ["f1_sum", "f1_n", "acc_sum", "acc_n", "loss_sum", "loss_n", "snapshots"]
 
 
-def runs(t: Tables) -> DataFrame:
-    return distinct_rows(t, "training_run")
+def runs(t: Tables, *columns: str) -> DataFrame:
+    """Distinct runs; with ``columns``, only run_id and those columns are read."""
+    return distinct_rows(t, "training_run", columns or None)
 
 
-def completed_runs(t: Tables) -> DataFrame:
-    return runs(t).where(F.col("status") == COMPLETED)
+def completed_runs(t: Tables, *columns: str) -> DataFrame:
+    """Distinct runs with status exactly 'Completed' (run_id and ``columns`` if given)."""
+    if not columns:
+        return runs(t).where(F.col("status") == COMPLETED)
+    r = runs(t, "status", *columns).where(F.col("status") == COMPLETED)
+    return r if "status" in columns else r.drop("status")
 
 
-def snapshots(t: Tables) -> DataFrame:
-    return distinct_rows(t, "evaluation_metric")
+def snapshots(t: Tables, *columns: str) -> DataFrame:
+    """Distinct snapshots; with ``columns``, only the key and those columns are read."""
+    return distinct_rows(t, "evaluation_metric", columns or None)
 
 
 def completed_snapshots(t: Tables) -> DataFrame:
@@ -42,7 +48,7 @@ def completed_snapshots(t: Tables) -> DataFrame:
 
     Snapshots whose run, version or model is missing drop out.
     """
-    r = completed_runs(t).select("run_id", "model_id", "version_no", "user_id")
+    r = completed_runs(t, "model_id", "version_no", "user_id")
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     m = t["model"].select("model_id", "model_name", "category", "problem_type")
     return (
@@ -71,8 +77,9 @@ def run_metric_sums(t: Tables) -> DataFrame:
     Snapshots are deduplicated and summed per run (map-side partial
     aggregation) before the join with the runs.
     """
-    per_run = snapshots(t).groupBy("run_id").agg(*_metric_sums())
-    r = completed_runs(t).select("run_id", "model_id", "version_no")
+    per_run = (snapshots(t, "f1_score", "accuracy", "validation_loss")
+               .groupBy("run_id").agg(*_metric_sums()))
+    r = completed_runs(t, "model_id", "version_no")
     return per_run.join(r, "run_id")
 
 
@@ -92,7 +99,7 @@ def final_snapshots(t: Tables) -> DataFrame:
     """
     payload = F.struct("snapshot_id", "f1_score", "accuracy", "validation_loss", "recorded_at")
     return (
-        snapshots(t)
+        snapshots(t, "f1_score", "accuracy", "validation_loss", "recorded_at")
         .groupBy("run_id")
         .agg(F.max_by(payload, "snapshot_id").alias("s"),
              F.count(F.lit(1)).alias("snapshot_count"))

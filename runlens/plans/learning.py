@@ -35,7 +35,7 @@ def _param(name: str, value: Column) -> Column:
 
 def run_features(t: Tables) -> DataFrame:
     """One row per run with numeric and categorical configuration features."""
-    hp = distinct_rows(t, "hyperparameter")
+    hp = distinct_rows(t, "hyperparameter", ["value"])
     v = F.col("value")
     num = parse_decimal(v).cast("double")
     params = hp.groupBy("run_id").agg(
@@ -47,7 +47,7 @@ def run_features(t: Tables) -> DataFrame:
         _param("early_stop", F.lower(F.trim(v)).isin("true", "1").cast("double")).alias("early_stop"),
         _param("optimizer", F.lower(F.trim(v))).alias("optimizer"),
     )
-    runs = facts.runs(t).select("run_id", "status", "start_time", "model_id", "version_no")
+    runs = facts.runs(t, "status", "start_time", "model_id", "version_no")
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     m = t["model"].select("model_id", "problem_type", "category")
     lr_ok = (F.col("lr") > 0) & ~F.isnan("lr")
@@ -134,8 +134,8 @@ def model_metric_clusters(t: Tables, k: int = CLUSTERS) -> DataFrame:
     Profile: mean F1, mean accuracy, mean validation loss and F1 spread,
     standardised before clustering.
     """
-    em = facts.snapshots(t)
-    r = facts.completed_runs(t).select("run_id", "model_id")
+    em = facts.snapshots(t, "f1_score", "accuracy", "validation_loss")
+    r = facts.completed_runs(t, "model_id")
     prof = (em.join(r, "run_id").groupBy("model_id").agg(
         F.avg(F.col("f1_score").cast("double")).alias("mean_f1"),
         F.avg(F.col("accuracy").cast("double")).alias("mean_accuracy"),
@@ -161,9 +161,9 @@ def metric_anomaly_scores(t: Tables) -> DataFrame:
     statistics are partial aggregates joined back, so a very long run costs
     no more than its rows.
     """
-    em = facts.snapshots(t).select("run_id", "snapshot_id", F.col("f1_score").cast("double").alias("f1"),
+    em = facts.snapshots(t, "f1_score", "validation_loss").select("run_id", "snapshot_id", F.col("f1_score").cast("double").alias("f1"),
                                    F.col("validation_loss").cast("double").alias("loss"))
-    runs = facts.runs(t).select("run_id", "model_id")
+    runs = facts.runs(t, "model_id")
     s = em.join(runs, "run_id", "left")
 
     def stats(by: str, p: str) -> DataFrame:

@@ -101,7 +101,7 @@ def dataset_size_performance(t: Tables) -> DataFrame:
     datasets counts under each. Metric sums are taken per run first, so the
     fan-out to datasets happens at run grain.
     """
-    du = (distinct_rows(t, "dataset_used").where(F.col("split_type") == "Train")
+    du = (distinct_rows(t, "dataset_used", ["split_type"]).where(F.col("split_type") == "Train")
           .select("run_id", "dataset_id", "version_no", "split_type"))
     dv = t["dataset_version"].select("dataset_id", "version_no", "num_rows", "num_features")
     ds = t["dataset"].select("dataset_id", "dataset_name")
@@ -137,7 +137,7 @@ def user_scorecard(t: Tables, storage: str = "inflated") -> DataFrame:
     if storage not in ("inflated", "actual"):
         raise ValueError(f"unknown storage mode {storage!r}")
     users = t["users"]
-    r = facts.runs(t).where(F.col("user_id").isNotNull())
+    r = facts.runs(t, "user_id").where(F.col("user_id").isNotNull())
     links = distinct_rows(t, "user_link")
     arts = t["model_artifact"].where(F.col("user_id").isNotNull())
     deps = t["deployment"].select(F.col("deployment_id").alias("target_id")).distinct()
@@ -286,7 +286,7 @@ def monthly_activity(t: Tables) -> DataFrame:
 
     Pending, Running and off-list statuses count only in the total.
     """
-    r = facts.runs(t)
+    r = facts.runs(t, "status", "start_time", "user_id", "model_id")
     g = r.groupBy(month_label("start_time").alias("year_month")).agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.count_if(F.col("status") == "Completed").alias("completed"),
@@ -343,7 +343,7 @@ def learning_rates(t: Tables, strict: bool = False) -> DataFrame:
     Malformed values are skipped, or with ``strict=True`` make the job fail,
     as a plain numeric cast would.
     """
-    hp = distinct_rows(t, "hyperparameter").where(
+    hp = distinct_rows(t, "hyperparameter", ["data_type", "value"]).where(
         (F.col("parameter_name") == "learning_rate") & (F.col("data_type") == "float"))
     if strict:
         rate = F.trim("value").cast("decimal(38,18)")
@@ -362,7 +362,7 @@ def lr_sensitivity(t: Tables, strict: bool = False) -> DataFrame:
     and ordering use the unrounded rate; six places are shown.
     """
     fs = facts.final_snapshots(t)
-    r = facts.completed_runs(t).select("run_id", "model_id", "version_no")
+    r = facts.completed_runs(t, "model_id", "version_no")
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     m = t["model"].select("model_id", "model_name")
     rows = (learning_rates(t, strict).join(r, "run_id").join(mv, ["model_id", "version_no"])
@@ -393,8 +393,8 @@ def model_lifecycle_summary(t: Tables) -> DataFrame:
     lowest deployment_id. Both are chosen by aggregates, not by sorting a
     model's rows in one task.
     """
-    r = facts.completed_runs(t).select("run_id", "model_id", F.col("version_no").alias("best_version"))
-    snaps = facts.snapshots(t).join(r, "run_id")
+    r = facts.completed_runs(t, "model_id", "version_no").withColumnRenamed("version_no", "best_version")
+    snaps = facts.snapshots(t, "f1_score", "accuracy", "validation_loss").join(r, "run_id")
     best = first_per_group(
         snaps, ["model_id"],
         [-F.col("f1_score"), F.col("run_id"), F.col("snapshot_id")],
@@ -414,7 +414,7 @@ def model_lifecycle_summary(t: Tables) -> DataFrame:
              F.col("environment").alias("deploy_env"), F.col("server_info").alias("deploy_server"),
              "deployed_at")
 
-    used = (distinct_rows(t, "dataset_used").select("run_id", "dataset_id")
+    used = (distinct_rows(t, "dataset_used", []).select("run_id", "dataset_id")
             .join(r.select("run_id", "model_id"), "run_id")
             .join(t["dataset"].select("dataset_id", "dataset_name"), "dataset_id")
             .groupBy("model_id")

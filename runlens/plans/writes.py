@@ -11,6 +11,7 @@ never recomputes the whole lineage to inspect the result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,35 +153,24 @@ def refresh_reports(t: Tables, out: str) -> DataFrame:
     return _union(frames)
 
 
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NULL",
-                    "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NULL",
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def export_csv(df: DataFrame, out: str) -> DataFrame:
     """Writes a report as one CSV folder and reads it back with every column as text.
 
-    A header line; NULL as the bare word NULL; every text value in double
-    quotes with inner quotes doubled, so JSON, commas, line breaks and
-    ' | ' survive; decimals with their full scale; timestamps as
-    'yyyy-MM-dd HH:mm:ss'. Text columns are quoted by the job itself and
-    the writer's own quoting is off, so non-text values and NULL stay bare.
+    A header line; NULL as the bare word NULL; text holding a comma, quote
+    or line break enclosed in double quotes with inner quotes doubled, so
+    the JSON in deploy_server, commas and ' | ' survive; decimals with their
+    full scale; timestamps as 'yyyy-MM-dd HH:mm:ss'. Quoting every text
+    value would also quote the NULL marker, so only values that need it
+    are quoted.
     """
     spark = df.sparkSession
-    cells = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-        elif isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-        else:
-            c = c.cast("string")
-        cells.append(c.alias(f.name))
-    (df.select(*cells).write.mode("errorifexists")
-     .option("header", "true").option("nullValue", "NULL").option("quote", "")
-     .option("escapeQuotes", "false").csv(out))
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(out)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(out)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(out)
 
 
 # Defaults and validated appends ----------------------------------------------
@@ -266,7 +256,7 @@ def validate_run_batch(batch: DataFrame, existing: DataFrame, users: DataFrame,
     their reasons. Returns one row per batch run_id: rows, reasons, accepted.
     """
     spark = batch.sparkSession
-    checked_path = f"{table_out}.__checked"
+    checked_path = f"{table_out}.__checked-{uuid.uuid4().hex}"
     check_run_batch(batch, existing, users, versions).write.mode("errorifexists").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     verdicts = _per_run_id(checked)
@@ -317,12 +307,12 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
                ("fk:run_id", F.col("run_id").isNotNull() & F.col("__run").isNull())]
     failed = F.filter(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in checks]),
                       lambda x: x.isNotNull())
-    outcome_path = f"{quarantine_out}.__outcome"
+    outcome_path = f"{quarantine_out}.__outcome-{uuid.uuid4().hex}"
     (j.select(*cols, F.array_sort(failed).alias("reasons"), "__rep")
      .select(*cols, F.when(F.col("__rep"), F.array().cast("array<string>")).otherwise(F.col("reasons")).alias("reasons"),
              F.when(F.col("__rep"), "dropped_repeat").when(F.size("reasons") > 0, "rejected")
              .otherwise("appended").alias("outcome"))
-     .write.mode("overwrite").parquet(outcome_path))
+     .write.mode("errorifexists").parquet(outcome_path))
     outcome = spark.read.parquet(outcome_path)
     outcome.where(F.col("outcome") == "appended").select(*cols).write.mode("append").parquet(table_path_)
     outcome.where(F.col("outcome") == "rejected").select(*cols, "reasons").write.mode("append").parquet(quarantine_out)

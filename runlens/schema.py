@@ -44,6 +44,8 @@ class Table:
     references: tuple[Reference, ...] = ()
     # Rows of these tables may be delivered more than once.
     may_repeat: bool = False
+    # Rows that agree on the key are whole copies of each other.
+    key_names_copies: bool = True
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
     widths: dict[str, int] = field(default_factory=dict)
 
@@ -226,6 +228,7 @@ USER_LINK = Table(
     key=("user_id", "link_type", "target_id"),
     references=(Reference(("user_id",), "users", ("user_id",)),),
     may_repeat=True,
+    key_names_copies=False,
     enums={"link_type": LINK_TYPES},
     widths={"link_type": 20, "link_role": 50},
 )

@@ -50,11 +50,20 @@ def load_tables(spark: SparkSession, base: str, names: Iterable[str] | None = No
     return {n: typed_scan(spark, base, n, strict) for n in (names or TABLES)}
 
 
-def distinct_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+def distinct_rows(tables: Mapping[str, DataFrame], name: str,
+                  columns: Iterable[str] | None = None) -> DataFrame:
     """The table with exact re-deliveries collapsed to one row.
 
     Only tables declared as possibly repeating pay for the shuffle; the
-    others already hold each row once.
+    others already hold each row once. Where rows that agree on the key are
+    whole copies, ``columns`` narrows the rows to the key plus those columns
+    before deduplicating, which gives the same rows while letting the scan
+    read only what is used.
     """
+    table = TABLES[name]
     df = tables[name]
-    return df.distinct() if TABLES[name].may_repeat else df
+    if columns is not None:
+        wanted = list(dict.fromkeys([*table.key, *columns]))
+        if not table.may_repeat or table.key_names_copies:
+            df = df.select(*wanted)
+    return df.distinct() if table.may_repeat else df
