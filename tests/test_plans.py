@@ -1,19 +1,25 @@
 """Report plans stay on the JVM: no Python UDFs and no Cartesian products."""
 
+import contextlib
+import io
+
 import pytest
 
 from runlens import jobs
 
 PLANNED = ["model_leaderboard", "version_deltas", "dataset_size_performance", "user_scorecard", "category_stats",
            "deployment_ab", "monthly_activity", "best_per_problem_type", "lr_sensitivity", "model_lifecycle_summary",
-           "snapshot_deltas", "best_epoch_per_run", "integrity_audit_plan"]
+           "snapshot_deltas", "best_epoch_per_run"]
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
-@pytest.mark.parametrize("name", [n for n in PLANNED if n != "integrity_audit_plan"])
+@pytest.mark.parametrize("name", PLANNED)
 def test_no_python_udf_or_cartesian_product(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -26,9 +32,7 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     assert "ReadSchema: struct<run_id:string,parameter_name:string,data_type:string,value:string>" in plan
     plan = _plan(jobs.monthly_activity(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<run_id:string,status:string,start_time:timestamp_ntz,user_id:string,model_id:string>" in plan
-    df = jobs.version_deltas(spark, f"{data_root}/sf0.001")
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(jobs.version_deltas(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(status,Completed)" in plan
     assert ("ReadSchema: struct<run_id:string,snapshot_id:bigint,accuracy:decimal(5,4),"
             "validation_loss:decimal(10,4),f1_score:decimal(5,4)>") in plan
