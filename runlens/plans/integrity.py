@@ -55,12 +55,13 @@ def _flagged(df: DataFrame, table: Table, checks: list[tuple[str, Column]],
                     F.col("h.value").alias("value")))
 
 
+def _not_null_checks(table: Table) -> list[tuple[str, Column]]:
+    return [(f"not_null:{c}", F.col(c).isNull()) for c in table.required]
+
+
 def audit_not_null(t: Tables) -> DataFrame:
     """Rows where a required column is NULL; rule 'not_null:<column>'."""
-    frames = []
-    for table in TABLES.values():
-        checks = [(f"not_null:{c}", F.col(c).isNull()) for c in table.required]
-        frames.append(_flagged(t[table.name], table, checks))
+    frames = [_flagged(t[table.name], table, _not_null_checks(table)) for table in TABLES.values()]
     return _union(frames).select(*VIOLATION_COLUMNS).distinct()
 
 
@@ -149,6 +150,28 @@ def _not_in(c: Column, values) -> Column:
     return ~c.isin(*values)
 
 
+def _enum_checks(table: Table) -> tuple[list[tuple[str, Column]], dict[str, Column]]:
+    checks = [(f"enum:{c}", F.col(c).isNotNull() & _not_in(F.col(c), vals)) for c, vals in table.enums.items()]
+    values = {f"enum:{c}": F.col(c) for c in table.enums}
+    if table.name == "user_link":
+        allowed = None
+        for link_type, roles in LINK_ROLES.items():
+            cond = (F.col("link_type") == link_type) & F.col("link_role").isin(*roles)
+            allowed = cond if allowed is None else allowed | cond
+        checks.append(("enum:link_role", F.col("link_role").isNotNull() & ~F.coalesce(allowed, F.lit(False))))
+        values["enum:link_role"] = F.col("link_role")
+    return checks, values
+
+
+def _file_type_violations(t: Tables) -> DataFrame:
+    art = TABLES["model_artifact"]
+    return (t["model_artifact"]
+            .select(_key(art).alias("row_key"), F.explode("file_types").alias("value"))
+            .where(F.col("value").isNotNull() & _not_in(F.col("value"), FILE_TYPES))
+            .select(F.lit("model_artifact").alias("table_name"), F.lit("enum:file_types").alias("rule"),
+                    "row_key", "value"))
+
+
 def audit_enum(t: Tables) -> DataFrame:
     """Values outside each column's declared list, compared as exact text.
 
@@ -158,79 +181,87 @@ def audit_enum(t: Tables) -> DataFrame:
     """
     frames = []
     for table in TABLES.values():
-        df = t[table.name]
-        checks = [(f"enum:{c}", F.col(c).isNotNull() & _not_in(F.col(c), vals))
-                  for c, vals in table.enums.items()]
-        values = {f"enum:{c}": F.col(c) for c in table.enums}
-        if table.name == "user_link":
-            allowed = None
-            for link_type, roles in LINK_ROLES.items():
-                cond = (F.col("link_type") == link_type) & F.col("link_role").isin(*roles)
-                allowed = cond if allowed is None else allowed | cond
-            checks.append(("enum:link_role", F.col("link_role").isNotNull() & ~F.coalesce(allowed, F.lit(False))))
-            values["enum:link_role"] = F.col("link_role")
+        checks, values = _enum_checks(table)
         if checks:
-            frames.append(_flagged(df, table, checks, values))
-    art = TABLES["model_artifact"]
-    frames.append(
-        t["model_artifact"]
-        .select(_key(art).alias("row_key"), F.explode("file_types").alias("value"))
-        .where(F.col("value").isNotNull() & _not_in(F.col("value"), FILE_TYPES))
-        .select(F.lit("model_artifact").alias("table_name"), F.lit("enum:file_types").alias("rule"),
-                "row_key", "value"))
+            frames.append(_flagged(t[table.name], table, checks, values))
+    frames.append(_file_type_violations(t))
     return _union(frames).select("table_name", "rule", "row_key", "value").distinct()
 
 
 SCORE_COLUMNS = ("recall", "accuracy", "precision_score", "f1_score")
 
 
+def _range_checks(table: Table) -> tuple[list[tuple[str, Column]], dict[str, Column]]:
+    if table.name == "evaluation_metric":
+        checks = [(f"range:{c}", (F.col(c) < 0) | (F.col(c) > 1)) for c in SCORE_COLUMNS]
+        checks.append(("range:validation_loss", F.col("validation_loss") < 0))
+        return checks, {f"range:{c}": F.col(c).cast("string") for c in (*SCORE_COLUMNS, "validation_loss")}
+    if table.name == "model_artifact":
+        return ([("range:file_size", F.col("file_size") <= 0)],
+                {"range:file_size": F.col("file_size").cast("string")})
+    return [], {}
+
+
 def audit_range(t: Tables) -> DataFrame:
     """Scores outside [0, 1], negative losses and non-positive file sizes,
     with the offending value as plain decimal text."""
-    em = TABLES["evaluation_metric"]
-    checks = [(f"range:{c}", (F.col(c) < 0) | (F.col(c) > 1)) for c in SCORE_COLUMNS]
-    checks.append(("range:validation_loss", F.col("validation_loss") < 0))
-    values = {f"range:{c}": F.col(c).cast("string") for c in (*SCORE_COLUMNS, "validation_loss")}
-    art = TABLES["model_artifact"]
-    frames = [
-        _flagged(t["evaluation_metric"], em, checks, values),
-        _flagged(t["model_artifact"], art, [("range:file_size", F.col("file_size") <= 0)],
-                 {"range:file_size": F.col("file_size").cast("string")}),
-    ]
+    frames = []
+    for name in ("evaluation_metric", "model_artifact"):
+        checks, values = _range_checks(TABLES[name])
+        frames.append(_flagged(t[name], TABLES[name], checks, values))
     return _union(frames).distinct()
 
 
+def _cross_checks(table: Table) -> list[tuple[str, Column]]:
+    if table.name == "training_run":
+        return [("run_end_after_start", F.col("end_time") < F.col("start_time"))]
+    if table.name == "deployment":
+        return [("retired_after_deployed", F.col("retired_at") < F.col("deployed_at")),
+                ("no_self_compare", F.col("compared_with") == F.col("deployment_id"))]
+    return []
+
+
 def audit_cross_column(t: Tables) -> DataFrame:
     """Runs ending before they start, deployments retired before deployment,
     and deployments compared with themselves."""
-    frames = [
-        _flagged(t["training_run"], TABLES["training_run"],
-                 [("run_end_after_start", F.col("end_time") < F.col("start_time"))]),
-        _flagged(t["deployment"], TABLES["deployment"],
-                 [("retired_after_deployed", F.col("retired_at") < F.col("deployed_at")),
-                  ("no_self_compare", F.col("compared_with") == F.col("deployment_id"))]),
-    ]
+    frames = [_flagged(t[n], TABLES[n], _cross_checks(TABLES[n])) for n in ("training_run", "deployment")]
     return _union(frames).select(*VIOLATION_COLUMNS).distinct()
 
 
+def _type_checks(table: Table) -> list[tuple[str, Column]]:
+    checks = [(f"width:{c}", F.length(c) > w) for c, w in table.widths.items()]
+    return checks + [(f"uuid:{c}", ~is_uuid(c)) for c in table.id_columns]
+
+
 def audit_types(t: Tables) -> DataFrame:
     """Text longer than its declared width (in characters) and ids that are
     not canonical lower-case UUIDs."""
     frames = []
     for table in TABLES.values():
-        checks = [(f"width:{c}", F.length(c) > w) for c, w in table.widths.items()]
-        checks += [(f"uuid:{c}", ~is_uuid(c)) for c in table.id_columns]
-        f = _flagged(t[table.name], table, checks)
+        f = _flagged(t[table.name], table, _type_checks(table))
         if f is not None:
             frames.append(f)
     return _union(frames).select(*VIOLATION_COLUMNS).distinct()
 
 
 def integrity_audit(t: Tables) -> DataFrame:
-    """Every row-level violation of every audit, one row per (table, rule, row)."""
-    parts = [audit_not_null(t), audit_primary_key(t), audit_unique(t), audit_foreign_key(t),
-             audit_enum(t), audit_range(t), audit_cross_column(t), audit_types(t)]
-    return _union([p.select(*VIOLATION_COLUMNS) for p in parts]).distinct()
+    """Every row-level violation of every audit, one row per (table, rule, row).
+
+    All row-level rules of a table (required columns, value lists, ranges,
+    cross-column checks, widths and id shape) are evaluated in one scan of
+    it; keys, uniqueness and references add one set-based job each.
+    """
+    frames = []
+    for table in TABLES.values():
+        enum_checks, _ = _enum_checks(table)
+        range_checks, _ = _range_checks(table)
+        checks = (_not_null_checks(table) + enum_checks + range_checks + _cross_checks(table)
+                  + _type_checks(table))
+        frames.append(_flagged(t[table.name], table, checks))
+    frames.append(_file_type_violations(t))
+    for part in (audit_primary_key(t), audit_unique(t), audit_foreign_key(t)):
+        frames.append(part)
+    return _union([f.select(*VIOLATION_COLUMNS) for f in frames]).distinct()
 
 
 def violation_summary(violations: DataFrame) -> DataFrame:

@@ -60,3 +60,17 @@ def test_conflicting_rows_are_told_apart_from_repeats(spark):
     t = _clean(spark, user_link=[a, a, b])
     r = integrity.audit_primary_key(t).collect()
     assert [(x.rule, x.rows, x.distinct_rows) for x in r] == [("conflicting_rows", 3, 2)]
+
+
+def test_integrity_audit_is_the_union_of_all_audits(spark, data_root):
+    from runlens.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_root}/odd")
+    parts = [integrity.audit_not_null, integrity.audit_primary_key, integrity.audit_unique,
+             integrity.audit_foreign_key, integrity.audit_enum, integrity.audit_range,
+             integrity.audit_cross_column, integrity.audit_types]
+    want = set()
+    for audit in parts:
+        want |= {(r.table_name, r.rule, r.row_key) for r in audit(t).collect()}
+    got = [(r.table_name, r.rule, r.row_key) for r in integrity.integrity_audit(t).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
