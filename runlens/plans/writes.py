@@ -309,7 +309,7 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
                       lambda x: x.isNotNull())
     outcome_path = f"{quarantine_out}.__outcome-{uuid.uuid4().hex}"
     (j.select(*cols, F.array_sort(failed).alias("reasons"), "__rep")
-     .select(*cols, F.when(F.col("__rep"), F.array().cast("array<string>")).otherwise(F.col("reasons")).alias("reasons"),
+     .select(*cols, "reasons",
              F.when(F.col("__rep"), "dropped_repeat").when(F.size("reasons") > 0, "rejected")
              .otherwise("appended").alias("outcome"))
      .write.mode("errorifexists").parquet(outcome_path))
