@@ -76,7 +76,7 @@ def best_config_per_model(t: Tables) -> DataFrame:
 
     Ties in final F1 go to the lowest run_id.
     """
-    fs = facts.final_snapshots(t).select("run_id", F.col("f1_score").alias("final_f1"))
+    fs = facts.final_snapshots(t, with_count=False).select("run_id", F.col("f1_score").alias("final_f1"))
     r = facts.completed_runs(t, "model_id")
     best = first_per_group(fs.join(r, "run_id"), ["model_id"],
                            [-F.col("final_f1"), F.col("run_id")], ["run_id", "final_f1"])
@@ -96,7 +96,7 @@ def best_config_per_model(t: Tables) -> DataFrame:
 def lr_bucket_summary(t: Tables) -> DataFrame:
     """Failure rate and mean final F1 of runs per learning-rate bucket."""
     r = facts.runs(t, "status")
-    fs = facts.final_snapshots(t).select("run_id", "f1_score")
+    fs = facts.final_snapshots(t, with_count=False).select("run_id", "f1_score")
     rows = learning_rates(t).join(r, "run_id").join(fs, "run_id", "left")
     finished = F.col("status").isin("Completed", "Failed")
     g = rows.groupBy(lr_bucket(F.col("lr")).alias("lr_bucket")).agg(

@@ -91,13 +91,19 @@ def combine_sums(df: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def final_snapshots(t: Tables) -> DataFrame:
-    """The highest-numbered snapshot of every run, with the run's snapshot count.
+def final_snapshots(t: Tables, with_count: bool = True) -> DataFrame:
+    """The highest-numbered snapshot of every run, optionally with the run's snapshot count.
 
     max_by is an aggregate with a partial step, so a run with a large share
     of all rows is reduced on the map side rather than sorted in one task.
+    Copies of a row share its snapshot_id, so the pick needs no
+    deduplication; only the count does.
     """
     payload = F.struct("snapshot_id", "f1_score", "accuracy", "validation_loss", "recorded_at")
+    if not with_count:
+        return (t["evaluation_metric"].groupBy("run_id").agg(F.max_by(payload, "snapshot_id").alias("s"))
+                .select("run_id", "s.snapshot_id", "s.f1_score", "s.accuracy", "s.validation_loss",
+                        "s.recorded_at"))
     return (
         snapshots(t, "f1_score", "accuracy", "validation_loss", "recorded_at")
         .groupBy("run_id")
@@ -106,3 +112,18 @@ def final_snapshots(t: Tables) -> DataFrame:
         .select("run_id", "s.snapshot_id", "s.f1_score", "s.accuracy", "s.validation_loss",
                 "s.recorded_at", "snapshot_count")
     )
+
+
+def score_histogram(t: Tables) -> DataFrame:
+    """Distinct snapshots folded to one row per (run, F1 value), with metric sums.
+
+    One shuffle on (run_id, f1_score) both removes re-delivered copies and
+    groups the run's snapshots by score, so a run holding many snapshots is
+    spread over its score values and shrinks to at most one row per value.
+    """
+    return (t["evaluation_metric"].select("run_id", "snapshot_id", "f1_score", "accuracy", "validation_loss")
+            .repartition("run_id", "f1_score").distinct()
+            .groupBy("run_id", "f1_score")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum("accuracy").alias("acc_sum"), F.count("accuracy").alias("acc_n"),
+                 F.sum("validation_loss").alias("loss_sum"), F.count("validation_loss").alias("loss_n")))

@@ -108,7 +108,7 @@ def final_f1_regression(t: Tables) -> DataFrame:
     (leave-one-out for the training runs themselves), so no example sees
     its own target.
     """
-    final = facts.final_snapshots(t).select("run_id", F.col("f1_score").cast("double").alias("y"))
+    final = facts.final_snapshots(t, with_count=False).select("run_id", F.col("f1_score").cast("double").alias("y"))
     f = run_features(t).where(F.col("status") == "Completed").join(final, "run_id")
     train = f.where(_is_training())
     prior = train.select(F.avg("y")).scalar()

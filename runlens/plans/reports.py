@@ -39,8 +39,17 @@ def model_leaderboard(t: Tables) -> DataFrame:
     Every snapshot tying for its model's highest F1 is kept, so a model can
     appear more than once. Ranks leave gaps after ties (5, 5, 7).
     """
-    cs = facts.completed_snapshots(t)
-    best = top_with_ties(cs, ["model_id"], "f1_score")
+    # Highest F1 per run (max ignores re-delivered copies), then per model.
+    run_best = (t["evaluation_metric"].groupBy("run_id").agg(F.max("f1_score").alias("f1_score"))
+                .join(facts.completed_runs(t, "model_id", "version_no"), "run_id"))
+    winners = top_with_ties(run_best, ["model_id"], "f1_score")
+    # The snapshots holding it: joined on (run_id, f1_score), which spreads a
+    # long run over its score values; copies collapse on the small result.
+    em = t["evaluation_metric"].select("run_id", "snapshot_id", "f1_score", "accuracy", "precision_score", "recall")
+    mv = t["model_version"].select("model_id", "version_no", "algorithm")
+    m = t["model"].select("model_id", "model_name", "category", "problem_type")
+    best = (em.join(winners, ["run_id", "f1_score"]).distinct()
+            .join(mv, ["model_id", "version_no"]).join(m, "model_id"))
     rows = best.select(
         "model_name", "category", "problem_type",
         F.col("version_no").alias("best_version"), F.col("algorithm").alias("best_algorithm"),
@@ -192,17 +201,32 @@ def category_stats(t: Tables) -> DataFrame:
     The median is exact (interpolated for an even count); its per-group state
     is a value histogram, bounded by the 199,999 values a decimal(5,4) holds.
     """
-    cs = facts.completed_snapshots(t)
-    g = cs.groupBy("category", "problem_type").agg(
+    r = facts.completed_runs(t, "model_id", "version_no")
+    mv = t["model_version"].select("model_id", "version_no")
+    m = t["model"].select("model_id", "category", "problem_type")
+    h = facts.score_histogram(t).join(r, "run_id").join(mv, ["model_id", "version_no"]).join(m, "model_id")
+    f1, n = F.col("f1_score"), F.col("n")
+    g = h.groupBy("category", "problem_type").agg(
         F.count_distinct("run_id").alias("total_runs"),
         F.count_distinct("model_id").alias("model_count"),
-        avg4("accuracy").alias("avg_accuracy"),
-        avg4("f1_score").alias("avg_f1"),
-        avg4("validation_loss").alias("avg_vloss"),
-        round_double(F.stddev_samp(F.col("f1_score").cast("double")), 4).alias("f1_std_dev"),
-        F.min("f1_score").alias("min_f1"),
-        F.max("f1_score").alias("max_f1"),
-        round_double_to_decimal(F.percentile(F.col("f1_score"), F.lit(0.5)), 4).alias("median_f1"),
+        F.sum(n).alias("N"), F.sum(f1 * n).alias("S"), F.sum(f1 * f1 * n).alias("Q"),
+        F.sum("acc_sum").alias("acc_sum"), F.sum("acc_n").alias("acc_n"),
+        F.sum("loss_sum").alias("loss_sum"), F.sum("loss_n").alias("loss_n"),
+        F.min(f1).alias("min_f1"), F.max(f1).alias("max_f1"),
+        F.percentile(f1, F.lit(0.5), n).alias("median"),
+    )
+    N = F.col("N").cast("decimal(20,0)")
+    # Sample variance from exact decimal sums: (N*Q - S^2) / (N * (N - 1)).
+    spread = (N * F.col("Q") - F.col("S") * F.col("S")).cast("double") / (
+        N.cast("double") * (N.cast("double") - 1))
+    g = g.select(
+        "category", "problem_type", "total_runs", "model_count",
+        mean4(F.col("acc_sum"), F.col("acc_n")).alias("avg_accuracy"),
+        mean4(F.col("S"), F.col("N")).alias("avg_f1"),
+        mean4(F.col("loss_sum"), F.col("loss_n")).alias("avg_vloss"),
+        round_double(F.when(F.col("N") > 1, F.sqrt(F.greatest(spread, F.lit(0.0)))), 4).alias("f1_std_dev"),
+        "min_f1", "max_f1",
+        round_double_to_decimal(F.col("median"), 4).alias("median_f1"),
     )
     return g.orderBy(F.col("avg_f1").desc(), "category", "problem_type")
 
@@ -361,7 +385,7 @@ def lr_sensitivity(t: Tables, strict: bool = False) -> DataFrame:
     'Final' is the highest snapshot_id, whatever recorded_at says. Buckets
     and ordering use the unrounded rate; six places are shown.
     """
-    fs = facts.final_snapshots(t)
+    fs = facts.final_snapshots(t, with_count=False)
     r = facts.completed_runs(t, "model_id", "version_no")
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     m = t["model"].select("model_id", "model_name")
@@ -394,10 +418,12 @@ def model_lifecycle_summary(t: Tables) -> DataFrame:
     model's rows in one task.
     """
     r = facts.completed_runs(t, "model_id", "version_no").withColumnRenamed("version_no", "best_version")
-    snaps = facts.snapshots(t, "f1_score", "accuracy", "validation_loss").join(r, "run_id")
+    order = [-F.col("f1_score"), F.col("run_id"), F.col("snapshot_id")]
+    # Best per run first (copies pick the same row), then per model at run grain.
+    per_run = first_per_group(t["evaluation_metric"], ["run_id"], order,
+                              ["snapshot_id", "f1_score", "accuracy", "validation_loss"])
     best = first_per_group(
-        snaps, ["model_id"],
-        [-F.col("f1_score"), F.col("run_id"), F.col("snapshot_id")],
+        per_run.join(r, "run_id"), ["model_id"], order,
         ["best_version", "f1_score", "accuracy", "validation_loss"],
     ).select("model_id", "best_version", F.col("f1_score").alias("best_f1"),
              F.col("accuracy").alias("best_accuracy"), F.col("validation_loss").alias("best_vloss"))
