@@ -370,12 +370,12 @@ def learning_rates(t: Tables, strict: bool = False) -> DataFrame:
     hp = distinct_rows(t, "hyperparameter", ["data_type", "value"]).where(
         (F.col("parameter_name") == "learning_rate") & (F.col("data_type") == "float"))
     if strict:
-        rate = F.trim("value").cast("decimal(38,18)")
-        checked = F.when(parse_decimal(F.col("value")).isNull(),
-                         F.raise_error(F.concat(F.lit("malformed learning_rate for run "),
-                                                F.col("run_id"), F.lit(": '"), F.col("value"),
-                                                F.lit("'")))).otherwise(rate)
-        return hp.select("run_id", checked.cast("decimal(38,18)").alias("lr"))
+        # The check is a filter, not a projected column, so it runs for every
+        # float-tagged rate even when a consumer reads no rate (count, exists).
+        bad = F.col("value").isNotNull() & parse_decimal(F.col("value")).isNull()
+        fail = F.raise_error(F.concat(F.lit("malformed learning_rate for run "), F.col("run_id"),
+                                      F.lit(": '"), F.col("value"), F.lit("'")))
+        hp = hp.where(F.when(bad, fail.cast("boolean")).otherwise(F.lit(True)))
     return hp.select("run_id", parse_decimal(F.col("value")).alias("lr")).where(F.col("lr").isNotNull())
 
 

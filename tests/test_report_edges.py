@@ -132,6 +132,22 @@ def test_lr_buckets_and_malformed_rates(spark):
     assert got == [("0.000100", "very_low"), ("0.001000", "low"), ("0.010000", "medium"), ("0.100000", "very_high")]
     with pytest.raises(Exception, match="malformed learning_rate"):
         reports.lr_sensitivity(t, strict=True).collect()
+    with pytest.raises(Exception, match="malformed learning_rate"):
+        reports.lr_sensitivity(t, strict=True).count()
+
+
+def test_strict_rates_fail_on_any_run_and_pass_nulls(spark):
+    t = tables(spark, model=[model(1)], model_version=[version(1, "v1")],
+               training_run=[run(1, 1, "v1"), run(2, 1, "v1", status="Failed")],
+               evaluation_metric=[snap(1, 1, 0.5)],
+               hyperparameter=[param(1, "learning_rate", "0.01"), param(2, "learning_rate", "1,5e-3")])
+    with pytest.raises(Exception, match="malformed learning_rate"):
+        reports.lr_sensitivity(t, strict=True).count()
+    ok = tables(spark, model=[model(1)], model_version=[version(1, "v1")],
+                training_run=[run(1, 1, "v1"), run(2, 1, "v1")],
+                evaluation_metric=[snap(1, 1, 0.5), snap(2, 1, 0.5)],
+                hyperparameter=[param(1, "learning_rate", "0.01"), param(2, "learning_rate", None)])
+    assert [str(r["learning_rate"]) for r in rows(reports.lr_sensitivity(ok, strict=True))] == ["0.010000"]
 
 
 def test_lifecycle_labels_and_ties(spark):
