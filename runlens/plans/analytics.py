@@ -371,7 +371,7 @@ def final_snapshot_per_run(t: Tables) -> DataFrame:
 
 def snapshot_deltas(t: Tables) -> DataFrame:
     """Change in F1 and loss from each run's previous snapshot (by snapshot_id)."""
-    em = facts.snapshots(t, "f1_score", "validation_loss")
+    em = facts.snapshot_rows(t, "f1_score", "validation_loss")
     p = with_previous(em, "run_id", "snapshot_id", ["f1_score", "validation_loss"])
     return p.select("run_id", "snapshot_id", "f1_score", "validation_loss",
                     (F.col("f1_score") - F.col("prev_f1_score")).cast("decimal(6,4)").alias("f1_delta"),
@@ -398,7 +398,7 @@ def best_epoch_per_run(t: Tables) -> DataFrame:
 
 def snapshot_time_disorder(t: Tables) -> DataFrame:
     """Runs where a later snapshot was recorded strictly before the one preceding it."""
-    em = facts.snapshots(t, "recorded_at")
+    em = facts.snapshot_rows(t, "recorded_at")
     p = with_previous(em, "run_id", "snapshot_id", ["recorded_at"])
     back = _minutes_between("recorded_at", "prev_recorded_at")
     g = p.groupBy("run_id").agg(

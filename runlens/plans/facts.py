@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.schema import TABLES
 from runlens.sources.tables import distinct_rows
 
 COMPLETED = "Completed"
@@ -43,6 +44,16 @@ def snapshots(t: Tables, *columns: str) -> DataFrame:
     return distinct_rows(t, "evaluation_metric", columns or None)
 
 
+def snapshot_rows(t: Tables, *columns: str) -> DataFrame:
+    """The key and ``columns`` of every snapshot row with copies not yet merged, for
+    consumers that merge exact copies themselves (sets, extremes). Falls back to
+    distinct rows where rows agreeing on the key need not be copies.
+    """
+    if TABLES["evaluation_metric"].key_names_copies:
+        return t["evaluation_metric"].select(*dict.fromkeys([*TABLES["evaluation_metric"].key, *columns]))
+    return snapshots(t, *columns)
+
+
 def completed_snapshots(t: Tables) -> DataFrame:
     """Every completed snapshot with its run, model version and model attributes.
 

@@ -19,14 +19,17 @@ def test_previous_row_matches_brute_force_with_gaps(spark):
     for g in range(6):
         ids = sorted(rng.sample(range(1, 60), rng.randint(1, 25)))
         data += [(f"g{g}", s, rng.random()) for s in ids]
-    df = spark.createDataFrame(data, "g string, s bigint, v double")
+    # Exact copies count once; a NULL number has no predecessor and is nobody's.
+    df = spark.createDataFrame(data + data[:5] + [("g0", None, 0.5)], "g string, s bigint, v double")
     got = {(r.g, r.s): (r.prev_s, r.prev_v) for r in with_previous(df, "g", "s", ["v"]).collect()}
     want = {}
     for g in {x[0] for x in data}:
         rows = sorted((s, v) for gg, s, v in data if gg == g)
         for i, (s, v) in enumerate(rows):
             want[(g, s)] = (rows[i - 1][0], rows[i - 1][1]) if i else (None, None)
-    assert got == want
+    want[("g0", None)] = (None, None)
+    out = with_previous(df, "g", "s", ["v"])
+    assert out.count() == len(want) and got == want
 
 
 @settings(max_examples=8, deadline=None)
