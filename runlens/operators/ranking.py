@@ -42,7 +42,9 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", descending: bool
     Rows are counted per distinct value; only that value table is ordered in
     one place and joined back. It is broadcast when the value type bounds its
     size (a decimal of at most five digits has at most 199,999 values), and
-    otherwise joined by key, leaving the choice to adaptive execution.
+    otherwise joined by key, leaving the choice to adaptive execution. Counts
+    are bounded too: k distinct counts sum to at least k(k+1)/2, so counts
+    totalling N take at most sqrt(2N) values.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
