@@ -157,24 +157,36 @@ def metric_anomaly_scores(t: Tables) -> DataFrame:
     """How unusual each snapshot is against its own run and against its model.
 
     z-scores of F1 and validation loss relative to the run's and the model's
-    mean and spread; the score is the largest absolute z. Run and model
-    statistics are partial aggregates joined back, so a very long run costs
-    no more than its rows.
+    mean and sample deviation; the score is the largest absolute z. Snapshots
+    are summed per run with map-side partial aggregation, model moments are
+    summed from the run rows, and the snapshots meet the run-grained result in
+    a single join, so a very long run or a model with many runs costs no more
+    than its rows.
     """
-    em = facts.snapshots(t, "f1_score", "validation_loss").select("run_id", "snapshot_id", F.col("f1_score").cast("double").alias("f1"),
-                                   F.col("validation_loss").cast("double").alias("loss"))
-    runs = facts.runs(t, "model_id")
-    s = em.join(runs, "run_id", "left")
-
-    def stats(by: str, p: str) -> DataFrame:
-        return s.groupBy(by).agg(F.avg("f1").alias(f"{p}_f1_mean"), F.stddev_samp("f1").alias(f"{p}_f1_sd"),
-                                 F.avg("loss").alias(f"{p}_loss_mean"), F.stddev_samp("loss").alias(f"{p}_loss_sd"))
+    em = facts.snapshots(t, "f1_score", "validation_loss").select(
+        "run_id", "snapshot_id", F.col("f1_score").cast("double").alias("f1"),
+        F.col("validation_loss").cast("double").alias("loss"))
+    metrics = ("f1", "loss")
+    per_run = em.groupBy("run_id").agg(*[e for v in metrics for e in (
+        F.avg(v).alias(f"run_{v}_mean"), F.stddev_samp(v).alias(f"run_{v}_sd"),
+        F.count(v).alias(f"__n_{v}"), F.sum(v).alias(f"__s_{v}"), F.sum(F.col(v) * F.col(v)).alias(f"__q_{v}"))])
+    per_run = per_run.join(facts.runs(t, "model_id"), "run_id", "left")
+
+    def model_moments(v: str) -> list[Column]:
+        n, s, q = (F.sum(f"__{k}_{v}") for k in "nsq")
+        var = (q - s * s / n) / (n - 1)
+        return [(s / n).alias(f"model_{v}_mean"),
+                F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias(f"model_{v}_sd")]
+
+    per_model = (per_run.where(F.col("model_id").isNotNull()).groupBy("model_id")
+                 .agg(*[c for v in metrics for c in model_moments(v)]))
+    run_side = per_run.join(per_model, "model_id", "left").drop(*[f"__{k}_{v}" for k in "nsq" for v in metrics])
 
     def z(v: str, p: str) -> Column:
         sd = F.col(f"{p}_{v}_sd")
         return F.when(sd > 0, (F.col(v) - F.col(f"{p}_{v}_mean")) / sd)
 
-    j = s.join(stats("run_id", "run"), "run_id").join(stats("model_id", "model"), "model_id", "left")
+    j = em.join(run_side, "run_id")
     zs = {"z_run_f1": z("f1", "run"), "z_run_loss": z("loss", "run"),
           "z_model_f1": z("f1", "model"), "z_model_loss": z("loss", "model")}
     return j.select("run_id", "snapshot_id", "model_id", F.col("f1").alias("f1_score"),

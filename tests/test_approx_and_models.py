@@ -83,3 +83,42 @@ def test_final_f1_regression_beats_the_mean(spark, base):
     mae = sum(abs(r.y - r.y_hat) for r in rows) / len(rows)
     base_mae = sum(abs(r.y - train_mean) for r in rows) / len(rows)
     assert mae <= 0.85 * base_mae
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_anomaly_scores_match_brute_force(spark, data_root, folder):
+    import math
+
+    import pandas as pd
+
+    base = f"{data_root}/{folder}"
+    em = pd.read_parquet(f"{base}/evaluation_metric.parquet",
+                         columns=["run_id", "snapshot_id", "f1_score", "validation_loss"]).drop_duplicates()
+    em["f1"] = em["f1_score"].astype(float)
+    em["loss"] = em["validation_loss"].astype(float)
+    runs = pd.read_parquet(f"{base}/training_run.parquet", columns=["run_id", "model_id"]).drop_duplicates()
+    s = em.dropna(subset=["run_id"]).merge(runs, on="run_id", how="left")
+    for v in ("f1", "loss"):
+        for p, key in (("run", "run_id"), ("model", "model_id")):
+            g = s.groupby(key, dropna=True)[v]
+            s[f"{p}_{v}_mean"] = g.transform("mean")
+            s[f"{p}_{v}_sd"] = g.transform(lambda x: x.std(ddof=1))
+    want = {}
+    for r in s.itertuples():
+        zs = []
+        for v in ("f1", "loss"):
+            for p in ("run", "model"):
+                x, m, sd = getattr(r, v), getattr(r, f"{p}_{v}_mean"), getattr(r, f"{p}_{v}_sd")
+                zs.append((x - m) / sd if sd == sd and sd > 0 and x == x else None)
+        key = (r.run_id, r.snapshot_id, None if r.f1 != r.f1 else r.f1, None if r.loss != r.loss else r.loss)
+        want.setdefault(key, []).append(zs)
+    got = {}
+    for r in jobs.metric_anomaly_scores(spark, base).collect():
+        key = (r.run_id, r.snapshot_id, r.f1_score, r.validation_loss)
+        got.setdefault(key, []).append([r.z_run_f1, r.z_model_f1, r.z_run_loss, r.z_model_loss])
+    assert set(got) == set(want)
+    for key, rows in want.items():
+        assert len(got[key]) == len(rows)
+        for a, b in zip(sorted(got[key], key=str), sorted(rows, key=str)):
+            for x, y in zip(a, b):
+                assert (x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-7)), (key, a, b)
