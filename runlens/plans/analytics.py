@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, parse_decimal, ratio
+from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, mean4, parse_decimal, ratio
 from runlens.functions.text import month_label, normalized
 from runlens.operators.graph import connected_components, follow_chains
 from runlens.operators.ranking import first_per_group, global_rank
@@ -114,6 +114,41 @@ def lr_bucket_summary(t: Tables) -> DataFrame:
 SPLIT_COLUMNS = (("Train", "train"), ("Validation", "validation"), ("Test", "test"), ("Full", "full"))
 
 
+def dataset_drift_between_versions(t: Tables) -> DataFrame:
+    """How models trained on each dataset version score, against the dataset's previous version.
+
+    Per dataset version that completed runs trained on (split exactly
+    'Train'): the runs and models, the exact mean of each run's final F1 and
+    validation loss (highest snapshot_id), rounded half away from zero to four
+    places, and the change from the previous such version of the dataset, in
+    created_at order with ties broken by version text. A dataset used by a
+    large share of runs is reduced by partial aggregation at run grain; the
+    only window orders a dataset's few versions.
+    """
+    used = (distinct_rows(t, "dataset_used", ["split_type"]).where(F.col("split_type") == "Train")
+            .select("run_id", "dataset_id", "version_no").distinct())
+    final = facts.final_snapshots(t, with_count=False).select("run_id", "f1_score", "validation_loss")
+    per_run = used.join(facts.completed_runs(t, "model_id"), "run_id").join(final, "run_id")
+    per_version = per_run.groupBy("dataset_id", "version_no").agg(
+        F.count_distinct("run_id").alias("runs"), F.count_distinct("model_id").alias("models"),
+        F.sum("f1_score").alias("f1_sum"), F.count("f1_score").alias("f1_n"),
+        F.sum("validation_loss").alias("loss_sum"), F.count("validation_loss").alias("loss_n"))
+    dv = distinct_rows(t, "dataset_version", ["num_rows", "created_at"])
+    d = t["dataset"].select("dataset_id", "dataset_name")
+    j = (per_version.join(dv, ["dataset_id", "version_no"]).join(d, "dataset_id", "left")
+         .select("dataset_id", "dataset_name", "version_no", "created_at", "num_rows", "runs", "models",
+                 mean4(F.col("f1_sum"), F.col("f1_n")).alias("mean_f1"),
+                 mean4(F.col("loss_sum"), F.col("loss_n")).alias("mean_vloss")))
+    w = Window.partitionBy("dataset_id").orderBy("created_at", "version_no")
+    return j.select(
+        "dataset_id", "dataset_name", "version_no", "created_at", "num_rows", "runs", "models", "mean_f1",
+        "mean_vloss", F.lag("version_no").over(w).alias("prev_version_no"),
+        (F.col("num_rows") - F.lag("num_rows").over(w)).alias("rows_added"),
+        (F.col("mean_f1") - F.lag("mean_f1").over(w)).cast("decimal(11,4)").alias("f1_delta"),
+        (F.col("mean_vloss") - F.lag("mean_vloss").over(w)).cast("decimal(11,4)").alias("vloss_delta"),
+    )
+
+
 def dataset_usage_by_split(t: Tables) -> DataFrame:
     """Distinct runs per dataset and split type; unused datasets get zeros."""
     du = distinct_rows(t, "dataset_used", ["split_type"])
