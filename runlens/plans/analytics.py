@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, mean4, parse_decimal, ratio
+from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, dec, mean4, parse_decimal, ratio
 from runlens.functions.text import month_label, normalized
 from runlens.operators.graph import connected_components, follow_chains
 from runlens.operators.ranking import first_per_group, global_rank
@@ -149,6 +149,47 @@ def dataset_drift_between_versions(t: Tables) -> DataFrame:
     )
 
 
+PROMOTION_F1_MARGIN = "0.0100"
+
+
+def model_version_promotion_gate(t: Tables, margin: str = PROMOTION_F1_MARGIN) -> DataFrame:
+    """Versions that beat the version a model serves in production.
+
+    The serving version is that of the model's latest deployment with status
+    'Production' (latest deployed_at, NULL last, ties to the lowest deployment_id). Every
+    other existing version of the model with completed runs is compared on the exact
+    mean of its runs' final F1 and validation loss (highest snapshot_id),
+    rounded half away from zero to four places: 'promote' when its F1 is at
+    least ``margin`` higher and its loss no higher, else 'hold'. Means are
+    partial aggregates at run grain; the latest deployment is a min_by pick.
+    """
+    final = facts.final_snapshots(t, with_count=False).select("run_id", "f1_score", "validation_loss")
+    versions = t["model_version"].select("model_id", "version_no").distinct()
+    per_version = (facts.completed_runs(t, "model_id", "version_no").join(final, "run_id")
+                   .join(versions, ["model_id", "version_no"], "left_semi")
+                   .groupBy("model_id", "version_no").agg(
+                       F.count_distinct("run_id").alias("runs"),
+                       mean4(F.sum("f1_score"), F.count("f1_score")).alias("mean_f1"),
+                       mean4(F.sum("validation_loss"), F.count("validation_loss")).alias("mean_vloss")))
+    live = first_per_group(
+        t["deployment"].where(F.col("status") == "Production"), ["model_id"],
+        [F.col("deployed_at").isNull(), -F.unix_micros(F.col("deployed_at").cast("timestamp")), F.col("deployment_id")],
+        ["deployment_id", "version_number"])
+    prod = (live.join(per_version.withColumnRenamed("version_no", "version_number"), ["model_id", "version_number"])
+            .select("model_id", "deployment_id", F.col("version_number").alias("production_version"),
+                    F.col("mean_f1").alias("production_f1"), F.col("mean_vloss").alias("production_vloss")))
+    cand = per_version.withColumnRenamed("version_no", "candidate_version")
+    j = (prod.join(cand, "model_id").where(F.col("candidate_version") != F.col("production_version"))
+         .join(t["model"].select("model_id", "model_name"), "model_id", "left"))
+    f1_gain = (F.col("mean_f1") - F.col("production_f1")).cast("decimal(11,4)")
+    vloss_change = (F.col("mean_vloss") - F.col("production_vloss")).cast("decimal(11,4)")
+    verdict = F.when((f1_gain >= dec(margin)) & (vloss_change <= dec("0")), "promote").otherwise("hold")
+    return j.select("model_id", "model_name", "deployment_id", "production_version", "candidate_version",
+                    F.col("runs").alias("candidate_runs"), "production_f1", F.col("mean_f1").alias("candidate_f1"),
+                    f1_gain.alias("f1_gain"), "production_vloss", F.col("mean_vloss").alias("candidate_vloss"),
+                    vloss_change.alias("vloss_change"), verdict.alias("verdict"))
+
+
 def dataset_usage_by_split(t: Tables) -> DataFrame:
     """Distinct runs per dataset and split type; unused datasets get zeros."""
     du = distinct_rows(t, "dataset_used", ["split_type"])

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from builders import T0, d, deployment, model, param, run, snap, tables, uid, user, version
-from runlens.plans import reports
+from runlens.plans import analytics, reports
 
 
 def rows(df):
@@ -174,3 +174,24 @@ def test_empty_tables_give_empty_results_with_schema(spark):
                   reports.deployment_ab, reports.lr_sensitivity, reports.model_lifecycle_summary):
         df = build(t)
         assert df.count() == 0 and df.columns
+
+
+def test_promotion_gate_margin_loss_and_serving_version(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    t = tables(spark,
+               model=[model(1), model(2)],
+               model_version=[version(1, v) for v in ("v1", "v2", "v3", "v4")] + [version(2, "v1")],
+               training_run=[run(1, 1, "v1"), run(2, 1, "v2"), run(3, 1, "v3"), run(4, 1, "v4"),
+                             run(5, 1, "v9"), run(6, 2, "v1")],
+               # Final snapshots: v2 gains exactly the margin, v3 gains more but loses on loss.
+               evaluation_metric=[snap(1, 1, 0.9), snap(1, 2, 0.8, loss=0.2), snap(2, 1, 0.81, loss=0.2),
+                                  snap(3, 1, 0.9, loss=0.3), snap(4, 1, 0.805, loss=0.1),
+                                  snap(5, 1, 0.99), snap(6, 1, 0.5)],
+               deployment=[deployment(1, 1, "v1", status="Production", at=t0),
+                           deployment(2, 1, "v3", status="Production", at=None),
+                           deployment(3, 1, "v4", status="Staging", at=t0 + dt.timedelta(days=1)),
+                           deployment(4, 2, "v1", status="Staging", at=t0)])
+    got = {r["candidate_version"]: (r["production_version"], str(r["f1_gain"]), r["verdict"])
+           for r in rows(analytics.model_version_promotion_gate(t))}
+    assert got == {"v2": ("v1", "0.0100", "promote"), "v3": ("v1", "0.1000", "hold"),
+                   "v4": ("v1", "0.0050", "hold")}
