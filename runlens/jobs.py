@@ -136,6 +136,7 @@ stuck_runs = _analytic("stuck_runs")
 dataset_model_lineage = _analytic("dataset_model_lineage")
 dataset_drift_between_versions = _analytic("dataset_drift_between_versions")
 model_version_promotion_gate = _analytic("model_version_promotion_gate")
+user_activity_sessions = _analytic("user_activity_sessions")
 run_duration_stats = _analytic("run_duration_stats")
 failure_rate_by_algorithm = _analytic("failure_rate_by_algorithm")
 run_status_by_version = _analytic("run_status_by_version")

@@ -190,6 +190,53 @@ def model_version_promotion_gate(t: Tables, margin: str = PROMOTION_F1_MARGIN) -
                     vloss_change.alias("vloss_change"), verdict.alias("verdict"))
 
 
+SESSION_GAP_MINUTES = 60
+
+
+def _wall_micros(c: str) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
+
+
+def user_activity_sessions(t: Tables, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each user's runs grouped into working sessions by gaps in start time.
+
+    A run opens a new session when the user's previous run started more than
+    ``gap_minutes`` earlier; runs starting together share a session. Time is
+    cut into buckets one gap wide, so two runs in one bucket are always less
+    than a gap apart: only the first run of a (user, bucket) can open a
+    session, and it does unless the user's last run in the bucket before is
+    within the gap. Both come from per-(user, bucket) aggregates, so a user
+    with a large share of all runs is reduced map-side; the one window orders
+    a user's non-empty buckets, whose number is bounded by the time span over
+    the gap, not by the runs.
+    """
+    gap = gap_minutes * 60_000_000
+    r = (facts.runs(t, "user_id", "start_time", "status", "model_id")
+         .where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
+         .withColumn("__us", _wall_micros("start_time"))
+         .withColumn("__b", F.floor(F.col("__us") / F.lit(gap))))
+    buckets = r.groupBy("user_id", "__b").agg(F.min("__us").alias("__first"), F.max("__us").alias("__last"),
+                                                F.min("start_time").alias("__first_at"))
+    w = Window.partitionBy("user_id").orderBy("__b")
+    prev_b, prev_last = F.lag("__b").over(w), F.lag("__last").over(w)
+    opens = prev_b.isNull() | (prev_b < F.col("__b") - 1) | (F.col("__first") - prev_last > gap)
+    until_now = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = (buckets.withColumn("__opens", opens)
+              .select("user_id", "__b",
+                      F.last(F.when(F.col("__opens"), F.col("__first_at")), ignorenulls=True)
+                      .over(until_now).alias("session_start")))
+    s = r.join(starts, ["user_id", "__b"])
+    return s.groupBy("user_id", "session_start").agg(
+        F.max("start_time").alias("last_start"),
+        F.count_distinct("run_id").alias("runs"),
+        F.count_distinct(F.when(F.col("status") == "Completed", F.col("run_id"))).alias("completed_runs"),
+        F.count_distinct("model_id").alias("models"),
+    ).select("user_id", "session_start", "last_start",
+             ((_wall_micros("last_start") - _wall_micros("session_start")) / MICROS_PER_MINUTE)
+             .alias("span_minutes"), "runs", "completed_runs", "models")
+
+
 def dataset_usage_by_split(t: Tables) -> DataFrame:
     """Distinct runs per dataset and split type; unused datasets get zeros."""
     du = distinct_rows(t, "dataset_used", ["split_type"])
