@@ -200,21 +200,28 @@ def category_stats(t: Tables) -> DataFrame:
 
     The median is exact (interpolated for an even count); its per-group state
     is a value histogram, bounded by the 199,999 values a decimal(5,4) holds.
+    Run attributes are joined at run grain, so the per-run score histogram
+    crosses the network once; run and model counts are taken at run grain
+    (runs with any snapshot) rather than as distinct aggregates over it.
     """
-    r = facts.completed_runs(t, "model_id", "version_no")
-    mv = t["model_version"].select("model_id", "version_no")
-    m = t["model"].select("model_id", "category", "problem_type")
-    h = facts.score_histogram(t).join(r, "run_id").join(mv, ["model_id", "version_no"]).join(m, "model_id")
+    group = ["category", "problem_type"]
+    runs = (facts.completed_runs(t, "model_id", "version_no")
+            .join(t["model_version"].select("model_id", "version_no"), ["model_id", "version_no"])
+            .join(t["model"].select("model_id", *group), "model_id")
+            .select("run_id", "model_id", *group))
+    h = facts.score_histogram(t).join(runs, "run_id")
+    with_snapshots = t["evaluation_metric"].select("run_id").distinct()
+    counts = (runs.join(with_snapshots, "run_id", "left_semi").groupBy(*group).agg(
+        F.count_distinct("run_id").alias("total_runs"), F.count_distinct("model_id").alias("model_count")))
     f1, n = F.col("f1_score"), F.col("n")
-    g = h.groupBy("category", "problem_type").agg(
-        F.count_distinct("run_id").alias("total_runs"),
-        F.count_distinct("model_id").alias("model_count"),
+    g = h.groupBy(*group).agg(
         F.sum(n).alias("N"), F.sum(f1 * n).alias("S"), F.sum(f1 * f1 * n).alias("Q"),
         F.sum("acc_sum").alias("acc_sum"), F.sum("acc_n").alias("acc_n"),
         F.sum("loss_sum").alias("loss_sum"), F.sum("loss_n").alias("loss_n"),
         F.min(f1).alias("min_f1"), F.max(f1).alias("max_f1"),
         F.percentile(f1, F.lit(0.5), n).alias("median"),
     )
+    g = g.join(counts, [g[c].eqNullSafe(counts[c]) for c in group]).select(g["*"], "total_runs", "model_count")
     N = F.col("N").cast("decimal(20,0)")
     # Sample variance from exact decimal sums: (N*Q - S^2) / (N * (N - 1)).
     spread = (N * F.col("Q") - F.col("S") * F.col("S")).cast("double") / (
