@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from runlens.functions.numeric import DECIMAL_TEXT, avg4, bytes_to_gib, dec, mean4, parse_decimal, ratio
 from runlens.functions.text import month_label, normalized
 from runlens.operators.graph import connected_components, follow_chains
+from runlens.operators.median import exact_median
 from runlens.operators.ranking import first_per_group, global_rank
 from runlens.operators.sequence import with_previous
 from runlens.plans import facts
@@ -397,17 +398,26 @@ def dataset_model_lineage(t: Tables) -> DataFrame:
 
 
 def run_duration_stats(t: Tables) -> DataFrame:
-    """Duration in minutes of completed runs per model version: mean, median, max."""
+    """Duration in minutes of completed runs per model version: mean, median, max.
+
+    Durations are exact microsecond counts. The median comes from the bounded
+    exact-median operator, so a version holding a large share of all runs
+    never has its durations gathered in one task.
+    """
     r = facts.completed_runs(t, "model_id", "version_no", "start_time", "end_time").where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
     micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
     d = r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
-    return d.groupBy("model_id", "version_no").agg(
+    key = ["model_id", "version_no"]
+    g = d.groupBy(*key).agg(
         F.count_distinct("run_id").alias("completed_runs"),
         (F.sum(F.col("us").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / MICROS_PER_MINUTE)
         .alias("mean_minutes"),
-        F.percentile(F.col("m"), F.lit(0.5)).alias("median_minutes"),
         F.max("m").alias("max_minutes"),
     )
+    med = exact_median(d, key, "us", "__median_us")
+    return g.join(med, [g[c].eqNullSafe(med[c]) for c in key]).select(
+        g["model_id"], g["version_no"], "completed_runs", "mean_minutes",
+        (F.col("__median_us") / MICROS_PER_MINUTE).alias("median_minutes"), "max_minutes")
 
 
 def failure_rate_by_algorithm(t: Tables) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runlens.functions.numeric import bytes_to_gib
 from runlens.operators.graph import connected_components, follow_chains
 from runlens.operators.ranking import global_rank, top_with_ties
+from runlens.operators.median import BUCKET_BITS, exact_median
 from runlens.operators.sequence import with_previous
 
 
@@ -94,3 +95,23 @@ def test_bytes_to_gib_rounds_half_away_from_zero_exactly(spark):
     from decimal import ROUND_HALF_UP
     want = [(Decimal(v) / Decimal(gib)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP) for v in values]
     assert got == want
+
+
+def test_exact_median_matches_brute_force(spark):
+    import statistics
+
+    rng = random.Random(11)
+    data = []
+    for g in range(10):
+        n = rng.choice([1, 2, 3, 6, 41, 2000])
+        spread = rng.choice([2, 10**6, 10**12])
+        data += [(None if g % 3 == 0 else "k", g, rng.randint(-spread, spread)) for _ in range(n)]
+    # Middle values in two different coarse buckets, repeats, and a NULL value.
+    data += [("edge", 0, 7)] * 10 + [("edge", 0, 3 << BUCKET_BITS)] * 10 + [("edge", 0, None)]
+    df = spark.createDataFrame(data, "k string, g int, v bigint")
+    got = {(r.k, r.g): r.m for r in exact_median(df, ["k", "g"], "v", "m").collect()}
+    want = {}
+    for key in {(k, g) for k, g, _ in data}:
+        vals = [v for k, g, v in data if (k, g) == key and v is not None]
+        want[key] = float(statistics.median(vals))
+    assert got == want
