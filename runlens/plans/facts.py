@@ -82,12 +82,20 @@ def _metric_sums():
     ]
 
 
+# Name under which a job may supply run_metric_sums already computed, so
+# several reports built in one job share a single pass over the snapshots.
+RUN_METRIC_SUMS = "run_metric_sums"
+
+
 def run_metric_sums(t: Tables) -> DataFrame:
     """One row per completed run with snapshots: its model version and metric sums.
 
     Snapshots are deduplicated and summed per run (map-side partial
-    aggregation) before the join with the runs.
+    aggregation) before the join with the runs. A copy supplied in ``t``
+    under RUN_METRIC_SUMS is used as it is.
     """
+    if RUN_METRIC_SUMS in t:
+        return t[RUN_METRIC_SUMS]
     per_run = (snapshots(t, "f1_score", "accuracy", "validation_loss")
                .groupBy("run_id").agg(*_metric_sums()))
     r = completed_runs(t, "model_id", "version_no")

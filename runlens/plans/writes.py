@@ -138,16 +138,21 @@ STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 def refresh_reports(t: Tables, out: str) -> DataFrame:
     """Recomputes the ten standard reports, each replacing its own folder.
 
-    The tables are scanned from the same DataFrames for every report. A
-    folder is only complete when Spark's commit wrote its _SUCCESS marker,
-    so a rerun after a failure rewrites whole outputs. Returns the row count
-    written per report.
+    The tables are scanned from the same DataFrames for every report, and
+    the per-run metric sums that four reports share are computed in one pass
+    over the snapshots and written once (run grain, small) under
+    ``_run_metric_sums``, where those reports read them. A folder is only
+    complete when Spark's commit wrote its _SUCCESS marker, so a rerun after
+    a failure rewrites whole outputs. Returns the row count written per report.
     """
     spark = t["users"].sparkSession
+    sums_dir = f"{out}/_run_metric_sums"
+    facts.run_metric_sums(t).write.mode("overwrite").parquet(sums_dir)
+    shared = {**t, facts.RUN_METRIC_SUMS: spark.read.parquet(sums_dir)}
     frames = []
     for name, build in STANDARD_REPORTS.items():
         target = f"{out}/{name}"
-        build(t).write.mode("overwrite").parquet(target)
+        build(shared).write.mode("overwrite").parquet(target)
         frames.append(spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("report_name"), "rows"))
     return _union(frames)

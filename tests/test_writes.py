@@ -120,3 +120,20 @@ def test_partitioned_store_rewrite_replaces_months(spark, tmp_path):
     assert again == first
     pruned = spark.read.parquet(out).where(F.col("year_month") == "2025-02")
     assert "PartitionFilters: [isnotnull(year_month" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refresh_writes_each_report_as_built_directly(spark, data_root, tmp_path):
+    from collections import Counter
+
+    from runlens.sources.tables import load_tables
+
+    t = load_tables(spark, f"{data_root}/odd")
+    out = str(tmp_path / "reports")
+    counts = {r.report_name: r.rows for r in writes.refresh_reports(t, out).collect()}
+    assert set(counts) == set(writes.STANDARD_REPORTS)
+    for name, build in writes.STANDARD_REPORTS.items():
+        direct = build(t)
+        written = spark.read.parquet(f"{out}/{name}")
+        assert written.columns == direct.columns
+        assert Counter(map(tuple, written.collect())) == Counter(map(tuple, direct.collect())), name
+        assert counts[name] == direct.count()
