@@ -512,8 +512,19 @@ def snapshot_deltas(t: Tables) -> DataFrame:
                     .alias("loss_delta"))
 
 
+# Snapshot numbers are grouped in blocks of 2^10 to count the ones after a run's best.
+SNAPSHOT_BLOCK_BITS = 10
+
+
 def best_epoch_per_run(t: Tables) -> DataFrame:
-    """Per run, the snapshot with the lowest loss (ties to the lowest id) and how many followed it."""
+    """Per run, the snapshot with the lowest loss (ties to the lowest id) and how many followed it.
+
+    Snapshots are counted per (run, block of numbers), each block keeping its
+    at most 2^10 numbers; the count after the best adds whole later blocks
+    and the numbers above the best within its own block. Snapshot rows thus
+    meet the run's best only at block grain, which spreads a long run over
+    its blocks instead of joining all of its rows in one task.
+    """
     em = facts.snapshots(t, "validation_loss", "f1_score")
     best = em.groupBy("run_id").agg(
         F.min_by(F.struct("snapshot_id", "validation_loss", "f1_score"),
@@ -522,9 +533,14 @@ def best_epoch_per_run(t: Tables) -> DataFrame:
     best = best.select("run_id", F.col("b.snapshot_id").alias("best_snapshot_id"),
                        F.col("b.validation_loss").alias("best_loss"), F.col("b.f1_score").alias("best_f1"),
                        "last_snapshot_id")
-    after = (em.join(best.select("run_id", "best_snapshot_id"), "run_id")
-             .groupBy("run_id").agg(F.count_if(F.col("snapshot_id") > F.col("best_snapshot_id"))
-                                    .alias("snapshots_after_best")))
+    blocks = (em.withColumn("__k", F.shiftright("snapshot_id", SNAPSHOT_BLOCK_BITS))
+              .groupBy("run_id", "__k").agg(F.count(F.lit(1)).alias("__c"), F.collect_list("snapshot_id").alias("__ids")))
+    best_k = F.shiftright("best_snapshot_id", SNAPSHOT_BLOCK_BITS)
+    later = (F.when(F.col("__k") > best_k, F.col("__c"))
+             .when(F.col("__k") == best_k, F.size(F.filter("__ids", lambda i: i > F.col("best_snapshot_id"))))
+             .otherwise(F.lit(0)))
+    after = (blocks.join(best.select("run_id", "best_snapshot_id"), "run_id")
+             .groupBy("run_id").agg(F.sum(later).cast("bigint").alias("snapshots_after_best")))
     return best.join(after, "run_id").select("run_id", "best_snapshot_id", "best_loss", "best_f1",
                                              "last_snapshot_id", "snapshots_after_best")
 

@@ -195,3 +195,13 @@ def test_promotion_gate_margin_loss_and_serving_version(spark):
            for r in rows(analytics.model_version_promotion_gate(t))}
     assert got == {"v2": ("v1", "0.0100", "promote"), "v3": ("v1", "0.1000", "hold"),
                    "v4": ("v1", "0.0050", "hold")}
+
+
+def test_best_epoch_counts_later_snapshots_across_number_blocks(spark):
+    ids = [1, 2, 1023, 1024, 1500, 2047, 2048, 5000]      # several blocks of 1024, with gaps
+    losses = {1500: 0.05}                                  # the best sits inside the second block
+    snaps = [snap(1, i, 0.5, loss=losses.get(i, 0.2)) for i in ids] + [snap(1, 2048, 0.5, loss=0.2)]
+    snaps += [snap(2, 1, 0.5, loss=0.1), snap(2, 2, 0.5, loss=0.1)]   # tie: lowest id wins
+    t = tables(spark, evaluation_metric=snaps)
+    got = {r["best_snapshot_id"]: r["snapshots_after_best"] for r in rows(analytics.best_epoch_per_run(t))}
+    assert got == {1500: 3, 1: 1}
