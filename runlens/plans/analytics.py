@@ -454,16 +454,19 @@ def run_status_by_version(t: Tables) -> DataFrame:
 def daily_runs_rolling(t: Tables) -> DataFrame:
     """Runs started per day over the whole date span, with a trailing seven-day total.
 
-    The day series is one row per calendar day of the span, so its window
-    is bounded by the span, not by the number of runs.
+    Each day's count is sent to itself and the six days after it and summed
+    per receiving day, so the trailing total needs no window and no single
+    partition; the day series is one row per calendar day of the span.
     """
     r = facts.runs(t, "start_time").select("run_id", F.to_date("start_time").alias("day"))
     per_day = r.groupBy("day").agg(F.count(F.lit(1)).alias("runs"))
     bounds = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     j = days.join(per_day, "day", "left").select("day", F.coalesce("runs", F.lit(0).cast("bigint")).alias("runs"))
-    w = Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    return j.select("day", "runs", F.sum("runs").over(w).cast("bigint").alias("runs_7d"))
+    trailing = (per_day.select("day", "runs", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("__k"))
+                .groupBy(F.date_add("day", F.col("__k")).alias("day")).agg(F.sum("runs").alias("runs_7d")))
+    return j.join(trailing, "day", "left").select(
+        "day", "runs", F.coalesce("runs_7d", F.lit(0)).cast("bigint").alias("runs_7d"))
 
 
 def user_monthly_activity(t: Tables) -> DataFrame:
