@@ -216,7 +216,8 @@ def user_activity_sessions(t: Tables, gap_minutes: int = SESSION_GAP_MINUTES) ->
     r = (facts.runs(t, "user_id", "start_time", "status", "model_id")
          .where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
          .withColumn("__us", _wall_micros("start_time"))
-         .withColumn("__b", F.floor(F.col("__us") / F.lit(gap))))
+         .withColumn("__b", F.floor(F.col("__us") / F.lit(gap)))
+         .where(F.col("__b").isNotNull()))
     buckets = r.groupBy("user_id", "__b").agg(F.min("__us").alias("__first"), F.max("__us").alias("__last"),
                                                 F.min("start_time").alias("__first_at"))
     w = Window.partitionBy("user_id").orderBy("__b")
