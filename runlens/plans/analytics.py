@@ -407,7 +407,8 @@ def run_duration_stats(t: Tables) -> DataFrame:
     """
     r = facts.completed_runs(t, "model_id", "version_no", "start_time", "end_time").where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
     micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
-    d = r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
+    d = (r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
+         .where(F.col("us").isNotNull()))
     key = ["model_id", "version_no"]
     g = d.groupBy(*key).agg(
         F.count_distinct("run_id").alias("completed_runs"),
