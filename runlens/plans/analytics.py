@@ -216,7 +216,9 @@ def user_activity_sessions(t: Tables, gap_minutes: int = SESSION_GAP_MINUTES) ->
     r = (facts.runs(t, "user_id", "start_time", "status", "model_id")
          .where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
          .withColumn("__us", _wall_micros("start_time"))
-         .withColumn("__b", F.floor(F.col("__us") / F.lit(gap)))
+         # Exact floor division, also for times before 1970.
+         .withColumn("__b", F.expr(f"(__us - pmod(__us, {gap})) div {gap}"))
+         # Stated here so that both uses of these rows share one scan.
          .where(F.col("__b").isNotNull()))
     buckets = r.groupBy("user_id", "__b").agg(F.min("__us").alias("__first"), F.max("__us").alias("__last"),
                                                 F.min("start_time").alias("__first_at"))
@@ -407,6 +409,7 @@ def run_duration_stats(t: Tables) -> DataFrame:
     """
     r = facts.completed_runs(t, "model_id", "version_no", "start_time", "end_time").where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
     micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
+    # The non-NULL duration is stated here so that both uses of these rows share one scan.
     d = (r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
          .where(F.col("us").isNotNull()))
     key = ["model_id", "version_no"]
