@@ -48,26 +48,52 @@ def follow_chains(nodes: DataFrame, id_col: str, next_col: str, max_rounds: int
     return out
 
 
-def connected_components(membership: DataFrame, node: str, group_cols: list[str],
-                         max_rounds: int = 1_000) -> DataFrame:
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of an undirected graph given by its links, each named by its smallest node.
+
+    Returns ``node`` and ``component_id`` for every node that has a link to
+    another node; links that are NULL on a side or join a node to itself name no
+    neighbour and are ignored. Large-star and small-star steps alternate: each
+    hangs a node's neighbours below the smallest of them, so long chains
+    shrink by halves and the rounds grow with the logarithm of the graph's
+    size. Minima are aggregated before they meet the links again, so a node
+    with very many links is never gathered in one group.
+    """
+    a, b = F.col(left), F.col(right)
+    edges = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.where(F.col("v") > F.col("u")).join(lowest, "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u").select(F.explode(F.array(
+            F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
+            F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*").where("u != v").distinct())
+        edges = small.checkpoint()
+        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"),
+                        F.expr("bit_xor(xxhash64(v, u, 1))")).first()
+        if now == state:
+            break
+        state = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component_id")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct())
+
+
+def connected_components(membership: DataFrame, node: str, group_cols: list[str]) -> DataFrame:
     """Components of nodes that share a group, labelled by their smallest node id.
 
     ``membership`` lists (node, group) pairs; two nodes are connected when
-    they share a group. Labels spread by alternating minimum aggregations
-    over groups and over nodes (partial aggregation keeps a large group
-    cheap) until no label changes. Returns node, component_id and
-    component_size.
+    they share a group. Every member is linked to its group's smallest node,
+    which joins a group with as many links as it has members. Returns node,
+    component_id and component_size.
     """
     m = membership.select(node, *group_cols).distinct().checkpoint()
-    labels = m.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        group_label = m.join(labels, node).groupBy(*group_cols).agg(F.min("label").alias("glabel"))
-        new = m.join(group_label, group_cols).groupBy(node).agg(F.min("glabel").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), node).where(F.col("label") < F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component_id"), "component_size")
+    first = m.groupBy(*group_cols).agg(F.min(node).alias("__first"))
+    links = m.join(first, group_cols).select(node, "__first")
+    found = link_components(links, node, "__first").withColumnRenamed("node", node)
+    labels = m.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component_id", node).alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(node, "component_id", "component_size")
