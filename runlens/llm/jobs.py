@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import decontamination, mixing, quality_classifier, secrets, simhash
+from runlens.llm import decontamination, mixing, quality_classifier, quality_rules, secrets, simhash, toxicity, url_filter
 from runlens.llm.tables import held_out, read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -13,6 +13,8 @@ MOST_REPEATS = 3
 SIMHASH_SHINGLE = 4
 SIMHASH_RADIUS = 4
 GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -50,3 +52,24 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *[count(kind) for kind in secrets.PATTERNS],
                         F.sha2(secrets.described(known), 256).alias("base_sha256"),
                         secrets.described(F.col("secrets")).alias("spans"))
+
+
+def quality_rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Size, symbols and repetition of every document, and whether the quality rules keep it."""
+    return quality_rules.with_quality_rules(read_table(spark, base, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_covered_words", "longest_repeat")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document by the clause grammar."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    lexicon = toxicity.learn(docs, read_table(spark, base, "labels"))
+    return toxicity.with_toxicity(docs, lexicon).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether to keep each page by its address: fixed rules first, then its host's record."""
+    return url_filter.judged_urls(read_table(spark, base, "pages"), URL_RULES)
