@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import decontamination, mixing, quality_classifier, quality_rules, secrets, simhash, toxicity, url_filter
+from runlens.llm import (decontamination, mixing, personal_data, quality_classifier, quality_rules, secrets, simhash, toxicity,
+                         url_filter)
 from runlens.llm.tables import held_out, read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -73,3 +74,16 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether to keep each page by its address: fixed rules first, then its host's record."""
     return url_filter.judged_urls(read_table(spark, base, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of the known patterns, and all spans."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.learn(docs))
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    described = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda k, kind: F.size(F.filter("known", lambda s: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k, kind) for k, kind in enumerate(personal_data.KINDS)],
+                        F.sha2(described("known"), 256).alias("base_sha256"),
+                        described(F.array_sort(F.concat("known", "added"))).alias("spans"))
