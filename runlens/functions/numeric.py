@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # Text accepted as a decimal number: optional sign, digits with an optional
 # fraction (or a fraction alone), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def dec(value: str | int | float, precision: int = 10, scale: int = 4) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Canonical lower-case UUID text: 8-4-4-4-12 hexadecimal digits.
-UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # A version made of integer parts, with one optional leading 'v'.
-NUMERIC_VERSION = r"^v?[0-9]+(\.[0-9]+)*$"
+NUMERIC_VERSION = r"^v?[0-9]+(\.[0-9]+)*\z"
 
 
 def col(c: Column | str) -> Column:
@@ -51,4 +51,4 @@ def version_order(version: Column | str) -> list[Column]:
 
 def normalized(c: Column | str) -> Column:
     """Text with surrounding white space removed, then lower-cased."""
-    return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+\z", ""))

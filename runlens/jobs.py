@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runlens.plans import analytics, integrity, learning, reports, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
-from runlens.sources.tables import load_tables
+from runlens.sources.tables import load_tables, table_path
 
 
 def _t(spark: SparkSession, base: str):
@@ -188,11 +188,11 @@ def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def partitioned_metric_store(spark: SparkSession, base: str) -> DataFrame:
-    return writes.write_partitioned_metric_store(_t(spark, base), stable_output_dir(spark, "metric_store"))
+    return writes.write_partitioned_metric_store(_t(spark, base), stable_output_dir(spark, "metric_store", base))
 
 
 def reports_refresh(spark: SparkSession, base: str) -> DataFrame:
-    return writes.refresh_reports(_t(spark, base), stable_output_dir(spark, "reports"))
+    return writes.refresh_reports(_t(spark, base), stable_output_dir(spark, "reports", base))
 
 
 def report_csv_export(spark: SparkSession, base: str) -> DataFrame:
@@ -217,28 +217,29 @@ def delete_user_set_null(spark: SparkSession, base: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------
 
 def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return streams.table_stream(spark, base, name, file_glob=f"{name}.parquet")
+    """A table as a stream, stored as one file or as a folder of files: the pattern matches both."""
+    return streams.table_stream(spark, f"{table_path(base, name)[:-1]}[t]", name)
 
 
 def stream_run_ingest(spark: SparkSession, base: str) -> DataFrame:
-    out = new_output_dir(spark, "stream_run_ingest")
+    out = stable_output_dir(spark, "stream_run_ingest", base)
     return streams.ingest_deduplicated(_stream(spark, base, "training_run"), ["run_id"],
                                        f"{out}/sink", f"{out}/checkpoint")
 
 
 def stream_metric_ingest(spark: SparkSession, base: str) -> DataFrame:
-    out = new_output_dir(spark, "stream_metric_ingest")
+    out = stable_output_dir(spark, "stream_metric_ingest", base)
     return streams.ingest_deduplicated(_stream(spark, base, "evaluation_metric"), ["run_id", "snapshot_id"],
                                        f"{out}/sink", f"{out}/checkpoint")
 
 
 def stream_hourly_run_status(spark: SparkSession, base: str) -> DataFrame:
-    out = new_output_dir(spark, "stream_hourly_run_status")
+    out = stable_output_dir(spark, "stream_hourly_run_status", base)
     return streams.hourly_run_status(_stream(spark, base, "training_run"), f"{out}/sink", f"{out}/checkpoint")
 
 
 def stream_live_best_f1(spark: SparkSession, base: str) -> DataFrame:
-    out = new_output_dir(spark, "stream_live_best_f1")
+    out = stable_output_dir(spark, "stream_live_best_f1", base)
     completed = analytics.facts.completed_runs(_t(spark, base))
     return streams.live_best_f1(_stream(spark, base, "evaluation_metric"), completed,
                                 f"{out}/sink", f"{out}/checkpoint")

@@ -1,7 +1,7 @@
 """Iterative graph operators on DataFrames.
 
-Both run a few rounds of joins and aggregations, one round per step of the
-longest chain or of the graph's diameter. Each round's state is
+All run rounds of joins and aggregations whose number grows with the logarithm
+of the longest chain or of the graph's size. Each round's state is
 checkpointed to the session's shared checkpoint folder, so the plan does
 not grow with the number of rounds and a lost executor recomputes one round
 only.
@@ -13,39 +13,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def follow_chains(nodes: DataFrame, id_col: str, next_col: str, max_rounds: int = 10_000) -> DataFrame:
-    """Walks each node's chain of ``next`` pointers to its end.
+def follow_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
+    """Follows each node's chain of ``next`` pointers to its end.
 
     Returns, per node: ``root_id``, the last existing node reached; ``hops``,
     the steps taken to reach it; and ``ended``: 'root' (next is NULL),
     'missing' (next names no node) or 'cycle' (next would revisit a node on
-    the walk, itself included). The walked path is kept per active chain,
-    so each round costs one join of the still-active walks with the nodes.
+    the walk, itself included). Every round doubles how far a pointer reaches, so
+    the rounds grow with the logarithm of the longest chain. What is still open
+    after as many rounds as the number of nodes allows leads into a cycle, and
+    is walked step by step.
     """
-    links = nodes.select(F.col(id_col).alias("__id"), F.col(next_col).alias("__next")).distinct()
+    links = nodes.select(F.col(id_col).alias("__id"), F.col(next_col).alias("__next")).distinct().checkpoint()
+    known = links.select(F.col("__id").alias("__known")).distinct()
+    ended = F.when(F.col("__next").isNull(), "root").when(F.col("__known").isNull(), "missing")
+    state = links.join(known, F.col("__next") == F.col("__known"), "left").select(
+        F.col("__id").alias("id"), F.when(ended.isNull(), F.col("__next")).otherwise(F.col("__id")).alias("at"),
+        F.when(ended.isNull(), 1).otherwise(0).alias("hops"), ended.alias("ended")).checkpoint()
+    for _ in range(max(links.count(), 1).bit_length() + 1):
+        if state.where("ended IS NULL").isEmpty():
+            break
+        ahead = state.select(F.col("id").alias("at"), F.col("at").alias("far"), F.col("hops").alias("more"),
+                             F.col("ended").alias("end"))
+        open_ = state.where("ended IS NULL").join(ahead, "at").select(
+            "id", F.col("far").alias("at"), (F.col("hops") + F.col("more")).alias("hops"), F.col("end").alias("ended"))
+        state = state.where("ended IS NOT NULL").unionByName(open_).checkpoint()
+    out = state.where("ended IS NOT NULL").select(F.col("id").alias(id_col), F.col("at").alias("root_id"),
+                                                  F.col("hops").cast("int").alias("hops"), "ended")
+    circling = state.where("ended IS NULL").select(F.col("id").alias("__id")).distinct()
+    return out if circling.isEmpty() else out.unionByName(_walk_cycles(links.join(circling, "__id"), id_col))
+
+
+def _walk_cycles(links: DataFrame, id_col: str) -> DataFrame:
+    """Walks chains that lead into a cycle until they would revisit a node."""
     state = links.select(F.col("__id").alias("start"), F.col("__id").alias("cur"), F.col("__next").alias("nxt"),
-                         F.lit(0).alias("hops"), F.array(F.col("__id")).alias("path"))
-    finished = []
-    for _ in range(max_rounds):
-        step = state.join(links, state["nxt"] == links["__id"], "left")
-        ended = (F.when(F.col("nxt").isNull(), "root")
-                 .when(F.col("__id").isNull(), "missing")
-                 .when(F.array_contains("path", F.col("nxt")), "cycle"))
-        step = step.withColumn("ended", ended).checkpoint()
-        finished.append(step.where(F.col("ended").isNotNull()).select(
-            F.col("start").alias(id_col), F.col("cur").alias("root_id"), F.col("hops").cast("int").alias("hops"),
-            "ended"))
-        state = step.where(F.col("ended").isNull()).select(
+                         F.lit(0).alias("hops"), F.array("__id").alias("path"))
+    out = None
+    while True:
+        back = F.array_contains("path", F.col("nxt"))
+        done = state.where(back).select(F.col("start").alias(id_col), F.col("cur").alias("root_id"), "hops",
+                                        F.lit("cycle").alias("ended"))
+        out = done if out is None else out.unionByName(done)
+        state = state.where(~back).join(links, F.col("nxt") == F.col("__id")).select(
             "start", F.col("nxt").alias("cur"), F.col("__next").alias("nxt"), (F.col("hops") + 1).alias("hops"),
-            F.concat("path", F.array(F.col("nxt"))).alias("path"))
+            F.concat("path", F.array("nxt")).alias("path")).checkpoint()
         if state.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"chains still open after {max_rounds} rounds")
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+            return out
 
 
 def link_components(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -27,10 +27,13 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds between two wall-clock timestamps, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def _minutes_between(start: Column | str, end: Column | str) -> Column:
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))) / MICROS_PER_MINUTE
+    return _micros_between(start, end) / MICROS_PER_MINUTE
 
 
 def _latest_start(t: Tables) -> Column:
@@ -40,7 +43,7 @@ def _latest_start(t: Tables) -> Column:
 
 # Hyperparameters ------------------------------------------------------------
 
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
 FLOAT_TEXT = DECIMAL_TEXT
 BOOL_VALUES = ("true", "false")
 PARAMETER_NAMES = ("learning_rate", "batch_size", "optimizer", "epochs", "dropout",
@@ -85,7 +88,7 @@ def best_config_per_model(t: Tables) -> DataFrame:
     wide = hp.groupBy("run_id").agg(
         F.max(F.when(F.col("parameter_name") == "learning_rate", parse_decimal(F.col("value"))))
         .alias("learning_rate"),
-        F.max(F.when((F.col("parameter_name") == "batch_size") & F.col("value").rlike(r"^[0-9]+$"),
+        F.max(F.when((F.col("parameter_name") == "batch_size") & F.col("value").rlike(r"^[0-9]+\z"),
                      F.col("value").try_cast("bigint"))).alias("batch_size"),
         F.max(F.when(F.col("parameter_name") == "optimizer", F.col("value"))).alias("optimizer"),
     )
@@ -297,10 +300,12 @@ def deployment_server_fields(t: Tables) -> DataFrame:
     A field is NULL when its key is missing, holds another JSON type, or the
     text is not one JSON object.
     """
-    text = F.trim(F.col("server_info"))
-    v = F.try_parse_json("server_info")
-    ok = (text.startswith("{") & text.endswith("}") & F.coalesce(
-        F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+    text = F.regexp_replace("server_info", r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
+    # As an array's only element: a parser that stops after the first value then rejects whatever follows it.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.variant_get(listed, "$[0]", "variant")
+    ok = (text.startswith("{") & text.endswith("}") & F.variant_get(listed, "$[1]", "variant").isNull()
+          & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
     parsed = F.when(ok, v)
     return t["deployment"].select(
         "deployment_id", ok.alias("parse_ok"),
@@ -329,8 +334,7 @@ def deployment_timeline(t: Tables) -> DataFrame:
     return d.select(
         "deployment_id", "model_id", "seq", "status", "deployed_at", "next_deployment_id",
         until.alias("live_until"),
-        ((F.unix_micros(until.cast("timestamp")) - F.unix_micros(F.col("deployed_at").cast("timestamp")))
-         / MICROS_PER_DAY).alias("live_days"),
+        (_micros_between("deployed_at", until) / MICROS_PER_DAY).alias("live_days"),
     )
 
 
@@ -378,8 +382,7 @@ def stuck_runs(t: Tables) -> DataFrame:
     latest = _latest_start(t)
     r = facts.runs(t, "status", "start_time").where(F.col("status").isin("Pending", "Running")
                             & (F.col("start_time") < latest - F.expr(f"INTERVAL {STUCK_AFTER_DAYS} DAYS")))
-    age = F.floor((F.unix_micros(latest.cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp")))
-                  / MICROS_PER_DAY).cast("bigint")
+    age = F.floor(_micros_between("start_time", latest) / MICROS_PER_DAY).cast("bigint")
     return r.select("run_id", "status", "start_time", age.alias("age_days")).dropDuplicates(["run_id"])
 
 
@@ -408,7 +411,7 @@ def run_duration_stats(t: Tables) -> DataFrame:
     never has its durations gathered in one task.
     """
     r = facts.completed_runs(t, "model_id", "version_no", "start_time", "end_time").where(F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-    micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
+    micros = _micros_between("start_time", "end_time")
     # The non-NULL duration is stated here so that both uses of these rows share one scan.
     d = (r.select("model_id", "version_no", "run_id", micros.alias("us"), (micros / MICROS_PER_MINUTE).alias("m"))
          .where(F.col("us").isNotNull()))
@@ -498,7 +501,7 @@ def top_users_by_completed_runs(t: Tables, top: int = TOP_USERS) -> DataFrame:
 
 def runs_without_metrics(t: Tables) -> DataFrame:
     """Completed runs that recorded no evaluation snapshot."""
-    em = t["evaluation_metric"].select("run_id")
+    em = t["evaluation_metric"].select("run_id").distinct()  # a long run then counts once in the join
     return (facts.completed_runs(t, "model_id", "version_no", "user_id", "start_time").join(em, "run_id", "left_anti")
             .select("run_id", "model_id", "version_no", "user_id", "start_time"))
 

@@ -40,8 +40,11 @@ def model_leaderboard(t: Tables) -> DataFrame:
     appear more than once. Ranks leave gaps after ties (5, 5, 7).
     """
     # Highest F1 per run (max ignores re-delivered copies), then per model.
+    # Runs whose version or model does not exist drop out before the best is chosen.
     run_best = (t["evaluation_metric"].groupBy("run_id").agg(F.max("f1_score").alias("f1_score"))
-                .join(facts.completed_runs(t, "model_id", "version_no"), "run_id"))
+                .join(facts.completed_runs(t, "model_id", "version_no"), "run_id")
+                .join(t["model_version"].select("model_id", "version_no"), ["model_id", "version_no"], "left_semi")
+                .join(t["model"].select("model_id"), "model_id", "left_semi"))
     winners = top_with_ties(run_best, ["model_id"], "f1_score")
     # The snapshots holding it: joined on (run_id, f1_score), which spreads a
     # long run over its score values; copies collapse on the small result.
@@ -214,18 +217,20 @@ def category_stats(t: Tables) -> DataFrame:
     counts = (runs.join(with_snapshots, "run_id", "left_semi").groupBy(*group).agg(
         F.count_distinct("run_id").alias("total_runs"), F.count_distinct("model_id").alias("model_count")))
     f1, n = F.col("f1_score"), F.col("n")
+    units = (f1 * 10_000).cast("bigint")  # scores have four decimals
     g = h.groupBy(*group).agg(
-        F.sum(n).alias("N"), F.sum(f1 * n).alias("S"), F.sum(f1 * f1 * n).alias("Q"),
+        F.sum(n).alias("N"), F.sum(f1 * n).alias("S"), F.sum(units * n).cast("decimal(19,0)").alias("U"),
+        F.sum((units * units).cast("decimal(19,0)") * n).cast("decimal(28,0)").alias("Q"),
         F.sum("acc_sum").alias("acc_sum"), F.sum("acc_n").alias("acc_n"),
         F.sum("loss_sum").alias("loss_sum"), F.sum("loss_n").alias("loss_n"),
         F.min(f1).alias("min_f1"), F.max(f1).alias("max_f1"),
         F.percentile(f1, F.lit(0.5), n).alias("median"),
     )
     g = g.join(counts, [g[c].eqNullSafe(counts[c]) for c in group]).select(g["*"], "total_runs", "model_count")
-    N = F.col("N").cast("decimal(20,0)")
-    # Sample variance from exact decimal sums: (N*Q - S^2) / (N * (N - 1)).
-    spread = (N * F.col("Q") - F.col("S") * F.col("S")).cast("double") / (
-        N.cast("double") * (N.cast("double") - 1))
+    N = F.col("N").cast("decimal(10,0)")
+    # Sample variance from whole ten-thousandths: (N*Q - U^2) / (N * (N - 1)).
+    pairs = F.nullif(N.cast("double") * (N.cast("double") - 1), F.lit(0.0))
+    spread = (N * F.col("Q") - F.col("U") * F.col("U")).cast("double") / pairs / 1e8
     g = g.select(
         "category", "problem_type", "total_runs", "model_count",
         mean4(F.col("acc_sum"), F.col("acc_n")).alias("avg_accuracy"),

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,18 +103,15 @@ def write_integrity_audit(t: Tables, out: str) -> DataFrame:
 def write_partitioned_metric_store(t: Tables, out: str) -> DataFrame:
     """Distinct snapshots in folders by recorded month (year_month=yyyy-MM).
 
-    Rewriting replaces only the months present in the new data (dynamic
-    partition overwrite), so a time-range read prunes to its folders.
-    Returns rows and runs per month, read back from the store.
+    A time-range read prunes to its folders. Rewriting replaces the whole store,
+    months that are gone included. The rows are balanced over tasks by size, so a
+    large month is written by several. Returns rows and runs per month, read back
+    from the store.
     """
     spark = t["evaluation_metric"].sparkSession
     em = facts.snapshots(t).withColumn("year_month", F.date_format("recorded_at", "yyyy-MM"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        em.repartition("year_month").write.mode("overwrite").partitionBy("year_month").parquet(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (em.hint("rebalance", "year_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year_month").parquet(out))
     stored = spark.read.parquet(out)
     return stored.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"),
                                             F.count_distinct("run_id").alias("runs"))
@@ -158,24 +156,42 @@ def refresh_reports(t: Tables, out: str) -> DataFrame:
     return _union(frames)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NULL",
-               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "NULL", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _csv_field(name: str, kind: T.DataType) -> Column:
+    """A value as it stands in the file: text quoted, everything else and NULL bare."""
+    c = F.col(f"`{name}`")
+    if isinstance(kind, T.StringType):
+        shown = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        shown = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    else:
+        shown = c.cast("string")
+    return F.coalesce(shown, F.lit("NULL"))
 
 
 def export_csv(df: DataFrame, out: str) -> DataFrame:
     """Writes a report as one CSV folder and reads it back with every column as text.
 
-    A header line; NULL as the bare word NULL; text holding a comma, quote
-    or line break enclosed in double quotes with inner quotes doubled, so
-    the JSON in deploy_server, commas and ' | ' survive; decimals with their
-    full scale; timestamps as 'yyyy-MM-dd HH:mm:ss'. Quoting every text
-    value would also quote the NULL marker, so only values that need it
-    are quoted.
+    A header line per file; NULL as the bare word NULL; text in double quotes with
+    inner quotes doubled, so blanks around a name, commas and JSON survive;
+    decimals with their full scale; timestamps as 'yyyy-MM-dd HH:mm:ss'.
+    Spark's CSV writer would quote the NULL marker along with the text, so the lines
+    are put together here and written as text.
     """
     spark = df.sparkSession
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(out)
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+
+    def with_header(batches):
+        for k, lines in enumerate(batches):
+            yield lines if k else pd.concat([pd.DataFrame({"value": [header]}), lines])
+
+    lines = df.select(F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields]).alias("value"))
+    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").text(out)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(out)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(out)
 
 
 # Defaults and validated appends ----------------------------------------------
@@ -260,6 +276,8 @@ def validate_run_batch(batch: DataFrame, existing: DataFrame, users: DataFrame,
     appended and the rows of rejected ones go to ``quarantine_out`` with
     their reasons. Returns one row per batch run_id: rows, reasons, accepted.
     """
+    if quarantine_out is None and not all_or_nothing:
+        raise ValueError("quarantine_out is required when rows may be rejected individually")
     spark = batch.sparkSession
     checked_path = f"{table_out}.__checked-{uuid.uuid4().hex}"
     check_run_batch(batch, existing, users, versions).write.mode("errorifexists").parquet(checked_path)
@@ -275,10 +293,8 @@ def validate_run_batch(batch: DataFrame, existing: DataFrame, users: DataFrame,
     rejected_ids = verdicts.where(~F.col("accepted")).select("run_id")
     good = checked.join(rejected_ids, checked["run_id"].eqNullSafe(rejected_ids["run_id"]), "left_anti")
     good.select(*run_cols).write.mode("append").parquet(table_out)
-    if quarantine_out is None:
-        raise ValueError("quarantine_out is required when rows may be rejected individually")
-    bad = (checked.join(verdicts.where(~F.col("accepted")).select("run_id", F.col("reasons").alias("run_reasons")),
-                        "run_id")
+    failed = verdicts.where(~F.col("accepted")).select(F.col("run_id").alias("__id"), F.col("reasons").alias("run_reasons"))
+    bad = (checked.join(failed, F.col("run_id").eqNullSafe(F.col("__id")))
            .select(*run_cols, F.col("run_reasons").alias("reasons")))
     bad.write.mode("append").parquet(quarantine_out)
     return verdicts
@@ -301,7 +317,9 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
     cols = schema.fieldNames()
     stored = spark.read.schema(schema).parquet(table_path_)
     b = batch.select(*cols).distinct()
-    seen = stored.select(*[F.col(c).alias(f"__s_{c}") for c in cols]).distinct().withColumn("__rep", F.lit(True))
+    # Only stored snapshots of the batch's runs can repeat a row of it.
+    ids = b.select(F.col("run_id").alias("__id")).distinct()
+    seen = stored.join(ids, F.col("run_id").eqNullSafe(F.col("__id")), "left_semi").select(*[F.col(c).alias(f"__s_{c}") for c in cols]).distinct().withColumn("__rep", F.lit(True))
     flagged = b.join(seen, [b[c].eqNullSafe(seen[f"__s_{c}"]) for c in cols], "left").select(
         *[b[c] for c in cols], F.coalesce(F.col("__rep"), F.lit(False)).alias("__rep"))
     known = runs.select(F.col("run_id").alias("__run")).distinct()

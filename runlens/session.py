@@ -8,6 +8,7 @@ gets a fresh private folder, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -34,6 +35,6 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/runlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_output_dir(spark: SparkSession, job: str) -> str:
-    """The fixed folder of a job whose output each run replaces."""
-    return f"{work_root(spark)}/runlens/{job}/current"
+def stable_output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed folder of a job over one source folder, which later runs replace or carry on."""
+    return f"{work_root(spark)}/runlens/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 from runlens.schema import TABLES
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one table's Parquet files in ``folder``, under its declared schema.
+def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of one table's Parquet files at ``path``, under its declared schema.
 
-    ``file_glob`` picks the table's files when several tables share a folder.
+    ``path`` may be a folder, which files are added to, or a pattern. A pattern may also
+    match a single file, which a file stream does not take as a plain path.
     """
     reader = spark.readStream.schema(TABLES[name].schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run_to_end(writer, checkpoint: str) -> None:

@@ -26,6 +26,19 @@ def test_leaderboard_keeps_ties_and_ignores_failed_runs(spark):
     assert got == [("M1", d(0.9), 2), ("M1", d(0.9), 2), ("M2", d(0.95), 1), ("M3", d(0.8), 4)]
 
 
+def test_leaderboard_drops_runs_without_a_version_before_choosing_the_best(spark):
+    t = tables(spark, model=[model(1)], model_version=[version(1, "v1")],
+               training_run=[run(1, 1, "v1"), run(2, 1, "v9.9.9")],
+               evaluation_metric=[snap(1, 1, 0.5), snap(2, 1, 0.9)])
+    assert [str(r["best_f1"]) for r in reports.model_leaderboard(t).collect()] == ["0.5000"]
+
+
+def test_deviation_of_two_close_scores(spark):
+    t = tables(spark, model=[model(1)], model_version=[version(1, "v1")], training_run=[run(1, 1, "v1")],
+               evaluation_metric=[snap(1, 1, 0.5001), snap(1, 2, 0.5003)])
+    assert reports.category_stats(t).first()["f1_std_dev"] == 0.0001
+
+
 def test_version_deltas_order_and_snapshot_weighting(spark):
     t = tables(spark,
                model=[model(1)],

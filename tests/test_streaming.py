@@ -3,6 +3,7 @@
 import datetime as dt
 
 from builders import T0, run, snap, tables
+from runlens import jobs
 from runlens.schema import TABLES
 from runlens.streaming import ingest
 
@@ -49,3 +50,13 @@ def test_late_rows_are_flagged_against_the_previous_watermark(spark, tmp_path):
     out = {r.snapshot_id: r.is_late for r in
            ingest.flag_late_rows(stream, "1 HOUR", str(tmp_path / "sink"), str(tmp_path / "ckpt")).collect()}
     assert out == {1: False, 2: True, 3: False}
+
+
+def test_ingest_job_reads_a_table_stored_as_a_folder_and_resumes(spark, tmp_path):
+    table = str(tmp_path / "training_run.parquet")
+    _drop(spark, table, "training_run", [run(1, 1, "v1")])
+    _drop(spark, table, "training_run", [run(2, 1, "v1")])
+    assert jobs.stream_run_ingest(spark, str(tmp_path)).count() == 2
+    _drop(spark, table, "training_run", [run(2, 1, "v1"), run(3, 1, "v1")])
+    again = jobs.stream_run_ingest(spark, str(tmp_path)).collect()
+    assert sorted(r.run_id[-1] for r in again) == ["1", "2", "3"]

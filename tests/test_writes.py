@@ -55,7 +55,7 @@ def test_user_offboarding_sets_null(spark, tmp_path):
 
 def test_csv_export_round_trips_text(spark, tmp_path):
     tricky = '{"provider": "a, \\"b\\"", "note": "line\\nbreak"}'
-    t = tables(spark, model=[model(1), model(2, name='Quote "q", comma')], model_version=[version(1, "v1")],
+    t = tables(spark, model=[model(1, name=" M1 "), model(2, name='Quote "q", comma')], model_version=[version(1, "v1")],
                training_run=[run(1, 1, "v1")], evaluation_metric=[snap(1, 1, 0.5)],
                deployment=[deployment(1, 1, "v1", server=tricky, status="Production")])
     summary = reports.model_lifecycle_summary(t)
@@ -63,8 +63,8 @@ def test_csv_export_round_trips_text(spark, tmp_path):
     expected = summary.select(*[F.col(c).cast("string").alias(c) if c != "deployed_at"
                                 else F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) for c in summary.columns])
     assert sorted(back.collect()) == sorted(expected.collect())
-    text = "".join(open(p).read() for p in (tmp_path / "csv").glob("part-*.csv"))
-    assert ",NULL," in text and '"Quote ""q"", comma"' in text and '"a, \\""b\\""' in text
+    text = "".join(open(p).read() for p in (tmp_path / "csv").glob("part-*"))
+    assert ",NULL," in text and '" M1 "' in text and '"Quote ""q"", comma"' in text and '"a, \\""b\\""' in text
 
 
 def test_metric_append_is_idempotent(spark, tmp_path):
@@ -120,6 +120,8 @@ def test_partitioned_store_rewrite_replaces_months(spark, tmp_path):
     assert again == first
     pruned = spark.read.parquet(out).where(F.col("year_month") == "2025-02")
     assert "PartitionFilters: [isnotnull(year_month" in pruned._jdf.queryExecution().executedPlan().toString()
+    fewer = tables(spark, evaluation_metric=[snap(1, 1, 0.5, at=T0)])
+    assert [r.year_month for r in writes.write_partitioned_metric_store(fewer, out).collect()] == ["2025-01"]
 
 
 def test_refresh_writes_each_report_as_built_directly(spark, data_root, tmp_path):
