@@ -203,6 +203,7 @@ def with_personal_data(docs: DataFrame, model: Field) -> DataFrame:
     """Adds ``known`` and ``added``, arrays of spans (kind, start, end) for every whole text.
 
     Starts and ends count code points, the end exclusive. NULL and empty texts have none.
+    Columns of these names are replaced.
     """
     spans = "array<struct<kind: int, start: int, end: int>>"
 
@@ -215,4 +216,4 @@ def with_personal_data(docs: DataFrame, model: Field) -> DataFrame:
             rows.append((as_rows(known), as_rows(added_spans(text, known, model) if known else [])))
         return pd.DataFrame(rows, columns=["known", "added"])
 
-    return docs.withColumn("__found", found(F.coalesce("text", F.lit("")))).select("*", "__found.*").drop("__found")
+    return docs.drop("known", "added").withColumn("__found", found(F.coalesce("text", F.lit("")))).select("*", "__found.*").drop("__found")

@@ -131,7 +131,7 @@ def with_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_covered_words,
     longest_repeat, base_failed (too short, or too many words in repeated windows) and kept.
-    NULL and empty texts have no words and fail as too short.
+    Columns of these names are replaced. NULL and empty texts have no words and fail as too short.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"]
 
@@ -139,7 +139,7 @@ def with_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(text_measures(texts.tolist(), limits.repeat_words), columns=names)
 
-    measured = docs.withColumn("__m", measures(F.col("text").cast("binary"))).select("*", "__m.*").drop("__m")
+    measured = docs.drop(*names).withColumn("__m", measures(F.col("text").cast("binary"))).select("*", "__m.*").drop("__m")
     failed = (F.col("n_words") < limits.least_words) | (
         100 * F.col("n_repeat_words") > round(100 * limits.window_share) * F.col("n_words"))
     repeats = (F.col("n_covered_words") > limits.repeat_share * F.col("n_words")) | (
