@@ -125,7 +125,8 @@ def _cost(n: int, differ: np.ndarray, threshold: int) -> float:
 
 def plan_parts(n: int, both: np.ndarray, radius: int) -> list[tuple[list[int], int]]:
     """The cheapest parts and thresholds that still find every pair within the radius."""
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # so that no plan is free, not even for an empty table
+    p = np.diag(both) / n
     differ, best = 2 * p * (1 - p), None
     for count in range(1, radius + 2):
         parts = correlated_parts(n, both, count)

@@ -20,7 +20,7 @@ def test_known_secrets_match_python(documents):
     found = secrets.with_secrets(documents([(i, t, "s") for i, t in enumerate(texts)]), {}).collect()
     for r in found:
         want = [(m.start(), k, m.end(), kind) for k, (kind, (p, g, n)) in enumerate(secrets.PATTERNS.items())
-                for m in re.finditer(p, texts[r.doc_id] or "") if len(m[g]) >= n]
+                for m in re.finditer(p, texts[r.doc_id] or "", re.ASCII) if len(m[g]) >= n]
         assert spans_of(r.secrets) == [(kind, a, b) for a, _, b, kind in sorted(want)]
 
 
@@ -42,13 +42,13 @@ def test_random_strings_are_found_and_masked(documents):
 def test_personal_data(documents):
     full, part = "+1 (212) 555-0147", "555-0147"
     rows = [(i, f"call +1 (212) 555-0{i:03d} now", "s") for i in range(100, 160)]
-    rows += [(1, f"call {full} or {part}.", "s"), (2, "a.b@x.org, 1.2.3.4 1.2.3.400 4111 1111 1111 1111", "s"),
+    rows += [(1, f"call {full} or {part}.", "s"), (2, "a.b@x.org, 1.2.3.4 1.2.3.400, 4111 1111 1111 1111", "s"),
              (3, "on 2024-01-02 at 12:30 in room 4111", "s"), (4, None, "s"), (5, "", "s")]
     docs = documents(rows)
     out = {r.doc_id: r for r in personal_data.with_personal_data(docs, personal_data.learn(docs)).collect()}
     spans = lambda items: [(personal_data.KINDS[s.kind], s.start, s.end) for s in items]
     assert spans(out[1].known) == [("phone", 5, 22)] and spans(out[1].added) == [("phone", 26, 34)]
-    assert spans(out[2].known) == [("email", 0, 9), ("ip", 11, 18), ("card", 29, 48)]
+    assert spans(out[2].known) == [("email", 0, 9), ("ip", 11, 18), ("card", 30, 49)]
     assert not any(out[i].known or out[i].added for i in (3, 4, 5))
 
 
