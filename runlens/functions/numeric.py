@@ -68,6 +68,18 @@ def parse_decimal(text: Column, trim: bool = True) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
 
 
+def number_key(text: Column) -> Column:
+    """Equal text for equal decimal numbers of any size, like 1e-3 and 0.001; NULL for other text."""
+    t = F.trim(text)
+    part = lambda k: F.regexp_extract(t, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z", k)
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    core = F.rtrim(digits, F.lit("0"))
+    power = (F.coalesce(part(4).try_cast("decimal(30,0)"), F.lit(0)) - F.length(part(3))
+             + F.length(digits) - F.length(core))
+    sign = F.when(part(1) == "-", "-").otherwise("")
+    return F.when(t.rlike(DECIMAL_TEXT), F.when(core == "", "0").otherwise(F.concat(sign, core, F.lit("e"), power)))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is zero."""
     return num.cast("double") / F.nullif(den, F.lit(0)).cast("double")

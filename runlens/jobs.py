@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, integrity, learning, reports, writes
+from runlens.plans import analytics, experiments, integrity, learning, reports, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -155,6 +155,22 @@ approx_f1_quantiles_by_category = _analytic("approx_f1_quantiles_by_category")
 approx_heavy_runs = _analytic("approx_heavy_runs")
 
 
+def hyperparameter_grid_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.hyperparameter_grid_outcomes(_t(spark, base))
+
+
+def repeated_experiments(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.repeated_experiments(_t(spark, base))
+
+
+def deployment_provenance(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.deployment_provenance(_t(spark, base))
+
+
+def deployment_live_time_by_environment(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.deployment_live_time_by_environment(_t(spark, base))
+
+
 def deployment_baseline_root(spark: SparkSession, base: str) -> DataFrame:
     work_root(spark)
     return analytics.deployment_baseline_root(_t(spark, base))
@@ -207,6 +223,20 @@ def delete_model_cascade(spark: SparkSession, base: str) -> DataFrame:
     return writes.delete_models_cascade(t, doomed, new_output_dir(spark, "delete_model_cascade"))
 
 
+def delete_dataset_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Retires deprecated datasets, written to a new location."""
+    t = _t(spark, base)
+    doomed = t["dataset"].where(F.col("status") == "Deprecated")
+    return writes.delete_datasets_cascade(t, doomed, new_output_dir(spark, "delete_dataset_cascade"))
+
+
+def delete_run_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Cleans up failed and cancelled runs, written to a new location."""
+    t = _t(spark, base)
+    doomed = t["training_run"].where(F.col("status").isin("Failed", "Cancelled"))
+    return writes.delete_runs_cascade(t, doomed, new_output_dir(spark, "delete_run_cascade"))
+
+
 def delete_user_set_null(spark: SparkSession, base: str) -> DataFrame:
     """Offboards every user with the offboarded role, written to a new location."""
     t = _t(spark, base)

@@ -84,7 +84,7 @@ def best_config_per_model(t: Tables) -> DataFrame:
     r = facts.completed_runs(t, "model_id")
     best = first_per_group(fs.join(r, "run_id"), ["model_id"],
                            [-F.col("final_f1"), F.col("run_id")], ["run_id", "final_f1"])
-    hp = distinct_rows(t, "hyperparameter", ["value"])
+    hp = distinct_rows(t, "hyperparameter", ["value"]).join(best.select("run_id"), "run_id", "left_semi")
     wide = hp.groupBy("run_id").agg(
         F.max(F.when(F.col("parameter_name") == "learning_rate", parse_decimal(F.col("value"))))
         .alias("learning_rate"),
@@ -104,9 +104,8 @@ def lr_bucket_summary(t: Tables) -> DataFrame:
     rows = learning_rates(t).join(r, "run_id").join(fs, "run_id", "left")
     finished = F.col("status").isin("Completed", "Failed")
     g = rows.groupBy(lr_bucket(F.col("lr")).alias("lr_bucket")).agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(F.when(finished, F.col("run_id"))).alias("finished"),
-        F.count_distinct(F.when(F.col("status") == "Failed", F.col("run_id"))).alias("failed"),
+        F.count(F.lit(1)).alias("runs"), F.count_if(finished).alias("finished"),
+        F.count_if(F.col("status") == "Failed").alias("failed"),
         avg4(F.when(F.col("status") == "Completed", F.col("f1_score"))).alias("mean_final_f1"),
     )
     return g.select("lr_bucket", "runs", "finished", "failed",
@@ -246,14 +245,12 @@ def user_activity_sessions(t: Tables, gap_minutes: int = SESSION_GAP_MINUTES) ->
 
 def dataset_usage_by_split(t: Tables) -> DataFrame:
     """Distinct runs per dataset and split type; unused datasets get zeros."""
-    du = distinct_rows(t, "dataset_used", ["split_type"])
-    known = F.col("split_type").isin(*[s for s, _ in SPLIT_COLUMNS])
-    counts = du.groupBy("dataset_id").agg(
-        *[F.count_distinct(F.when(F.col("split_type") == s, F.col("run_id"))).alias(c)
-          for s, c in SPLIT_COLUMNS],
-        F.count_distinct(F.when(~known, F.col("run_id"))).alias("other_split"),
-        F.count_distinct("run_id").alias("runs"),
-    )
+    split = F.col("split_type")
+    marks = {c: split == s for s, c in SPLIT_COLUMNS} | {"other_split": ~split.isin(*[s for s, _ in SPLIT_COLUMNS])}
+    # A run may use several versions of a dataset: one row per dataset and run, whose marks then add up.
+    per_run = (t["dataset_used"].where(F.col("run_id").isNotNull()).groupBy("dataset_id", "run_id")
+               .agg(*[F.max(mark).alias(c) for c, mark in marks.items()]))
+    counts = per_run.groupBy("dataset_id").agg(*[F.count_if(c).alias(c) for c in marks], F.count(F.lit(1)).alias("runs"))
     cols = [c for _, c in SPLIT_COLUMNS] + ["other_split", "runs"]
     return (t["dataset"].select("dataset_id", "dataset_name").join(counts, "dataset_id", "left")
             .select("dataset_id", "dataset_name",
@@ -433,8 +430,7 @@ def failure_rate_by_algorithm(t: Tables) -> DataFrame:
     r = facts.runs(t, "status", "model_id", "version_no").where(F.col("status").isin("Completed", "Failed", "Cancelled"))
     mv = t["model_version"].select("model_id", "version_no", "algorithm")
     g = r.join(mv, ["model_id", "version_no"]).groupBy("algorithm").agg(
-        F.count_distinct("run_id").alias("finished_runs"),
-        F.count_distinct(F.when(F.col("status") == "Failed", F.col("run_id"))).alias("failed_runs"))
+        F.count(F.lit(1)).alias("finished_runs"), F.count_if(F.col("status") == "Failed").alias("failed_runs"))
     return g.select("algorithm", "finished_runs", "failed_runs",
                     ratio(F.col("failed_runs"), F.col("finished_runs")).alias("failure_rate"))
 
@@ -448,8 +444,7 @@ def run_status_by_version(t: Tables) -> DataFrame:
     r = facts.runs(t, "status", "model_id", "version_no")
     known = F.col("status").isin(*[s for s, _ in STATUS_COLUMNS])
     counts = r.groupBy("model_id", "version_no").agg(
-        *[F.count_distinct(F.when(F.col("status") == s, F.col("run_id"))).alias(c) for s, c in STATUS_COLUMNS],
-        F.count_distinct(F.when(~known, F.col("run_id"))).alias("other"),
+        *[F.count_if(F.col("status") == s).alias(c) for s, c in STATUS_COLUMNS], F.count_if(~known).alias("other"),
     )
     cols = [c for _, c in STATUS_COLUMNS] + ["other"]
     zero = F.lit(0).cast("bigint")
@@ -481,8 +476,7 @@ def user_monthly_activity(t: Tables) -> DataFrame:
     """Each user's runs, completed runs and models per start month."""
     r = facts.runs(t, "user_id", "start_time", "status", "model_id").where(F.col("user_id").isNotNull())
     return r.groupBy("user_id", month_label("start_time").alias("year_month")).agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(F.when(F.col("status") == "Completed", F.col("run_id"))).alias("completed"),
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") == "Completed").alias("completed"),
         F.count_distinct("model_id").alias("models"),
     )
 
@@ -494,7 +488,7 @@ def top_users_by_completed_runs(t: Tables, top: int = TOP_USERS) -> DataFrame:
     """Users with the most completed runs: every user ranked within the top ``top``, ties kept."""
     users = t["users"].select("user_id", "email")
     counts = (facts.completed_runs(t, "user_id").join(users.select("user_id"), "user_id", "left_semi")
-              .groupBy("user_id").agg(F.count_distinct("run_id").alias("completed_runs")))
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("completed_runs")))
     ranked = global_rank(counts, "completed_runs", "rank").where(F.col("rank") <= top)
     return ranked.join(users, "user_id").select("user_id", "email", "completed_runs", "rank")
 

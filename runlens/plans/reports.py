@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.numeric import (
-    avg4, bytes_to_gib, dec, exact_mean, mean4, parse_decimal, round_double, round_double_to_decimal,
+    DECIMAL_TEXT, avg4, bytes_to_gib, dec, exact_mean, mean4, parse_decimal, round_double, round_double_to_decimal,
     round_half_up,
 )
 from runlens.functions.text import full_name, month_label, version_order
@@ -374,21 +374,27 @@ def lr_bucket(rate) -> "F.Column":
 
 
 def learning_rates(t: Tables, strict: bool = False) -> DataFrame:
-    """run_id and its float-tagged learning rate as decimal(38,18).
+    """run_id and its float-tagged learning rate: ``lr`` to compare by, ``shown`` to six places.
 
-    Malformed values are skipped, or with ``strict=True`` make the job fail,
-    as a plain numeric cast would.
+    ``lr`` is decimal(38,18); rates of 10^20 and more, which that cannot hold,
+    stand at its limit. ``shown`` is NULL from 10^32 up. Malformed values are
+    skipped, or with ``strict=True`` make the job fail, as a plain numeric cast would.
     """
     hp = distinct_rows(t, "hyperparameter", ["data_type", "value"]).where(
         (F.col("parameter_name") == "learning_rate") & (F.col("data_type") == "float"))
     if strict:
         # The check is a filter, not a projected column, so it runs for every
         # float-tagged rate even when a consumer reads no rate (count, exists).
-        bad = F.col("value").isNotNull() & parse_decimal(F.col("value")).isNull()
+        bad = F.col("value").isNotNull() & ~F.trim("value").rlike(DECIMAL_TEXT)
         fail = F.raise_error(F.concat(F.lit("malformed learning_rate for run "), F.col("run_id"),
                                       F.lit(": '"), F.col("value"), F.lit("'")))
         hp = hp.where(F.when(bad, fail.cast("boolean")).otherwise(F.lit(True)))
-    return hp.select("run_id", parse_decimal(F.col("value")).alias("lr")).where(F.col("lr").isNotNull())
+    value, limit = F.trim("value"), "99999999999999999999"
+    exact = parse_decimal(F.col("value"))
+    beyond = F.when(value.startswith("-"), dec(f"-{limit}", 38, 18)).otherwise(dec(limit, 38, 18))
+    return hp.where(value.rlike(DECIMAL_TEXT)).select(
+        "run_id", F.coalesce(exact, beyond).alias("lr"),
+        F.coalesce(round_half_up(exact, 6, 38), value.try_cast("decimal(38,6)")).alias("shown"))
 
 
 def lr_sensitivity(t: Tables, strict: bool = False) -> DataFrame:
@@ -405,12 +411,12 @@ def lr_sensitivity(t: Tables, strict: bool = False) -> DataFrame:
             .join(m, "model_id").join(fs, "run_id"))
     return rows.select(
         "model_name", "algorithm",
-        round_half_up(F.col("lr"), 6, 38).alias("learning_rate"),
+        F.col("shown").alias("learning_rate"),
         F.col("f1_score").alias("final_f1"), F.col("accuracy").alias("final_accuracy"),
         F.col("validation_loss").alias("final_vloss"),
         lr_bucket(F.col("lr")).alias("lr_bucket"),
         "lr", "run_id",
-    ).orderBy("lr", "model_name", "run_id").drop("lr", "run_id")
+    ).orderBy("lr", "learning_rate", "model_name", "run_id").drop("lr", "run_id")
 
 
 # R10 ------------------------------------------------------------------------

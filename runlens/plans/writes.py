@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 
 import pandas as pd
@@ -146,7 +147,7 @@ def refresh_reports(t: Tables, out: str) -> DataFrame:
     spark = t["users"].sparkSession
     sums_dir = f"{out}/_run_metric_sums"
     facts.run_metric_sums(t).write.mode("overwrite").parquet(sums_dir)
-    shared = {**t, facts.RUN_METRIC_SUMS: spark.read.parquet(sums_dir)}
+    shared = ChainMap({facts.RUN_METRIC_SUMS: spark.read.parquet(sums_dir)}, t)
     frames = []
     for name, build in STANDARD_REPORTS.items():
         target = f"{out}/{name}"
@@ -411,6 +412,52 @@ def delete_models_cascade(t: Tables, doomed_models: DataFrame, out: str) -> Data
     return _union(frames)
 
 
+def _delete_rows(t: Tables, doomed: dict[str, tuple[DataFrame, list[str]]], out: str) -> DataFrame:
+    """Writes every table without the rows whose columns match its doomed keys, and counts them."""
+    frames = []
+    for name, (keys, columns) in doomed.items():
+        _write(t[name].join(keys, columns, "left_anti").select(*TABLES[name].columns), f"{out}/{name}")
+        frames.append(_summary(keys.sparkSession, name, t[name], f"{out}/{name}", TABLES[name].schema, None)
+                      .drop("refs_cleared"))
+    return _union(frames)
+
+
+def delete_datasets_cascade(t: Tables, doomed_datasets: DataFrame, out: str) -> DataFrame:
+    """Deletes datasets with their versions, the versions' uses in runs, and contributor links.
+
+    The runs stay. So does a use of a version that never existed.
+    """
+    ids = doomed_datasets.select("dataset_id").distinct()
+    versions = (t["dataset_version"].join(ids, "dataset_id", "left_semi").select("dataset_id", "version_no").distinct())
+    links = ids.select(F.lit("dataset").alias("link_type"), F.col("dataset_id").alias("target_id"))
+    return _delete_rows(t, {"dataset": (ids, ["dataset_id"]), "dataset_version": (ids, ["dataset_id"]),
+                            "dataset_used": (versions, ["dataset_id", "version_no"]),
+                            "user_link": (links, ["link_type", "target_id"])}, out)
+
+
+def delete_runs_cascade(t: Tables, doomed_runs: DataFrame, out: str) -> DataFrame:
+    """Deletes runs with their hyperparameters, snapshots, artifacts and dataset uses."""
+    ids = doomed_runs.select("run_id").distinct()
+    return _delete_rows(t, {name: (ids, ["run_id"]) for name in (
+        "training_run", "hyperparameter", "evaluation_metric", "model_artifact", "dataset_used")}, out)
+
+
+def merge_runs(stored: DataFrame, delivered: DataFrame, out: str) -> DataFrame:
+    """Writes the run table with a delivery merged in, and returns it with what changed.
+
+    A delivered run replaces the stored one in every column. ``change`` is
+    inserted, updated or kept. Repeats and order within the delivery do not
+    matter: of different rows for one run the greatest stays.
+    """
+    columns = TABLES["training_run"].columns
+    side = lambda df, k: df.select(F.lit(k).alias("side"), *columns)
+    latest = (side(stored, 0).unionByName(side(delivered, 1)).groupBy("run_id")
+              .agg(F.max(F.struct("side", *columns)).alias("row"), F.min("side").alias("first")))
+    change = F.when(F.col("row.side") == 0, "kept").when(F.col("first") == 0, "updated").otherwise("inserted")
+    _write(latest.select("row.*", change.alias("change")).drop("side"), out)
+    return delivered.sparkSession.read.parquet(out)
+
+
 def delete_users_set_null(t: Tables, doomed_users: DataFrame, out: str) -> DataFrame:
     """Deletes users and their links; their runs and artifacts stay with user_id NULL."""
     spark = doomed_users.sparkSession

@@ -44,10 +44,23 @@ def typed_scan(spark: SparkSession, base: str, name: str, strict: bool = False)
     return spark.read.schema(TABLES[name].schema).parquet(path)
 
 
-def load_tables(spark: SparkSession, base: str, names: Iterable[str] | None = None,
-                strict: bool = False) -> dict[str, DataFrame]:
-    """Lazy typed scans of the named tables (all declared tables by default)."""
-    return {n: typed_scan(spark, base, n, strict) for n in (names or TABLES)}
+class StoredTables(dict):
+    """Typed scans of a folder's tables, each opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        super().__init__()
+        self._spark, self._base = spark, base
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(name)
+        self[name] = typed_scan(self._spark, self._base, name)
+        return self[name]
+
+
+def load_tables(spark: SparkSession, base: str) -> StoredTables:
+    """The declared tables in ``base``; those that a job never uses may be absent."""
+    return StoredTables(spark, base)
 
 
 def distinct_rows(tables: Mapping[str, DataFrame], name: str,
