@@ -80,6 +80,19 @@ def number_key(text: Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), F.when(core == "", "0").otherwise(F.concat(sign, core, F.lit("e"), power)))
 
 
+def number_order(text: Column) -> Column:
+    """A value that sorts decimal numbers of any size, equal for equal numbers; NULL for other text."""
+    key = number_key(text)
+    digits = F.regexp_extract(key, r"^-?([0-9]+)", 1)
+    power = F.coalesce(F.regexp_extract(key, r"e(.*)", 1).try_cast("decimal(30,0)"), F.lit(0)) + F.length(digits)
+    below = key.startswith("-")
+    # Below zero more is less: powers change sign, digits are mirrored, and a longer fraction comes first.
+    return F.when(key.isNotNull(), F.struct(
+        F.when(below, -1).when(key == "0", 0).otherwise(1).alias("sign"),
+        F.when(key == "0", F.lit(0)).when(below, -power).otherwise(power).cast("decimal(38,0)").alias("power"),
+        F.when(below, F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))).otherwise(digits).alias("digits")))
+
+
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double, NULL when den is zero."""
     return num.cast("double") / F.nullif(den, F.lit(0)).cast("double")

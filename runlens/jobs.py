@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, experiments, integrity, learning, reports, writes
+from runlens.plans import analytics, experiments, integrity, learning, loading, reports, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -159,6 +159,11 @@ def hyperparameter_grid_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return experiments.hyperparameter_grid_outcomes(_t(spark, base))
 
 
+def hyperparameter_f1_correlation(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)
+    return experiments.hyperparameter_f1_correlation(_t(spark, base))
+
+
 def repeated_experiments(spark: SparkSession, base: str) -> DataFrame:
     return experiments.repeated_experiments(_t(spark, base))
 
@@ -216,6 +221,12 @@ def report_csv_export(spark: SparkSession, base: str) -> DataFrame:
     return writes.export_csv(summary, new_output_dir(spark, "report_csv_export"))
 
 
+def validated_load_all_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Loads the valid rows of every table into this source's store; returns what was rejected and why."""
+    out = stable_output_dir(spark, "validated_load", base)
+    return loading.load_validated(_t(spark, base), f"{out}/store", f"{out}/quarantine")
+
+
 def delete_model_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Retention purge of models created before the cutoff, written to a new location."""
     t = _t(spark, base)

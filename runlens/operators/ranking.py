@@ -57,6 +57,26 @@ def global_rank(df: DataFrame, value: str, name: str = "rank", descending: bool
     return df.join(ranks, value)
 
 
+def centred_ranks(counts: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Ranks within groups where equal values share their mean rank, as distance from the middle.
+
+    ``counts`` has one row per group and value, with the number of such values in ``n``; no
+    column is NULL. Adds ``name``: twice the mean rank less the group's size and one, a whole
+    number. Values are dealt out by range and the ranges' sums scanned, so a large
+    group is ordered by many tasks. Needs the session's checkpoint folder.
+    """
+    dealt = counts.repartitionByRange(*by, value).withColumn("__range", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy(*by, "__range").agg(F.sum("n").alias("__in"))
+    group = Window.partitionBy(*by)
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sums.select(*by, "__range", F.sum("__in").over(group).alias("__size"),
+                         F.coalesce(F.sum("__in").over(earlier(group.orderBy("__range"))), F.lit(0)).alias("__before"))
+    within = earlier(Window.partitionBy(*by, "__range").orderBy(value))
+    before = F.col("__before") + F.coalesce(F.col("__lower"), F.lit(0))
+    return (dealt.withColumn("__lower", F.sum("n").over(within)).join(ranges, [*by, "__range"])
+            .select(*counts.columns, (2 * before + F.col("n") - F.col("__size")).alias(name)))
+
+
 def first_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                     payload: Sequence[str]) -> DataFrame:
     """Exactly one row per group: the smallest by `order`, ties broken by `order` itself.

@@ -244,6 +244,15 @@ def audit_types(t: Tables) -> DataFrame:
     return _union(frames).select(*VIOLATION_COLUMNS).distinct()
 
 
+def row_checks(table: Table) -> list[tuple[str, Column]]:
+    """Every rule that a row of the table can break by itself, with the condition that it does."""
+    checks = (_not_null_checks(table) + _enum_checks(table)[0] + _range_checks(table)[0] + _cross_checks(table)
+              + _type_checks(table))
+    if table.name == "model_artifact":
+        checks.append(("enum:file_types", F.exists("file_types", lambda v: v.isNotNull() & _not_in(v, FILE_TYPES))))
+    return checks
+
+
 def integrity_audit(t: Tables) -> DataFrame:
     """Every row-level violation of every audit, one row per (table, rule, row).
 
@@ -251,14 +260,7 @@ def integrity_audit(t: Tables) -> DataFrame:
     cross-column checks, widths and id shape) are evaluated in one scan of
     it; keys, uniqueness and references add one set-based job each.
     """
-    frames = []
-    for table in TABLES.values():
-        enum_checks, _ = _enum_checks(table)
-        range_checks, _ = _range_checks(table)
-        checks = (_not_null_checks(table) + enum_checks + range_checks + _cross_checks(table)
-                  + _type_checks(table))
-        frames.append(_flagged(t[table.name], table, checks))
-    frames.append(_file_type_violations(t))
+    frames = [_flagged(t[table.name], table, row_checks(table)) for table in TABLES.values()]
     for part in (audit_primary_key(t), audit_unique(t), audit_foreign_key(t)):
         frames.append(part)
     return _union([f.select(*VIOLATION_COLUMNS) for f in frames]).distinct()

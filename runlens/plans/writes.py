@@ -1,5 +1,5 @@
 """Write paths: typed loads, deduplicated copies, validated appends,
-cascading deletes, defaults, the partitioned metric store, report refreshes
+cascading deletes, the partitioned metric store, report refreshes
 and the CSV export.
 
 Parquet enforces no keys or references, so the store's write rules run here
@@ -10,7 +10,6 @@ never recomputes the whole lineage to inspect the result.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections import ChainMap
 from collections.abc import Callable, Mapping
@@ -195,30 +194,7 @@ def export_csv(df: DataFrame, out: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(out)
 
 
-# Defaults and validated appends ----------------------------------------------
-
-def apply_run_defaults(batch: DataFrame, existing_ids: DataFrame, out: str,
-                       clock: Callable[[], dt.datetime] | None = None) -> DataFrame:
-    """Fills the omitted defaulted columns of a run batch: a fresh id and the load time.
-
-    run_id becomes a new random (version 4) UUID per row and created_at one
-    clock reading shared by all rows; the other columns, NULLs included, are
-    copied. The batch is written once, so the generated values are fixed.
-    Fails if a generated id collides with an existing one.
-    """
-    spark = batch.sparkSession
-    now = (clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))()
-    filled = batch.select(
-        F.expr("uuid()").alias("run_id"), "status",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
-        "start_time", "end_time", "user_id", "model_id", "version_no")
-    filled.write.mode("errorifexists").parquet(out)
-    written = spark.read.schema(TABLES["training_run"].schema).parquet(out)
-    clash = written.join(existing_ids, "run_id", "left_semi").limit(1).count()
-    if clash:
-        raise RuntimeError("a generated run_id collides with an existing run")
-    return written
-
+# Validated appends -----------------------------------------------------------
 
 RUN_REQUIRED = ("status", "created_at", "start_time", "model_id", "version_no")
 RUN_ID_COLUMNS = ("run_id", "user_id", "model_id")

@@ -48,6 +48,10 @@ class Table:
     key_names_copies: bool = True
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
     widths: dict[str, int] = field(default_factory=dict)
+    # Columns that new rows may omit: a generated id, the load time, and flags that start as false.
+    new_id: str | None = None
+    load_times: tuple[str, ...] = ()
+    false_flags: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -103,6 +107,7 @@ USERS = Table(
     enums={"role": USER_ROLES},
     widths={"password_hash": 255, "role": 25, "email": 255, "first_name": 50,
             "middle_name": 50, "last_name": 50},
+    new_id="user_id", load_times=("created_at",),
 )
 
 MODEL = Table(
@@ -114,6 +119,7 @@ MODEL = Table(
     enums={"category": MODEL_CATEGORIES, "problem_type": PROBLEM_TYPES,
            "license_type": LICENSE_TYPES},
     widths={"model_name": 100, "problem_type": 50, "license_type": 50, "category": 50},
+    new_id="model_id", load_times=("created_at",), false_flags=("is_public",),
 )
 
 DATASET = Table(
@@ -123,6 +129,7 @@ DATASET = Table(
     key=("dataset_id",),
     enums={"status": DATASET_STATUSES},
     widths={"dataset_name": 100, "status": 20, "source": 255},
+    new_id="dataset_id", load_times=("created_at",), false_flags=("is_public",),
 )
 
 MODEL_VERSION = Table(
@@ -133,6 +140,7 @@ MODEL_VERSION = Table(
     references=(Reference(("model_id",), "model", ("model_id",)),),
     enums={"status": MODEL_VERSION_STATUSES},
     widths={"version_no": 20, "algorithm": 100, "status": 50},
+    load_times=("created_at",),
 )
 
 DATASET_VERSION = Table(
@@ -142,6 +150,7 @@ DATASET_VERSION = Table(
     key=("dataset_id", "version_no"),
     references=(Reference(("dataset_id",), "dataset", ("dataset_id",)),),
     widths={"version_no": 20},
+    load_times=("created_at",),
 )
 
 TRAINING_RUN = Table(
@@ -157,6 +166,7 @@ TRAINING_RUN = Table(
     may_repeat=True,
     enums={"status": RUN_STATUSES},
     widths={"status": 50, "version_no": 20},
+    new_id="run_id", load_times=("created_at",),
 )
 
 HYPERPARAMETER = Table(
@@ -177,6 +187,7 @@ EVALUATION_METRIC = Table(
     key=("run_id", "snapshot_id"),
     references=(Reference(("run_id",), "training_run", ("run_id",)),),
     may_repeat=True,
+    load_times=("recorded_at",),
 )
 
 MODEL_ARTIFACT = Table(
@@ -189,6 +200,7 @@ MODEL_ARTIFACT = Table(
         Reference(("user_id",), "users", ("user_id",)),
         Reference(("run_id",), "training_run", ("run_id",)),
     ),
+    new_id="artifact_id", load_times=("uploaded_at",),
 )
 
 DEPLOYMENT = Table(
@@ -204,6 +216,7 @@ DEPLOYMENT = Table(
     ),
     enums={"status": DEPLOYMENT_STATUSES, "environment": ENVIRONMENTS},
     widths={"status": 50, "environment": 50, "version_number": 20},
+    new_id="deployment_id", load_times=("deployed_at",),
 )
 
 DATASET_USED = Table(
