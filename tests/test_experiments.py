@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from builders import model, param, run, snap, tables, uid, version
-from runlens.functions.numeric import number_key
+from runlens.functions.numeric import number_key, number_order
+from runlens.operators import ranking
 from runlens.plans import experiments, reports, writes
 from runlens.sources.tables import load_tables
 
@@ -19,6 +20,21 @@ def test_number_key_ignores_how_a_number_is_written(spark):
     assert all(len(found) == 1 for found in keys.values()) and len(set.union(*keys.values())) == len(same)
 
 
+def test_number_order_sorts_numbers_of_any_size(spark):
+    ordered = ["-1e40", "-12", "-1.25", "-1.2", "-1", "-0.5", "-1e-40", "0", "1e-40", "0.001", "0.0012", "1", "1.2", "1.25", "9", "10", "1e40"]
+    rows = spark.createDataFrame([(k, v) for k, v in enumerate(ordered)], "k int, v string").orderBy(number_order(F.col("v")))
+    assert [r.k for r in rows.collect()] == list(range(len(ordered)))
+
+
+def test_centred_ranks_match_plain_python(spark):
+    values = {"a": [3, 1, 1, 2, 3, 3, 7], "b": [5], "c": [4, 4]}
+    counts = [(g, v, found.count(v)) for g, found in values.items() for v in set(found)]
+    got = ranking.centred_ranks(spark.createDataFrame(counts, "g string, v int, n long"), ["g"], "v", "r").collect()
+    # Twice the mean rank is twice the number of smaller values, plus that of equal ones, plus one.
+    assert {(r.g, r.v): r.r for r in got} == {
+        (g, v): 2 * sum(x < v for x in values[g]) + n - len(values[g]) for g, v, n in counts}
+
+
 def test_rates_beyond_twenty_digits_stay(spark):
     t = tables(spark, model=[model(1)], model_version=[version(1, "v1")], training_run=[run(k, 1, "v1") for k in range(3)],
                hyperparameter=[param(0, "learning_rate", "1e21"), param(1, "learning_rate", "-1e21"), param(2, "learning_rate", "1e40")],
