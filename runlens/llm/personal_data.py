@@ -35,6 +35,8 @@ NEAR = 3
 ROUNDS, SURE = 12, 0.9
 #: Contents of fewer characters than this repeat by chance.
 SAME_FROM = 7
+#: Texts are labelled together up to about this many characters.
+TOGETHER = 1_000_000
 
 
 def luhn(digits: str) -> bool:
@@ -124,10 +126,9 @@ def marginals(own: np.ndarray, links: np.ndarray, potentials: np.ndarray) -> np.
     between = np.exp(np.concatenate([potentials, potentials.transpose(0, 2, 1)]))
     back = np.r_[np.arange(len(links)) + len(links), np.arange(len(links))]
     message = np.zeros((len(source), own.shape[1]))
-    belief = own.copy()
+    belief = own
     for _ in range(ROUNDS):
-        belief = own.copy()
-        np.add.at(belief, target, message)
+        belief = own + np.stack([np.bincount(target, m, len(own)) for m in message.T], axis=1)
         told = belief[source] - message[back]
         told = np.einsum("ea,eab->eb", np.exp(told - told.max(axis=1, keepdims=True)), between)
         message = 0.5 * message + 0.5 * np.log(told / told.sum(axis=1, keepdims=True) + 1e-12)
@@ -135,31 +136,39 @@ def marginals(own: np.ndarray, links: np.ndarray, potentials: np.ndarray) -> np.
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def added_spans(text: str, spans: list[tuple[int, int, int]], model: Field) -> list[tuple[int, int, int]]:
-    """Further spans that the field is sure of; neighbouring tokens of a kind join."""
-    tokens = tokens_of(text)
-    given = given_labels(tokens, spans)
-    if not spans or (given < OTHER).all():
-        return []  # nothing to agree with, or nothing left to label
-    own = np.array([model.shapes.get(shape(text[a:b]), model.unseen) for a, b in tokens])
+def added_spans(texts: list[str], known: list[list[tuple[int, int, int]]], model: Field) -> list[list[tuple[int, int, int]]]:
+    """Further spans of every text that the field is sure of; neighbouring tokens of a kind join.
+
+    The texts are unconnected parts of one graph, so each gets the labels it has alone.
+    """
+    tokens = [tokens_of(text) for text in texts]
+    given = np.concatenate([given_labels(items, spans) for items, spans in zip(tokens, known)])
+    out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    if (given < OTHER).all():
+        return out  # nothing left to label
+    own = np.array([model.shapes.get(shape(text[a:b]), model.unseen) for text, items in zip(texts, tokens) for a, b in items])
     own[given < OTHER] = -30.0
     own[given < OTHER, given[given < OTHER]] = 0.0
-    near, same = _links(text, tokens)
+    first = np.cumsum([0] + [len(items) for items in tokens])
+    links = [_links(text, items) for text, items in zip(texts, tokens)]
+    near, same = (np.concatenate([part[k] + at for part, at in zip(links, first)]) for k in (0, 1))
     potentials = np.concatenate([np.repeat(model.pairs[None], len(near), 0), np.repeat(5.0 * np.eye(OTHER + 1)[None], len(same), 0)])
     odds = marginals(own, np.concatenate([near, same]), potentials)
-    out: list[tuple[int, int, int]] = []
-    for i, (a, b) in enumerate(tokens):
-        kind = int(odds[i].argmax())
-        if given[i] == OTHER and kind != OTHER and odds[i, kind] >= SURE:
-            if out and out[-1][0] == kind and i and out[-1][2] == tokens[i - 1][1] and a - out[-1][2] <= NEAR:
-                out[-1] = (kind, out[-1][1], b)
-            else:
-                out.append((kind, a, b))
+    best = odds.argmax(axis=1)
+    sure = (given == OTHER) & (best != OTHER) & (odds.max(axis=1) >= SURE)
+    for at in np.flatnonzero(sure).tolist():
+        text = int(np.searchsorted(first, at, side="right")) - 1
+        i, kind, spans = at - int(first[text]), int(best[at]), out[text]
+        a, b = tokens[text][i]
+        if spans and spans[-1][0] == kind and spans[-1][2] == tokens[text][i - 1][1] and a - spans[-1][2] <= NEAR:
+            spans[-1] = (kind, spans[-1][1], b)
+        else:
+            spans.append((kind, a, b))
     return out
 
 
 def learn(docs: DataFrame) -> Field:
-    """Fits the potentials to all documents in which a known pattern occurs.
+    """Fits the potentials to all documents, whether or not a known pattern occurs in them.
 
     Shapes seen fewer than five times are left to the default, and the 5,000 most
     frequent others are kept: that bounds the table, not the documents read.
@@ -169,11 +178,8 @@ def learn(docs: DataFrame) -> Field:
         total: dict[tuple[str, int], int] = {}
         for pdf in batches:
             for text in pdf["text"]:
-                spans = known_spans(text)
-                if not spans:
-                    continue
                 tokens = tokens_of(text)
-                labels = given_labels(tokens, spans).tolist()
+                labels = given_labels(tokens, known_spans(text)).tolist()
                 keys = [("s" + shape(text[a:b]), k) for (a, b), k in zip(tokens, labels)]
                 keys += [(f"p{labels[i]}", labels[i + 1]) for i in range(len(tokens) - 1)
                          if tokens[i + 1][0] - tokens[i][1] <= NEAR]
@@ -211,9 +217,9 @@ def with_personal_data(docs: DataFrame, model: Field) -> DataFrame:
     def found(texts: pd.Series) -> pd.DataFrame:
         as_rows = lambda items: [{"kind": k, "start": a, "end": b} for k, a, b in items]
         rows = []
-        for text in texts:
-            known = known_spans(text)
-            rows.append((as_rows(known), as_rows(added_spans(text, known, model) if known else [])))
+        for _, part in texts.groupby(texts.str.len().cumsum() // TOGETHER):
+            known = [known_spans(text) for text in part]
+            rows += [(as_rows(k), as_rows(a)) for k, a in zip(known, added_spans(part.tolist(), known, model))]
         return pd.DataFrame(rows, columns=["known", "added"])
 
     return docs.drop("known", "added").withColumn("__found", found(F.coalesce("text", F.lit("")))).select("*", "__found.*").drop("__found")

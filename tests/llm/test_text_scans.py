@@ -52,6 +52,25 @@ def test_personal_data(documents):
     assert not any(out[i].known or out[i].added for i in (3, 4, 5))
 
 
+def test_personal_data_without_a_known_pattern_in_the_text(documents):
+    rng = random.Random(6)
+    cards = []  # made-up numbers with a valid check digit
+    while len(cards) < 60:
+        digits = f"4{rng.randrange(10 ** 15):015d}"
+        if personal_data.luhn(digits):
+            cards.append(" ".join(digits[k:k + 4] for k in (0, 4, 8, 12)))
+    wrong = cards[0][:-1] + str((int(cards[0][-1]) + 1) % 10)
+    rows = [(100 + i, f"paid by {c} today", "s") for i, c in enumerate(cards)]
+    rows += [(200 + i, f"call +1 (212) 555-0{100 + i} now", "s") for i in range(60)]
+    rows += [(300 + i, f"it was in {1950 + i} that we scored 12 15 9 21 7", "s") for i in range(60)]
+    rows += [(1, f"paid by {wrong} today", "s"), (2, "call 555-0199 now", "s")]
+    docs = documents(rows)
+    out = {r.doc_id: r for r in personal_data.with_personal_data(docs, personal_data.learn(docs)).collect()}
+    assert not out[1].known and not out[2].known
+    assert [tuple(s) for s in out[1].added] == [(2, 8, 27)] and [tuple(s) for s in out[2].added] == [(3, 5, 13)]
+    assert not any(out[300 + i].added for i in range(60))
+
+
 def test_messages_give_exact_marginals_on_a_chain():
     rng = np.random.default_rng(3)
     own, links = rng.normal(size=(3, 2)), np.array([[0, 1], [1, 2]])
