@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ NEAR = 3
 ROUNDS, SURE = 12, 0.9
 #: Contents of fewer characters than this repeat by chance.
 SAME_FROM = 7
+#: Digit runs of 1, 2, 3, 4, 5 to 6, 7 to 9, 10 to 12, and 13 or more digits.
+LENGTH_CLASS = "1234556667778"
 #: Texts are labelled together up to about this many characters.
 TOGETHER = 1_000_000
 
@@ -81,10 +84,17 @@ def tokens_of(text: str) -> list[tuple[int, int]]:
     return out
 
 
+@lru_cache(1 << 16)
 def shape(token: str) -> str:
-    """Letters as a, digit runs by their length up to 20, other characters kept; 24 characters at most."""
-    runs = re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", re.sub(r"[^\W\d_]+", "a", token))
-    return runs[:24]
+    """Classes of the first three digit runs' lengths, + for more runs, and which kinds of other characters occur.
+
+    There are at most 70,208 shapes, so statistics of all of them fit in memory however large the corpus is.
+    """
+    runs = re.findall("[0-9]+", token)
+    lengths = "".join(LENGTH_CLASS[min(len(r), len(LENGTH_CLASS)) - 1] for r in runs[:3]) + "+" * (len(runs) > 3)
+    rest = re.sub("[0-9@.+-]+", "", token)
+    letters = any(c.isalpha() for c in rest)
+    return f"{lengths} {''.join(c for c in '@.+-' if c in token)}{'a' * letters}{'_' * (rest != '' and not rest.isalpha())}"
 
 
 def given_labels(tokens: list[tuple[int, int]], spans: list[tuple[int, int, int]]) -> np.ndarray:
@@ -170,8 +180,7 @@ def added_spans(texts: list[str], known: list[list[tuple[int, int, int]]], model
 def learn(docs: DataFrame) -> Field:
     """Fits the potentials to all documents, whether or not a known pattern occurs in them.
 
-    Shapes seen fewer than five times are left to the default, and the 5,000 most
-    frequent others are kept: that bounds the table, not the documents read.
+    Shapes seen fewer than five times are left to the default; all others are kept.
     """
 
     def counted(batches):
@@ -191,7 +200,7 @@ def learn(docs: DataFrame) -> Field:
     counts = with_digits.mapInPandas(counted, "key string, label int, n long")
     by_label = [F.coalesce(F.sum(F.when(F.col("label") == k, F.col("n"))), F.lit(0)).alias(f"n{k}") for k in range(OTHER + 1)]
     rows = (counts.groupBy("key").agg(F.sum("n").alias("n"), *by_label)
-            .where((F.col("n") >= 5) | F.col("key").startswith("p")).orderBy(F.desc("n"), "key").limit(5_000).collect())
+            .where((F.col("n") >= 5) | F.col("key").startswith("p")).collect())
     model, pairs = Field(), np.ones((OTHER + 1, OTHER + 1))
     for r in rows:
         n = np.array([r[f"n{k}"] for k in range(OTHER + 1)], float)

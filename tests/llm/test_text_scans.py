@@ -71,6 +71,15 @@ def test_personal_data_without_a_known_pattern_in_the_text(documents):
     assert not any(out[300 + i].added for i in range(60))
 
 
+def test_rare_shapes_keep_their_statistics(documents):
+    marks = "#$%&*=~^/:"
+    noise = [f"1{a}{b}{c}{d}2" for a in marks for b in marks for c in marks for d in marks]  # 10,000 ways to write two digits
+    rows = [(i, "   -   ".join(noise), "s") for i in range(6)] + [(10 + i, "a.b@x.org", "s") for i in range(5)]
+    model = personal_data.learn(documents(rows))
+    assert model.shapes[personal_data.shape("a.b@x.org")].argmax() == 0
+    assert model.shapes[personal_data.shape(noise[0])].argmax() == personal_data.OTHER
+
+
 def test_messages_give_exact_marginals_on_a_chain():
     rng = np.random.default_rng(3)
     own, links = rng.normal(size=(3, 2)), np.array([[0, 1], [1, 2]])
