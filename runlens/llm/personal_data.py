@@ -2,7 +2,7 @@
 
 A skip-chain conditional random field labels the tokens that hold digits or an @. Tokens
 that a known pattern covers are given; the others take their label from their own shape,
-from their neighbours in the text, and from distant tokens with the same content. So a
+from their neighbours in the text, and from all tokens with the same content. So a
 number that is written in full once is also found where only a part of it stands.
 Loopy message passing over both kinds of links agrees on labels across each document.
 
@@ -36,6 +36,12 @@ NEAR = 3
 ROUNDS, SURE = 12, 0.9
 #: Contents of fewer characters than this repeat by chance.
 SAME_FROM = 7
+#: No card or phone number has more digits.
+MOST_DIGITS = 19
+#: What may stand between the parts of one number.
+GAP = re.compile(r"[\s()-]*")
+#: Weight of the link between a token and its content. By two of them a token tells another 148 to 1 to take its label.
+SAME = 5.7
 #: Digit runs of 1, 2, 3, 4, 5 to 6, 7 to 9, 10 to 12, and 13 or more digits.
 LENGTH_CLASS = "1234556667778"
 #: Texts are labelled together up to about this many characters.
@@ -116,18 +122,62 @@ class Field:
     unseen: np.ndarray = field(default_factory=lambda: np.r_[np.full(OTHER, -4.0), 0.0])
 
 
-def _links(text: str, tokens: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours in the text, and each token's next occurrence of the same content."""
+def _neighbours(tokens: list[tuple[int, int]]) -> np.ndarray:
     near = [(i, i + 1) for i in range(len(tokens) - 1) if tokens[i + 1][0] - tokens[i][1] <= NEAR]
-    last: dict[str, int] = {}
-    same = []
-    for i, (a, b) in enumerate(tokens):
-        content = re.sub(r"[\s().-]", "", text[a:b].lower())
-        if len(content) >= SAME_FROM:
-            if content in last:
-                same.append((last[content], i))
-            last[content] = i
-    return np.array(near, int).reshape(-1, 2), np.array(same, int).reshape(-1, 2)
+    return np.array(near, int).reshape(-1, 2)
+
+
+def same_content(text: str, tokens: list[tuple[int, int]]) -> list[int]:
+    """For every token, the first one that has the same content.
+
+    Numbers are compared by their digits alone. Neighbouring ones are read as one number too, as
+    it may be cut otherwise elsewhere, and two places hold the same number if the digits at one
+    end with all those at the other. Tokens with the same digit of a number then belong together.
+    Tokens with letters or an @, or with more digits than any number has, must be equal.
+    """
+    group = list(range(len(tokens)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    seen: dict = {}
+
+    def join(key, i: int) -> None:
+        a, b = root(seen.setdefault(key, i)), root(i)
+        group[max(a, b)] = min(a, b)
+
+    ends: dict[str, list[tuple[str, list[int], list[int]]]] = {}
+    digits: list[str] = []
+    for j, (a, b) in enumerate(tokens):
+        content = re.sub(r"[\s().+-]", "", text[a:b].lower())
+        number = re.sub("[^0-9]", "", content)
+        plain = len(number) <= MOST_DIGITS and "@" not in content and not any(c.isalpha() for c in content)
+        digits.append(number if plain else "")
+        if not plain:
+            if len(content) >= SAME_FROM:
+                join(content, j)
+            continue
+        i, tail, owners, wholes = j, number, [j] * len(number), [len(number)]
+        while (i and digits[i - 1] and len(tail) + len(digits[i - 1]) <= MOST_DIGITS and text[tokens[i][0]] != "+"
+               and tokens[i][0] - tokens[i - 1][1] <= NEAR and GAP.fullmatch(text, tokens[i - 1][1], tokens[i][0])):
+            i -= 1
+            tail, owners = digits[i] + tail, [i] * len(digits[i]) + owners
+            wholes.append(len(tail))
+        if len(tail) >= SAME_FROM:
+            ends.setdefault(tail[-SAME_FROM:], []).append((tail, owners, wholes))
+    for places in ends.values():
+        if len(places) > 1:
+            numbers = {tail[-n:] for tail, _, wholes in places for n in wholes if n >= SAME_FROM}
+            for tail, owners, _ in places:
+                done = 0
+                for n in range(SAME_FROM, len(tail) + 1):
+                    if tail[-n:] in numbers:
+                        for k in range(done + 1, n + 1):
+                            join((tail[-n:], k), owners[-k])
+                        done = n
+    return [root(i) for i in range(len(tokens))]
 
 
 def marginals(own: np.ndarray, links: np.ndarray, potentials: np.ndarray) -> np.ndarray:
@@ -160,10 +210,15 @@ def added_spans(texts: list[str], known: list[list[tuple[int, int, int]]], model
     own[given < OTHER] = -30.0
     own[given < OTHER, given[given < OTHER]] = 0.0
     first = np.cumsum([0] + [len(items) for items in tokens])
-    links = [_links(text, items) for text, items in zip(texts, tokens)]
-    near, same = (np.concatenate([part[k] + at for part, at in zip(links, first)]) for k in (0, 1))
-    potentials = np.concatenate([np.repeat(model.pairs[None], len(near), 0), np.repeat(5.0 * np.eye(OTHER + 1)[None], len(same), 0)])
-    odds = marginals(own, np.concatenate([near, same]), potentials)
+    near = np.concatenate([_neighbours(items) + at for items, at in zip(tokens, first)])
+    groups = np.concatenate([np.array(same_content(text, items), int) + at for text, items, at in zip(texts, tokens, first)])
+    # Every content that repeats is a node of its own, linked to all its tokens.
+    repeats = np.flatnonzero(np.bincount(groups) > 1)
+    members = np.flatnonzero(np.isin(groups, repeats))
+    same = np.stack([members, len(own) + np.searchsorted(repeats, groups[members])], axis=1)
+    potentials = np.concatenate([np.repeat(model.pairs[None], len(near), 0), np.repeat(SAME * np.eye(OTHER + 1)[None], len(same), 0)])
+    nodes = np.concatenate([own, np.zeros((len(repeats), OTHER + 1))])
+    odds = marginals(nodes, np.concatenate([near, same]), potentials)[:len(own)]
     best = odds.argmax(axis=1)
     sure = (given == OTHER) & (best != OTHER) & (odds.max(axis=1) >= SURE)
     for at in np.flatnonzero(sure).tolist():

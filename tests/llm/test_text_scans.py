@@ -80,6 +80,20 @@ def test_rare_shapes_keep_their_statistics(documents):
     assert model.shapes[personal_data.shape(noise[0])].argmax() == personal_data.OTHER
 
 
+def test_repeated_numbers_are_linked_however_they_are_written():
+    def groups(text):  # made-up numbers
+        tokens = personal_data.tokens_of(text)
+        return personal_data.same_content(text, tokens)
+    assert groups("+15551234567 or 15551234567") == [0, 0]
+    assert groups("+1 555 123 4567 or 555 123 4567 10 times") == [0, 1, 2, 3, 1, 2, 3, 7]
+    assert groups("15551234567 or (555) 123-4567") == [0, 0, 0]
+    assert groups("10000000 or 20000000 or 123 or 123") == [0, 1, 2, 3]
+    even = personal_data.Field(unseen=np.zeros(personal_data.OTHER + 1))
+    text = "+15551234567" + " and then 15551234567" * 40
+    spans = personal_data.added_spans([text], [personal_data.known_spans(text)], even)[0]
+    assert spans == [(3, m.start(), m.end()) for m in re.finditer(r"\b(?<!\+)15551234567", text)]
+
+
 def test_messages_give_exact_marginals_on_a_chain():
     rng = np.random.default_rng(3)
     own, links = rng.normal(size=(3, 2)), np.array([[0, 1], [1, 2]])
