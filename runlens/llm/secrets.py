@@ -29,7 +29,10 @@ PATTERNS = {
     "hex": (r"([0-9a-f]+)", 1, 24),
 }
 RANDOM = "random"
-KEY_CHARACTERS = r"[A-Za-z0-9+/_=-]{20,}"
+#: Equals signs belong to a key only as padding at its end; elsewhere they part a name from its value.
+PADDING = r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+KEY_CHARACTERS = r"[A-Za-z0-9+/_-]{20,}" + PADDING
+PATH_PART = r"[A-Za-z0-9+_-]{20,}" + PADDING
 #: Alphabets from the narrowest: a string is read in the first that holds all its characters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -121,8 +124,15 @@ def _combined_p(t: Column) -> Column:
 
 
 def key_strings(text: Column) -> Column:
-    """Long runs of key characters with their tests, as array<struct<span, encoding, length_class, p>>."""
-    made = _placed(text, KEY_CHARACTERS, lambda m, at: F.struct(_span(RANDOM, m, at).alias("span"), _tests(m).alias("t")))
+    """Long runs of key characters with their tests, as array<struct<span, encoding, length_class, p>>.
+
+    A run with slashes may be a key or a path that holds one, so its long parts are tested too.
+    """
+    piece = lambda m, at: F.struct(m.alias("match"), at.alias("start"))
+    parts = lambda m, at: F.when(m.contains("/"), _placed(m, PATH_PART, lambda part, k: piece(part, at + k))).otherwise(F.array())
+    pieces = F.flatten(_placed(text, KEY_CHARACTERS, lambda m, at: F.concat(F.array(piece(m, at)), parts(m, at))))
+    made = F.transform(pieces, lambda s: F.struct(
+        _span(RANDOM, s["match"], s["start"]).alias("span"), _tests(s["match"]).alias("t")))
     return F.transform(F.filter(made, lambda s: s["t"].isNotNull()), lambda s: F.struct(
         s["span"].alias("span"), s["t"]["encoding"].alias("encoding"), s["t"]["length_class"].alias("length_class"),
         _combined_p(s["t"]).alias("p")))
@@ -159,7 +169,10 @@ def with_secrets(docs: DataFrame, levels: dict[tuple[str, int], float], into: st
                                                        k["p"] >= c[1]).otherwise(rest), levels.items(), F.lit(False))
     out = docs.withColumn("__known", known_secrets(text)).withColumn("__keys", F.filter(key_strings(text), accepted))
     clear = lambda k: ~F.exists("__known", lambda s: (s["start"] < k["span"]["end"]) & (k["span"]["start"] < s["end"]))
-    extra = F.transform(F.filter("__keys", clear), lambda k: k["span"])
+    # A run comes before its parts, which add nothing if the whole run is a key.
+    whole = lambda k: ~F.exists("__keys", lambda o: (o["span"] != k["span"]) & (o["span"]["start"] <= k["span"]["start"])
+                                & (k["span"]["end"] <= o["span"]["end"]))
+    extra = F.transform(F.filter("__keys", lambda k: clear(k) & whole(k)), lambda k: k["span"])
     return out.withColumn(into, F.array_sort(F.concat("__known", extra))).drop("__known", "__keys")
 
 

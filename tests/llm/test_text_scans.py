@@ -39,6 +39,21 @@ def test_random_strings_are_found_and_masked(documents):
     assert masked[60] == f"é {plain[0]} end"
 
 
+def test_keys_after_names_and_in_paths(documents):
+    rng = random.Random(7)  # made-up keys
+    draw = lambda alphabet: "".join(rng.choice(secrets.ALPHABETS[alphabet]) for _ in range(43))
+    before = ["AWS_SECRET_ACCESS_KEY=", "sig=", "https://x.org/my_files/get-it/", "https://x.org/files/"]
+    texts = [(b, draw("base64" if b[-1] == "=" else "base64url"), "=" * (b == "sig=")) for b in before for _ in range(60)]
+    docs = documents([(i, "".join(t), "s") for i, t in enumerate(texts)])
+    found = {r.doc_id: spans_of(r.secrets) for r in secrets.with_secrets(docs, secrets.acceptance_levels(docs)).collect()}
+    for k, b in enumerate(before):
+        hits = [found[i][-1:] for i in range(60 * k, 60 * k + 60)]
+        ends = [len("".join(texts[i])) for i in range(60 * k, 60 * k + 60)]
+        # Without - or _ in the key, the last path as a whole can be one, and is found with its key.
+        starts = range(b.find("org"), len(b) + 1) if k == 3 else [len(b)]
+        assert sum(h != [] and h[0][1] in starts and h[0][2] == end for h, end in zip(hits, ends)) >= 50, b
+
+
 def test_personal_data(documents):
     full, part = "+1 (212) 555-0147", "555-0147"
     rows = [(i, f"call +1 (212) 555-0{i:03d} now", "s") for i in range(100, 160)]
