@@ -1,7 +1,7 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Small transducers read a text word by word. One weighs insults, one lets threats count
-only when aimed at someone, and others raise what is aimed at the reader, and lower what
+only when aimed at someone, named before or after, and others raise what is aimed at the reader, and lower what
 is denied or only reported. Composed, they score a clause as a whole instead of isolated
 words. Insults and their weights are learned as word beginnings that are far more frequent
 in texts labelled toxic, so inflected and compound forms are covered in any language.
@@ -36,7 +36,9 @@ THREAT_WEIGHT = 2.0
 
 # Transducers: state -> symbol -> (next state, factor). A symbol without an arc keeps the state
 # and the factor one; END returns to the first state.
-AIM = {"open": {TARGET: ("aimed", 1.0), THREAT: ("open", 0.0)}, "aimed": {INSULT: ("aimed", 1.25)}}
+# What a threat weighs is held back in "waiting" and paid when its target follows.
+AIM = {"open": {TARGET: ("aimed", 1.0), THREAT: ("waiting", 1.0)}, "waiting": {TARGET: ("aimed", 1.0)},
+       "aimed": {INSULT: ("aimed", 1.25)}}
 DENIED = {"plain": {DENIAL: ("denied", 1.0)},
           "denied": {INSULT: ("plain", 0.5), THREAT: ("plain", 0.5), OTHER: ("fading", 1.0)},
           "fading": {INSULT: ("plain", 0.5), THREAT: ("plain", 0.5), OTHER: ("plain", 1.0)}}
@@ -95,7 +97,7 @@ def scorer(lexicon: Lexicon):
         words = text.lower().split() if text else []
         if len(seen) > 1_000_000:  # words of many texts; a text's own new words come on top
             seen.clear()
-        state, total = START, lexicon.prior - lexicon.per_word * len(words)
+        state, total, held = START, lexicon.prior - lexicon.per_word * len(words), 0.0
         for word in words:
             found = seen.get(word)
             if found is None:
@@ -103,9 +105,14 @@ def scorer(lexicon: Lexicon):
             symbol, weight, ends = found
             if symbol != OTHER or state is not START:
                 state, factor = GRAMMAR[state][symbol]
-                total += weight * factor
+                if symbol == THREAT and state[0] == "waiting":
+                    held += weight * factor
+                else:
+                    total += weight * factor
+                if symbol == TARGET:
+                    total, held = total + held, 0.0
                 if ends or state == START:
-                    state = START
+                    state, held = START, 0.0
         return 1 / (1 + math.exp(-max(min(total, 30.0), -30.0)))
 
     return score

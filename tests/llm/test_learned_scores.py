@@ -28,3 +28,5 @@ def test_clauses_weigh_denial_report_and_target():
     plain, aimed = score("an idiot here"), score("you idiot here")
     assert score("not idiots here") < plain < aimed and score("he said idiot") < plain
     assert score("he said so. idiot") == plain and score("kill the lights") == score("") < score("you kill it")
+    assert score("i will kill you") == score("you kill it") and score("kill it. you") == score("")
+    assert score("") < score("i will not kill you") < score("i will kill you") < score("i will kill and stab you")
