@@ -1,8 +1,8 @@
 """Document lengths from flat token files that have no index.
 
 A token file is nothing but ids of a fixed width, little-endian, with a separator id
-after every document. Files are cut into blocks, each block is searched for separators
-at once, and a prefix scan over a file's blocks joins documents that cross from one
+after every document. Files are cut into blocks by their lengths alone; each block is read
+by itself, wherever its file lies, and searched for separators at once, and a prefix scan over a file's blocks joins documents that cross from one
 block to the next.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,23 +20,27 @@ BLOCK_IDS = 1 << 20
 def token_counts(files: DataFrame, separator: int, width: int = 2) -> DataFrame:
     """Every document of the token files with its number of tokens.
 
-    ``files`` has path and content, as Spark's binaryFile source gives them; other columns
-    are ignored. Returns path, document (counted from 0 in its file), first_token (where it
+    ``files`` has path and length in bytes, as Spark's binaryFile source lists them; other columns
+    are ignored, so files of any size will do. Returns path, document (counted from 0 in its file), first_token (where it
     starts) and tokens, separators not counted. Two separators in a row enclose an empty
     document. Ids after the last separator are an unfinished document, which counts as one.
-    An empty or NULL file has no documents, and a last id that is cut short is ignored.
+    A file whose length is zero or NULL has no documents, and a last id that is cut short is ignored.
     """
     dtype, size = f"<u{width}", BLOCK_IDS * width
 
-    @F.pandas_udf("array<bigint>")
-    def ends(blocks: pd.Series) -> pd.Series:
-        return pd.Series([np.flatnonzero(np.frombuffer(b, dtype, len(b) // width) == separator) for b in blocks])
-
-    ids = F.floor(F.length("content") / width)
-    blocks = (files.select("path", "content", ids.alias("ids")).where("ids > 0")
-              .select("path", "ids", "content", F.explode(F.sequence(F.lit(0), F.floor((F.col("ids") - 1) / BLOCK_IDS))).alias("block"))
-              .select("path", "ids", "block", F.substring("content", (F.col("block") * size + 1).cast("int"), F.lit(size)).alias("part"))
-              .select("path", "ids", "block", ends("part").alias("found")))
+    def searched(batches):
+        for pdf in batches:
+            for path, ids, block in pdf.itertuples(index=False):
+                store, name = fs.FileSystem.from_uri(path)
+                with store.open_input_file(name) as f:
+                    part = f.read_at(min(size, ids * width - block * size), block * size)
+                found = np.flatnonzero(np.frombuffer(part, dtype) == separator)
+                yield pd.DataFrame({"path": [path], "ids": [ids], "block": [block], "found": [found]})
+
+    ids = F.floor(F.col("length") / width)
+    blocks = (files.select("path", ids.alias("ids")).where("ids > 0")
+              .select("path", "ids", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("ids") - 1) / BLOCK_IDS))).alias("block"))
+              .repartition("path", "block").mapInPandas(searched, "path string, ids long, block long, found array<long>"))
     at = F.transform("found", lambda e: e + F.col("block") * BLOCK_IDS)
     closed = F.when((F.col("block") == F.floor((F.col("ids") - 1) / BLOCK_IDS))
                     & (F.when(F.size("at") > 0, F.element_at("at", -1)).otherwise(F.col("before")) < F.col("ids") - 1),

@@ -138,7 +138,7 @@ def test_repetition_matches_brute_force(documents):
     assert (out[2].n_words, out[2].n_repeat_words) == (180, 180)
 
 
-def test_token_counts_round_trip(spark, monkeypatch):
+def test_token_counts_round_trip(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(token_counts, "BLOCK_IDS", 7)
     rng = random.Random(5)
     files, want = [], []
@@ -148,13 +148,27 @@ def test_token_counts_round_trip(spark, monkeypatch):
         if k % 4 == 1:  # an unfinished document and half an id
             ids, sizes = ids + [9, 9], sizes + [2]
         starts = np.cumsum([0] + [n + 1 for n in sizes])[:-1].tolist()
-        files.append((f"f{k}", bytearray(np.array(ids, "<u2").tobytes() + b"x" * (k % 4 == 1))))
-        want += [(f"f{k}", d, a, n) for d, (a, n) in enumerate(zip(starts, sizes))]
-    df = spark.createDataFrame([*files, ("none", None)], "path string, content binary")
+        path = tmp_path / f"f {k}"
+        path.write_bytes(np.array(ids, "<u2").tobytes() + b"x" * (k % 4 == 1))
+        files.append((path.as_uri(), path.stat().st_size))
+        want += [(path.as_uri(), d, a, n) for d, (a, n) in enumerate(zip(starts, sizes))]
+    df = spark.createDataFrame([*files, ("none", None)], "path string, length long")
     got = token_counts.token_counts(df, separator=0).select("path", "document", "first_token", "tokens")
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_token_files_may_exceed_two_gibibytes(spark, tmp_path):
+    path = tmp_path / "large"
+    with open(path, "wb") as f:  # nearly all of it is a hole, which takes no room on disk
+        f.write(np.array([5, 6, 7, 9, 8], "<u2").tobytes())
+        f.truncate(2 ** 31 + 10)
+        f.seek(2 ** 31)
+        f.write(np.array([9, 1, 2, 3, 9], "<u2").tobytes())
+    files = spark.read.format("binaryFile").load(str(path))
+    got = token_counts.token_counts(files, separator=9).select("document", "first_token", "tokens").collect()
+    assert sorted(map(tuple, got)) == [(0, 0, 3), (1, 4, 2 ** 30 - 4), (2, 2 ** 30 + 1, 3)]
+
+
 def test_addresses(spark):
     bad, good = "<p>a$$$ b### c&&&</p>", "<p>plain words here</p>"
     rows = [(i, f"https://bad.spam.com/{i}", bad) for i in range(60)] + [(100 + i, f"http://ok.fine.com/{i}", good) for i in range(60)]
