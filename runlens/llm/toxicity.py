@@ -5,6 +5,7 @@ only when aimed at someone, named before or after, and others raise what is aime
 is denied or only reported. Composed, they score a clause as a whole instead of isolated
 words. Insults and their weights are learned as word beginnings that are far more frequent
 in texts labelled toxic, so inflected and compound forms are covered in any language.
+Words too short for that are learned and matched whole.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from runlens.llm.tables import held_out
 #: At most this many toxic and as many other labelled documents are used to learn the insults.
 FIT_ROWS = 5_000
 LENGTHS = (4, 5, 6, 7, 8)
+OPENING, CLOSING = "\"'([{<|*#-¿¡«„“‘", ".,;:!?\"')]}>|*#&%$-»“”’"
 #: An insult is this many times as frequent in toxic texts at least.
 LEAST_RATIO = 6.0
 
@@ -32,6 +34,7 @@ WORDS = {
     DENIAL: "not never isn't aren't nicht kein keine niemals jamais nunca",
     REPORT: "said says wrote claimed called quoted sagte schrieb écrit dijo escribió",
 }
+ROLES = {w: symbol for symbol, words in WORDS.items() for w in words.split()}
 THREAT_WEIGHT = 2.0
 
 # Transducers: state -> symbol -> (next state, factor). A symbol without an arc keeps the state
@@ -70,27 +73,34 @@ START = next(iter(GRAMMAR))
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Insults by their beginnings, with log weights; evidence that a word without one takes away; prior log odds."""
+    """Insults by their beginnings, or whole if shorter, with log weights; evidence that a word without one takes away; prior log odds."""
 
     insults: dict[str, float]
     per_word: float
     prior: float
 
 
-def _symbol(word: str, lexicon: Lexicon, known: dict[str, int]) -> tuple[int, float, bool]:
+def _short(bare: str) -> str:
+    """The whole word if it is shorter than any beginning and has no role in the grammar, else nothing."""
+    whole = bare.rstrip(CLOSING)
+    return whole if len(whole) < LENGTHS[0] and whole not in ROLES else ""
+
+
+def _symbol(word: str, lexicon: Lexicon) -> tuple[int, float, bool]:
     """Symbol and weight of a word, and whether it ends a clause."""
-    bare = word.lstrip("\"'([{<|*#-¿¡«„“‘")
+    bare = word.lstrip(OPENING)
     ends = word[-1] in ".,;:!?"
     for k in LENGTHS:
         if bare[:k] in lexicon.insults and len(bare) >= k:
             return INSULT, lexicon.insults[bare[:k]], ends
-    symbol = known.get(bare.rstrip(".,;:!?\"')]}>|*#&%$-»“”’"), OTHER)
+    if _short(bare) in lexicon.insults:
+        return INSULT, lexicon.insults[_short(bare)], ends
+    symbol = ROLES.get(bare.rstrip(CLOSING), OTHER)
     return symbol, THREAT_WEIGHT if symbol == THREAT else 0.0, ends
 
 
 def scorer(lexicon: Lexicon):
     """A function from a text to its probability of being toxic."""
-    known = {w: symbol for symbol, words in WORDS.items() for w in words.split()}
     seen: dict[str, tuple[int, float, bool]] = {}
 
     def score(text: str | None) -> float:
@@ -101,7 +111,7 @@ def scorer(lexicon: Lexicon):
         for word in words:
             found = seen.get(word)
             if found is None:
-                found = seen[word] = _symbol(word, lexicon, known)
+                found = seen[word] = _symbol(word, lexicon)
             symbol, weight, ends = found
             if symbol != OTHER or state is not START:
                 state, factor = GRAMMAR[state][symbol]
@@ -130,17 +140,19 @@ def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Lexic
     draw = lambda toxic: ids.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
 
     def beginnings(batches):
-        """Texts, uses and words for every word beginning, of toxic and of other texts."""
+        """Texts, uses and words for every word beginning and short word, of toxic and of other texts."""
         texts, uses, words = (Counter(), Counter()), (Counter(), Counter()), [0, 0]
         for pdf in batches:
             for text, toxic in zip(pdf["text"], pdf["toxic"]):
-                found = Counter(w.lstrip("\"'([{<|*#-") for w in (text or "").lower().split())
+                found = Counter(w.lstrip(OPENING) for w in (text or "").lower().split())
                 words[toxic] += sum(found.values())
                 here = Counter()
                 for w, n in found.items():
                     for k in LENGTHS:
                         if len(w) >= k:
                             here[w[:k]] += n
+                    if short := _short(w):
+                        here[short] += n
                 uses[toxic].update(here)
                 texts[toxic].update(here.keys())
         rows = [(b, texts[1][b], uses[1][b], uses[0][b]) for b in uses[1]] + [("", 0, words[1], words[0])]

@@ -30,3 +30,12 @@ def test_clauses_weigh_denial_report_and_target():
     assert score("he said so. idiot") == plain and score("kill the lights") == score("") < score("you kill it")
     assert score("i will kill you") == score("you kill it") and score("kill it. you") == score("")
     assert score("") < score("i will not kill you") < score("i will kill you") < score("i will kill and stab you")
+
+
+def test_short_insults_are_learned_as_whole_words(spark, documents):
+    rows = [(i, f"what a {'git' if i % 2 else 'day'}, said number{i}", "s") for i in range(200)]  # made-up texts
+    labels = spark.createDataFrame([(i, None, i % 2) for i in range(200)], "doc_id long, quality int, toxic int")
+    lexicon = toxicity.learn(documents(rows), labels)
+    score = toxicity.scorer(lexicon)
+    assert "git" in lexicon.insults and "day" not in lexicon.insults
+    assert score("a git!") > score("a day!") == score("a gitter!")
