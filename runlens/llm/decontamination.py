@@ -27,8 +27,10 @@ from runlens.llm.tables import written
 SHINGLE = 5
 BITS, BLOCKS = 64, 8
 WIDTH = BITS // BLOCKS
-#: Differing bits at most: one in each block and one less than would reach two in all.
-RADIUS = 2 * BLOCKS - 1
+#: The index holds every block value with up to this many bits flipped.
+FLIPS = 2
+#: Differing bits at most: with one more, every block could differ in more than FLIPS.
+RADIUS = (FLIPS + 1) * BLOCKS - 1
 #: Anchors that are sent to every executor at once (about 50 MB); more take further passes.
 ANCHORS_PER_PASS = 1_000_000
 
@@ -86,7 +88,7 @@ def benchmark_index(items: DataFrame, least: float) -> tuple[DataFrame, DataFram
                .select("n", "total", "heavy", F.posexplode("heavy").alias("k", "anchor"))
                .where(before <= F.col("total") * (1 - least) + 1e-6)
                .select(F.col("anchor.h").alias("h"), "n", F.col("anchor.offset").alias("offset")).distinct())
-    near = F.explode(F.array(F.lit(0), *[F.lit(1 << b) for b in range(WIDTH)]))
+    near = F.explode(F.array(*[F.lit(v) for v in range(1 << WIDTH) if v.bit_count() <= FLIPS]))
     index = known.select("item_id", "n", F.col("fingerprint").alias("item_fingerprint"), F.posexplode(F.array(
         *[_block(F.col("fingerprint"), k) for k in range(BLOCKS)])).alias("block", "value"))
     index = index.withColumn("flip", near).select(
@@ -129,7 +131,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     probes = windows.select("*", F.posexplode(F.array(*[_block(F.col("fingerprint"), k) for k in range(BLOCKS)]))
                             .alias("block", "value"))
     differ = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    first = F.coalesce(*[F.when(F.bit_count(_block(differ, k)) <= 1, k) for k in range(BLOCKS)])
+    first = F.coalesce(*[F.when(F.bit_count(_block(differ, k)) <= FLIPS, k) for k in range(BLOCKS)])
     candidates = (probes.join(index, ["n", "block", "value"])
                   .where((F.bit_count(differ) <= RADIUS) & (F.col("block") == first))  # each pair once
                   .select("doc_id", "text_hash", "item_id", "item_fingerprint", "n", "start", "shingles"))

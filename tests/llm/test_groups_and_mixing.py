@@ -141,3 +141,13 @@ def test_empty_tables(spark, documents):
     assert decontamination.leaked_items(none, bench).isEmpty()
     assert decontamination.without_leaks(documents([(1, "x", "s")]), bench.where(F.lit(False))).count() == 1
     assert mixing.mixed_documents(none, [5, 2, 1], 3).isEmpty()
+
+
+def test_no_copy_just_similar_enough_is_lost(spark, documents):
+    rng = random.Random(8)
+    passages = [["".join(rng.choices("abcdefghij", k=5)) for _ in range(51)] for _ in range(400)]
+    items = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    # One changed word in the middle leaves 42 of 52 equally heavy shingles shared.
+    docs = documents([(i, " ".join([*p[:25], "other", *p[26:]]), "s") for i, p in enumerate(passages)])
+    leaks = decontamination.leaked_items(docs, items, 0.8).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(i, i) for i in range(400)]
