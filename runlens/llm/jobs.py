@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import (decontamination, mixing, personal_data, quality_classifier, quality_rules, secrets, simhash, toxicity,
-                         url_filter)
+from runlens.llm import (decontamination, hard_negatives, importance, mixing, personal_data, quality_classifier, quality_rules,
+                         secrets, simhash, toxicity, url_filter, vector_duplicates)
 from runlens.llm.tables import held_out, read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -15,6 +15,13 @@ SIMHASH_SHINGLE = 4
 SIMHASH_RADIUS = 4
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
+DRAWN_PERCENT = 5
+LEAST_WORDS = 20
+DRAW_SEED = 42
+SAME_VECTOR_FROM = 0.95
+COMPONENT_SCALE = 256
+POSITIVES = NEGATIVES = 5
+NEGATIVE_FROM_PERCENT = 80
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -87,3 +94,23 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *[count(k, kind) for k, kind in enumerate(personal_data.KINDS)],
                         F.sha2(described("known"), 256).alias("base_sha256"),
                         described(F.array_sort(F.concat("known", "added"))).alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts, with the weight and score of all."""
+    drawn = importance.resampled(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"),
+                                 DRAWN_PERCENT, LEAST_WORDS, DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups of the embeddings."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, base, "embeddings"), SAME_VECTOR_FROM)
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after a seventh of all rows moved on to the next of the ten labels."""
+    rows = read_table(spark, base, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    whole = hard_negatives.prepared(rows, COMPONENT_SCALE)
+    return hard_negatives.hard_negatives(whole, whole.where("vec_id % 100 = 0"), POSITIVES, NEGATIVES, NEGATIVE_FROM_PERCENT)
