@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, experiments, integrity, learning, loading, reports, writes
+from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, reports, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -231,28 +231,28 @@ def delete_model_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Retention purge of models created before the cutoff, written to a new location."""
     t = _t(spark, base)
     doomed = t["model"].where(F.col("created_at") < F.lit(RETENTION_CUTOFF).cast("timestamp_ntz"))
-    return writes.delete_models_cascade(t, doomed, new_output_dir(spark, "delete_model_cascade"))
+    return deletes.delete_rows(t, {"model": doomed}, new_output_dir(spark, "delete_model_cascade"))
 
 
 def delete_dataset_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Retires deprecated datasets, written to a new location."""
     t = _t(spark, base)
     doomed = t["dataset"].where(F.col("status") == "Deprecated")
-    return writes.delete_datasets_cascade(t, doomed, new_output_dir(spark, "delete_dataset_cascade"))
+    return deletes.delete_rows(t, {"dataset": doomed}, new_output_dir(spark, "delete_dataset_cascade")).drop("refs_cleared")
 
 
 def delete_run_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Cleans up failed and cancelled runs, written to a new location."""
     t = _t(spark, base)
     doomed = t["training_run"].where(F.col("status").isin("Failed", "Cancelled"))
-    return writes.delete_runs_cascade(t, doomed, new_output_dir(spark, "delete_run_cascade"))
+    return deletes.delete_rows(t, {"training_run": doomed}, new_output_dir(spark, "delete_run_cascade")).drop("refs_cleared")
 
 
 def delete_user_set_null(spark: SparkSession, base: str) -> DataFrame:
     """Offboards every user with the offboarded role, written to a new location."""
     t = _t(spark, base)
     doomed = t["users"].where(F.col("role") == OFFBOARDED_ROLE)
-    return writes.delete_users_set_null(t, doomed, new_output_dir(spark, "delete_user_set_null"))
+    return deletes.delete_rows(t, {"users": doomed}, new_output_dir(spark, "delete_user_set_null"))
 
 
 # Streams ---------------------------------------------------------------------

@@ -1,6 +1,5 @@
-"""Write paths: typed loads, deduplicated copies, validated appends,
-cascading deletes, the partitioned metric store, report refreshes
-and the CSV export.
+"""Write paths: typed loads, deduplicated copies, validated appends, merges,
+the partitioned metric store, report refreshes and the CSV export.
 
 Parquet enforces no keys or references, so the store's write rules run here
 as set-based jobs. Every function writes through Spark to folders it is
@@ -27,12 +26,9 @@ from runlens.sources.tables import check_columns, table_path, typed_scan
 Tables = Mapping[str, DataFrame]
 
 
-def _tagged(frames: list[DataFrame], flags: list[Column | None] | None = None) -> DataFrame:
+def _tagged(frames: list[DataFrame]) -> DataFrame:
     """One narrow union of several inputs, tagged by position, for counting them in one job."""
-    flags = flags or [None] * len(frames)
-    return _union([f.select(F.lit(i).alias("__side"),
-                            (flag if flag is not None else F.lit(False)).alias("__flag"))
-                   for i, (f, flag) in enumerate(zip(frames, flags))])
+    return _union([f.select(F.lit(i).alias("__side")) for i, f in enumerate(frames)])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -319,104 +315,7 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
     return outcome.select("run_id", "snapshot_id", "outcome", "reasons")
 
 
-# Deletes --------------------------------------------------------------------
-
-def _summary(spark: SparkSession, name: str, before: DataFrame, after_path: str, schema,
-             cleared: tuple[DataFrame, Column] | None) -> DataFrame:
-    """rows_before, rows_deleted, rows_after and refs_cleared of one table, in one job."""
-    after = spark.read.schema(schema).parquet(after_path)
-    frames, flags = [before, after], [None, None]
-    if cleared is not None:
-        frames.append(cleared[0])
-        flags.append(cleared[1])
-    sides = _tagged(frames, flags)
-    counts = sides.agg(F.count_if(F.col("__side") == 0).alias("rows_before"),
-                       F.count_if(F.col("__side") == 1).alias("rows_after"),
-                       F.count_if((F.col("__side") == 2) & F.col("__flag")).alias("refs_cleared"))
-    return counts.select(F.lit(name).alias("table_name"), "rows_before",
-                         (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after",
-                         F.col("refs_cleared").cast("bigint").alias("refs_cleared"))
-
-
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
-
-
-def delete_models_cascade(t: Tables, doomed_models: DataFrame, out: str) -> DataFrame:
-    """Deletes models and everything that depends on them; writes every table's new state.
-
-    Cascade: versions of the models; runs of deleted versions; their
-    hyperparameters, snapshots, artifacts and dataset uses; deployments of
-    deleted versions; model and deployment links to deleted targets.
-    Surviving deployments that compared with a deleted one get NULL there.
-    Matching is exact text; every copy of a deleted row goes and nothing
-    else, orphans included.
-    """
-    spark = doomed_models.sparkSession
-    dm = doomed_models.select("model_id").distinct()
-    mv = t["model_version"]
-    dv = mv.join(dm, "model_id", "left_semi").select("model_id", "version_no").distinct()
-    runs = t["training_run"]
-    dr = runs.join(dv, ["model_id", "version_no"], "left_semi").select("run_id").distinct()
-    dep = t["deployment"]
-    dd = (dep.join(dv.withColumnRenamed("version_no", "version_number"), ["model_id", "version_number"], "left_semi")
-          .select("deployment_id").distinct())
-    new: dict[str, DataFrame] = {
-        "model": t["model"].join(dm, "model_id", "left_anti"),
-        "model_version": mv.join(dv, ["model_id", "version_no"], "left_anti"),
-        "training_run": runs.join(dr, "run_id", "left_anti"),
-    }
-    for name in ("hyperparameter", "evaluation_metric", "model_artifact", "dataset_used"):
-        df = t[name]
-        new[name] = df.join(dr, df["run_id"] == dr["run_id"], "left_anti")
-    survivors = dep.join(dd, "deployment_id", "left_anti")
-    hit = F.col("__gone").isNotNull()
-    gone = dd.select(F.col("deployment_id").alias("__gone"))
-    marked = survivors.join(gone, survivors["compared_with"] == gone["__gone"], "left")
-    new["deployment"] = marked.select(*[F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-                                        if c == "compared_with" else F.col(c) for c in dep.columns])
-    targets = (dm.select(F.lit("model").alias("link_type"), F.col("model_id").alias("target_id"))
-               .unionByName(dd.select(F.lit("deployment").alias("link_type"), F.col("deployment_id").alias("target_id"))))
-    new["user_link"] = t["user_link"].join(targets, ["link_type", "target_id"], "left_anti").select(
-        *t["user_link"].columns)
-    frames = []
-    for name, df in new.items():
-        path = f"{out}/{name}"
-        _write(df.select(*TABLES[name].columns), path)
-        refs = (marked, hit) if name == "deployment" else None
-        frames.append(_summary(spark, name, t[name], path, TABLES[name].schema, refs))
-    return _union(frames)
-
-
-def _delete_rows(t: Tables, doomed: dict[str, tuple[DataFrame, list[str]]], out: str) -> DataFrame:
-    """Writes every table without the rows whose columns match its doomed keys, and counts them."""
-    frames = []
-    for name, (keys, columns) in doomed.items():
-        _write(t[name].join(keys, columns, "left_anti").select(*TABLES[name].columns), f"{out}/{name}")
-        frames.append(_summary(keys.sparkSession, name, t[name], f"{out}/{name}", TABLES[name].schema, None)
-                      .drop("refs_cleared"))
-    return _union(frames)
-
-
-def delete_datasets_cascade(t: Tables, doomed_datasets: DataFrame, out: str) -> DataFrame:
-    """Deletes datasets with their versions, the versions' uses in runs, and contributor links.
-
-    The runs stay. So does a use of a version that never existed.
-    """
-    ids = doomed_datasets.select("dataset_id").distinct()
-    versions = (t["dataset_version"].join(ids, "dataset_id", "left_semi").select("dataset_id", "version_no").distinct())
-    links = ids.select(F.lit("dataset").alias("link_type"), F.col("dataset_id").alias("target_id"))
-    return _delete_rows(t, {"dataset": (ids, ["dataset_id"]), "dataset_version": (ids, ["dataset_id"]),
-                            "dataset_used": (versions, ["dataset_id", "version_no"]),
-                            "user_link": (links, ["link_type", "target_id"])}, out)
-
-
-def delete_runs_cascade(t: Tables, doomed_runs: DataFrame, out: str) -> DataFrame:
-    """Deletes runs with their hyperparameters, snapshots, artifacts and dataset uses."""
-    ids = doomed_runs.select("run_id").distinct()
-    return _delete_rows(t, {name: (ids, ["run_id"]) for name in (
-        "training_run", "hyperparameter", "evaluation_metric", "model_artifact", "dataset_used")}, out)
-
+# Merges -----------------------------------------------------------------------
 
 def merge_runs(stored: DataFrame, delivered: DataFrame, out: str) -> DataFrame:
     """Writes the run table with a delivery merged in, and returns it with what changed.
@@ -430,28 +329,5 @@ def merge_runs(stored: DataFrame, delivered: DataFrame, out: str) -> DataFrame:
     latest = (side(stored, 0).unionByName(side(delivered, 1)).groupBy("run_id")
               .agg(F.max(F.struct("side", *columns)).alias("row"), F.min("side").alias("first")))
     change = F.when(F.col("row.side") == 0, "kept").when(F.col("first") == 0, "updated").otherwise("inserted")
-    _write(latest.select("row.*", change.alias("change")).drop("side"), out)
+    latest.select("row.*", change.alias("change")).drop("side").write.parquet(out)
     return delivered.sparkSession.read.parquet(out)
-
-
-def delete_users_set_null(t: Tables, doomed_users: DataFrame, out: str) -> DataFrame:
-    """Deletes users and their links; their runs and artifacts stay with user_id NULL."""
-    spark = doomed_users.sparkSession
-    du = doomed_users.select(F.col("user_id").alias("__gone")).distinct()
-    frames = []
-    users = t["users"]
-    _write(users.join(du, users["user_id"] == du["__gone"], "left_anti"), f"{out}/users")
-    frames.append(_summary(spark, "users", users, f"{out}/users", TABLES["users"].schema, None))
-    links = t["user_link"]
-    _write(links.join(du, links["user_id"] == du["__gone"], "left_anti"), f"{out}/user_link")
-    frames.append(_summary(spark, "user_link", links, f"{out}/user_link", TABLES["user_link"].schema, None))
-    for name in ("training_run", "model_artifact"):
-        df = t[name]
-        marked = df.join(du, df["user_id"] == du["__gone"], "left")
-        hit = F.col("__gone").isNotNull()
-        cleared = marked.select(*[F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-                                  if c == "user_id" else df[c] for c in df.columns])
-        _write(cleared, f"{out}/{name}")
-        frames.append(_summary(spark, name, df, f"{out}/{name}", TABLES[name].schema,
-                               (marked, hit)))
-    return _union(frames)

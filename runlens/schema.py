@@ -29,6 +29,8 @@ class Reference:
     columns: tuple[str, ...]
     parent: str
     parent_columns: tuple[str, ...]
+    # A row whose parent is deleted stays, with these columns NULL; otherwise it is deleted too.
+    clears: bool = False
 
     @property
     def rule(self) -> str:
@@ -160,7 +162,7 @@ TRAINING_RUN = Table(
     key=("run_id",),
     nullable=frozenset(["end_time", "user_id"]),
     references=(
-        Reference(("user_id",), "users", ("user_id",)),
+        Reference(("user_id",), "users", ("user_id",), clears=True),
         Reference(("model_id", "version_no"), "model_version", ("model_id", "version_no")),
     ),
     may_repeat=True,
@@ -197,7 +199,7 @@ MODEL_ARTIFACT = Table(
     key=("artifact_id",),
     nullable=frozenset(["user_id", "run_id"]),
     references=(
-        Reference(("user_id",), "users", ("user_id",)),
+        Reference(("user_id",), "users", ("user_id",), clears=True),
         Reference(("run_id",), "training_run", ("run_id",)),
     ),
     new_id="artifact_id", load_times=("uploaded_at",),
@@ -212,7 +214,7 @@ DEPLOYMENT = Table(
     nullable=frozenset(["retired_at", "compared_with"]),
     references=(
         Reference(("model_id", "version_number"), "model_version", ("model_id", "version_no")),
-        Reference(("compared_with",), "deployment", ("deployment_id",)),
+        Reference(("compared_with",), "deployment", ("deployment_id",), clears=True),
     ),
     enums={"status": DEPLOYMENT_STATUSES, "environment": ENVIRONMENTS},
     widths={"status": 50, "environment": 50, "version_number": 20},

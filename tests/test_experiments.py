@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from builders import model, param, run, snap, tables, uid, version
 from runlens.functions.numeric import number_key, number_order
 from runlens.operators import ranking
-from runlens.plans import experiments, reports, writes
+from runlens.plans import deletes, experiments, reports, writes
 from runlens.sources.tables import load_tables
 
 
@@ -68,7 +68,7 @@ def test_deleting_runs_leaves_no_dangling_row(spark, tmp_path):
                hyperparameter=[param(1, "lr", "1"), param(2, "lr", "1"), param(9, "lr", "1")], evaluation_metric=[snap(1, 1, 0.5)])
     out = str(tmp_path / "after")
     counts = {r.table_name: (r.rows_before, r.rows_deleted, r.rows_after) for r in
-              writes.delete_runs_cascade(t, t["training_run"].where("status = 'Failed'"), out).collect()}
+              deletes.delete_rows(t, {"training_run": t["training_run"].where("status = 'Failed'")}, out).collect()}
     assert counts == {"training_run": (3, 2, 1), "hyperparameter": (3, 1, 2), "evaluation_metric": (1, 1, 0),
                       "model_artifact": (0, 0, 0), "dataset_used": (0, 0, 0)}
     assert {r.run_id for r in spark.read.parquet(f"{out}/hyperparameter").collect()} == {uid(4, 2), uid(4, 9)}

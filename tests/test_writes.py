@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import T0, deployment, model, param, run, snap, tables, uid, user, version
-from runlens.plans import integrity, reports, writes
+from runlens.plans import deletes, integrity, reports, writes
 from runlens.schema import TABLES
 
 
@@ -29,7 +29,7 @@ def test_model_cascade_clears_references_and_leaves_no_orphans(spark, tmp_path):
                           {"user_id": uid(1, 1), "link_type": "model", "target_id": uid(2, 2), "link_role": "Owner"}])
     doomed = t["model"].where(F.col("created_at") < F.lit("2024-01-01").cast("timestamp_ntz"))
     out = str(tmp_path / "after")
-    summary = {r.table_name: r.asDict() for r in writes.delete_models_cascade(t, doomed, out).collect()}
+    summary = {r.table_name: r.asDict() for r in deletes.delete_rows(t, {"model": doomed}, out).collect()}
     assert summary["training_run"]["rows_deleted"] == 2  # both copies of run 1; the orphan run 3 stays
     assert summary["deployment"]["refs_cleared"] == 1
     after = _read_all(spark, out)
@@ -47,7 +47,7 @@ def test_user_offboarding_sets_null(spark, tmp_path):
     doomed = t["users"].where(F.col("role") == "Surfer")
     out = str(tmp_path / "after")
     summary = {r.table_name: (r.rows_deleted, r.refs_cleared)
-               for r in writes.delete_users_set_null(t, doomed, out).collect()}
+               for r in deletes.delete_rows(t, {"users": doomed}, out).collect()}
     assert summary == {"users": (1, 0), "user_link": (1, 0), "training_run": (0, 1), "model_artifact": (0, 0)}
     runs = {r.run_id: r.user_id for r in spark.read.parquet(f"{out}/training_run").collect()}
     assert runs[uid(4, 1)] is None and runs[uid(4, 3)] == uid(1, 0xab).upper()
