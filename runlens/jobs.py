@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, reports, writes
+from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, matching, reports, significance, summaries, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -176,6 +176,23 @@ def deployment_live_time_by_environment(spark: SparkSession, base: str) -> DataF
     return experiments.deployment_live_time_by_environment(_t(spark, base))
 
 
+def live_deployments_at_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.live_deployments_at_snapshot(_t(spark, base))
+
+
+def deployment_ab_intervals(spark: SparkSession, base: str) -> DataFrame:
+    return significance.deployment_ab_intervals(_t(spark, base))
+
+
+def month_span_figures(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the monthly summaries, then answers every span of months from them."""
+    return summaries.month_span_figures(summaries.write_month_summaries(_t(spark, base), new_output_dir(spark, "month_summaries")))
+
+
+def similar_names(spark: SparkSession, base: str) -> DataFrame:
+    return matching.similar_names(_t(spark, base))
+
+
 def deployment_baseline_root(spark: SparkSession, base: str) -> DataFrame:
     work_root(spark)
     return analytics.deployment_baseline_root(_t(spark, base))

@@ -73,7 +73,7 @@ def completed_snapshots(t: Tables) -> DataFrame:
     )
 
 
-def _metric_sums():
+def metric_sums():
     return [
         F.sum("f1_score").alias("f1_sum"), F.count("f1_score").alias("f1_n"),
         F.sum("accuracy").alias("acc_sum"), F.count("accuracy").alias("acc_n"),
@@ -97,7 +97,7 @@ def run_metric_sums(t: Tables) -> DataFrame:
     if RUN_METRIC_SUMS in t:
         return t[RUN_METRIC_SUMS]
     per_run = (snapshots(t, "f1_score", "accuracy", "validation_loss")
-               .groupBy("run_id").agg(*_metric_sums()))
+               .groupBy("run_id").agg(*metric_sums()))
     r = completed_runs(t, "model_id", "version_no")
     return per_run.join(r, "run_id")
 

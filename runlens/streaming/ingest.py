@@ -133,3 +133,42 @@ def flag_late_rows(snapshots: DataFrame, delay: str, sink: str, checkpoint: str)
 
     _run_to_end(snapshots.writeStream.foreachBatch(write), checkpoint)
     return spark.read.parquet(f"{sink}/rows")
+
+
+RUN_EVENTS = "run_id string, kind string, event_time timestamp_ntz, model_id string, user_id string"
+ALERTS = "run_id string, model_id string, user_id string, start_time timestamp_ntz, alert_time timestamp_ntz"
+
+
+def stuck_run_alerts(events: DataFrame, limit: str, sink: str, checkpoint: str) -> DataFrame:
+    """Appends one alert for every run without an end up to ``limit`` after its start, when that moment has passed.
+
+    ``events`` has the columns of RUN_EVENTS, ``kind`` being start or end, roughly in the order of their
+    times; an event may come twice. The latest event tells the time. Each micro-batch
+    joins the events with the runs still open and writes the alerts that fell due and the runs that stay open, in
+    folders named for the batch, so that a repeated batch replaces its own. An end may precede its start;
+    it is kept until the start comes. Returns all alerts.
+    """
+    spark = events.sparkSession
+    open_schema = "run_id string, start struct<event_time:timestamp_ntz,model_id:string,user_id:string>, end_time timestamp_ntz"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        previous = (spark.read.schema(open_schema).parquet(f"{sink}/open/batch_id={batch_id - 1}") if batch_id else
+                    spark.createDataFrame([], open_schema))
+        is_start = F.col("kind") == "start"
+        arrived = batch.select("run_id", F.when(is_start, F.struct("event_time", "model_id", "user_id")).alias("start"),
+                               F.when(~is_start, F.col("event_time")).alias("end_time"))
+        runs = previous.unionByName(arrived).groupBy("run_id").agg(F.min("start").alias("start"), F.min("end_time").alias("end_time"))
+        due = F.col("start.event_time") + F.expr(f"INTERVAL {limit}")
+        now = batch.agg(F.max("event_time")).scalar()
+        ended = F.coalesce(F.col("end_time") <= due, F.lit(False))
+        passed = F.coalesce(due <= now, F.lit(False))
+        (runs.where(~ended & passed).select("run_id", "start.model_id", "start.user_id", F.col("start.event_time").alias("start_time"),
+                                            due.alias("alert_time"))
+         .write.mode("overwrite").parquet(f"{sink}/alerts/batch_id={batch_id}"))
+        alerted = spark.read.schema(ALERTS).parquet(f"{sink}/alerts").select("run_id")
+        # What is left of a run after its alert is a late end, which nothing waits for.
+        (runs.where(~ended & ~passed).join(alerted, "run_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{sink}/open/batch_id={batch_id}"))
+
+    _run_to_end(events.dropDuplicates(["run_id", "kind"]).writeStream.foreachBatch(step), checkpoint)
+    return spark.read.schema(ALERTS).parquet(f"{sink}/alerts").drop("batch_id")
