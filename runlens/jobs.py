@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, matching, reports, significance, summaries, writes
+from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, matching, patterns, reports, significance, summaries, writes
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -193,6 +193,14 @@ def similar_names(spark: SparkSession, base: str) -> DataFrame:
     return matching.similar_names(_t(spark, base))
 
 
+def failure_patterns(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.failure_patterns(_t(spark, base), new_output_dir(spark, "run_traits"))
+
+
+def model_f1_change_points(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.model_f1_change_points(_t(spark, base))
+
+
 def deployment_baseline_root(spark: SparkSession, base: str) -> DataFrame:
     work_root(spark)
     return analytics.deployment_baseline_root(_t(spark, base))
