@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, matching, patterns, reports, significance, summaries, writes
+from runlens.plans import analytics, deletes, experiments, integrity, learning, loading, matching, patterns, publishing, reports, significance, summaries, writes
+from runlens.schema import TABLES
 from runlens.session import new_output_dir, stable_output_dir, work_root
 from runlens.streaming import ingest as streams
 from runlens.sources.tables import load_tables, table_path
@@ -252,6 +253,18 @@ def validated_load_all_tables(spark: SparkSession, base: str) -> DataFrame:
     return loading.load_validated(_t(spark, base), f"{out}/store", f"{out}/quarantine")
 
 
+def publish_declared_schema(spark: SparkSession, base: str) -> DataFrame:
+    """Validates the tables from scratch and publishes the accepted rows as the declared tables."""
+    store = new_output_dir(spark, "accepted_rows")
+    loading.load_validated(_t(spark, base), f"{store}/store", f"{store}/quarantine")
+    accepted = {name: spark.read.schema(table.schema).parquet(f"{store}/store/{name}") for name, table in TABLES.items()}
+    return publishing.publish_declared_schema(accepted, stable_output_dir(spark, "declared_schema", base))
+
+
+def model_registry_documents(spark: SparkSession, base: str) -> DataFrame:
+    return publishing.model_registry_documents(_t(spark, base), new_output_dir(spark, "model_registry_documents"))
+
+
 def delete_model_cascade(spark: SparkSession, base: str) -> DataFrame:
     """Retention purge of models created before the cutoff, written to a new location."""
     t = _t(spark, base)
@@ -314,10 +327,12 @@ def stream_live_best_f1(spark: SparkSession, base: str) -> DataFrame:
 # Learned models --------------------------------------------------------------
 
 def run_failure_classifier(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)
     return learning.run_failure_classifier(_t(spark, base))
 
 
 def final_f1_regression(spark: SparkSession, base: str) -> DataFrame:
+    work_root(spark)
     return learning.final_f1_regression(_t(spark, base))
 
 

@@ -235,8 +235,8 @@ def user_activity_sessions(t: Tables, gap_minutes: int = SESSION_GAP_MINUTES) ->
     s = r.join(starts, ["user_id", "__b"])
     return s.groupBy("user_id", "session_start").agg(
         F.max("start_time").alias("last_start"),
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct(F.when(F.col("status") == "Completed", F.col("run_id"))).alias("completed_runs"),
+        F.count("run_id").alias("runs"),  # each run has one row
+        F.count_if(F.col("status") == "Completed").alias("completed_runs"),
         F.count_distinct("model_id").alias("models"),
     ).select("user_id", "session_start", "last_start",
              ((_wall_micros("last_start") - _wall_micros("session_start")) / MICROS_PER_MINUTE)

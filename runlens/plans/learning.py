@@ -69,9 +69,7 @@ def run_features(t: Tables) -> DataFrame:
 
 
 def _encoders(extra_numeric: tuple[str, ...] = ()) -> list:
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
+    stages = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[*NUMERIC, *extra_numeric, *[f"{c}_oh" for c in CATEGORICAL]],
@@ -92,7 +90,7 @@ def run_failure_classifier(t: Tables) -> DataFrame:
     both extremes.
     """
     f = (run_features(t).where(F.col("status").isin("Completed", "Failed"))
-         .withColumn("label", (F.col("status") == "Failed").cast("int")))
+         .withColumn("label", (F.col("status") == "Failed").cast("int")).checkpoint())  # every fitted stage reads it
     train = f.where(_is_training())
     score = f.where(~_is_training())
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, maxIter=200)
@@ -118,7 +116,7 @@ def final_f1_regression(t: Tables) -> DataFrame:
         "__s": F.coalesce("__s", F.lit(0.0)), "__n": F.coalesce("__n", F.lit(0))})
     own = F.when(_is_training(), F.col("y")).otherwise(F.lit(0.0))
     own_n = F.when(_is_training(), F.lit(1)).otherwise(F.lit(0))
-    f = f.withColumn("model_history", (F.col("__s") - own + k * prior) / (F.col("__n") - own_n + k))
+    f = f.withColumn("model_history", (F.col("__s") - own + k * prior) / (F.col("__n") - own_n + k)).checkpoint()
     reg = LinearRegression(featuresCol="features", labelCol="y", regParam=0.0001, maxIter=100)
     model = Pipeline(stages=[*_encoders(("model_history",)), reg]).fit(f.where(_is_training()))
     return model.transform(f.where(~_is_training())).select("run_id", "y", F.col("prediction").alias("y_hat"))

@@ -60,7 +60,7 @@ def fill_all_defaults(batches: Tables, stored: Tables, out: str) -> DataFrame:
 
 # Validated loads --------------------------------------------------------------
 
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+def stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, made empty if there is none yet."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path)
@@ -139,12 +139,12 @@ def load_validated(t: Tables, store: str, quarantine: str) -> DataFrame:
         reasons = F.array_sort(F.filter(F.array(*[F.when(F.getbit("__all", F.lit(k)) == 1, rule) for k, rule in enumerate(rules)]),
                                         lambda r: r.isNotNull()))
         failures = _failures(marked, conflict).select("__key", reasons.alias("reasons")).checkpoint()
-        stored = _stored(spark, f"{store}/{name}", table.schema)
+        stored = stored_or_empty(spark, f"{store}/{name}", table.schema)
         known = stored.select(row_key(*table.key).alias("__key")).distinct()
         (marked.join(failures, "__key", "left_anti").join(known, "__key", "left_anti").select(*table.columns)
          .write.mode("append").parquet(f"{store}/{name}"))
         bad = marked.join(failures, "__key").select(*table.columns, "reasons")
-        bad.subtract(_stored(spark, f"{quarantine}/{name}", bad.schema)).write.mode("append").parquet(f"{quarantine}/{name}")
+        bad.subtract(stored_or_empty(spark, f"{quarantine}/{name}", bad.schema)).write.mode("append").parquet(f"{quarantine}/{name}")
         accepted[name] = spark.read.schema(table.schema).parquet(f"{store}/{name}")
         rejected.append(failures.select(F.lit(name).alias("table_name"), F.col("__key").alias("row_key"), "reasons"))
     return reduce(DataFrame.unionByName, rejected)

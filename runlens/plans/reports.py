@@ -227,7 +227,7 @@ def category_stats(t: Tables) -> DataFrame:
         F.percentile(f1, F.lit(0.5), n).alias("median"),
     )
     g = g.join(counts, [g[c].eqNullSafe(counts[c]) for c in group]).select(g["*"], "total_runs", "model_count")
-    N = F.col("N").cast("decimal(10,0)")
+    N = F.col("N").cast("decimal(18,0)")  # N * Q stays below 10^38 up to 10^15 snapshots
     # Sample variance from whole ten-thousandths: (N*Q - U^2) / (N * (N - 1)).
     pairs = F.nullif(N.cast("double") * (N.cast("double") - 1), F.lit(0.0))
     spread = (N * F.col("Q") - F.col("U") * F.col("U")).cast("double") / pairs / 1e8

@@ -13,13 +13,13 @@ import uuid
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.text import is_uuid
 from runlens.plans import facts, integrity, reports
+from runlens.plans.loading import stored_or_empty
 from runlens.schema import RUN_STATUSES, TABLES
 from runlens.sources.tables import check_columns, table_path, typed_scan
 
@@ -175,17 +175,16 @@ def export_csv(df: DataFrame, out: str) -> DataFrame:
     inner quotes doubled, so blanks around a name, commas and JSON survive;
     decimals with their full scale; timestamps as 'yyyy-MM-dd HH:mm:ss'.
     Spark's CSV writer would quote the NULL marker along with the text, so the lines
-    are put together here and written as text.
+    are put together here and written as text. An empty report is a header alone.
     """
     spark = df.sparkSession
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-
-    def with_header(batches):
-        for k, lines in enumerate(batches):
-            yield lines if k else pd.concat([pd.DataFrame({"value": [header]}), lines])
-
-    lines = df.select(F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields]).alias("value"))
-    lines.mapInPandas(with_header, "value string").write.mode("errorifexists").text(out)
+    line = F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields])
+    # Row ids count from zero in the lower 33 bits of each task, and each task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("value")).write.mode("errorifexists").text(out)
+    if spark.read.text(out).isEmpty():
+        spark.range(1).select(F.lit(header).alias("value")).write.mode("append").text(out)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(out)
 
@@ -283,7 +282,7 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
     Rows equal to a stored row are dropped; rows failing a rule (NULL
     column, score outside [0, 1], negative loss, unknown run) are
     quarantined with their reasons; the rest are appended. Running the same
-    batch again appends nothing, because its rows are then stored.
+    batch again adds nothing to either, because its rows are then there.
     """
     spark = batch.sparkSession
     schema = TABLES["evaluation_metric"].schema
@@ -311,7 +310,8 @@ def append_metric_batch(batch: DataFrame, table_path_: str, runs: DataFrame,
      .write.mode("errorifexists").parquet(outcome_path))
     outcome = spark.read.parquet(outcome_path)
     outcome.where(F.col("outcome") == "appended").select(*cols).write.mode("append").parquet(table_path_)
-    outcome.where(F.col("outcome") == "rejected").select(*cols, "reasons").write.mode("append").parquet(quarantine_out)
+    rejected = outcome.where(F.col("outcome") == "rejected").select(*cols, "reasons")
+    rejected.subtract(stored_or_empty(spark, quarantine_out, rejected.schema)).write.mode("append").parquet(quarantine_out)
     return outcome.select("run_id", "snapshot_id", "outcome", "reasons")
 
 
@@ -322,12 +322,14 @@ def merge_runs(stored: DataFrame, delivered: DataFrame, out: str) -> DataFrame:
 
     A delivered run replaces the stored one in every column. ``change`` is
     inserted, updated or kept. Repeats and order within the delivery do not
-    matter: of different rows for one run the greatest stays.
+    matter: of different rows for one run the greatest stays. Stored rows only meet the
+    delivered ids, which Spark sends to them where the delivery is small.
     """
     columns = TABLES["training_run"].columns
-    side = lambda df, k: df.select(F.lit(k).alias("side"), *columns)
-    latest = (side(stored, 0).unionByName(side(delivered, 1)).groupBy("run_id")
-              .agg(F.max(F.struct("side", *columns)).alias("row"), F.min("side").alias("first")))
-    change = F.when(F.col("row.side") == 0, "kept").when(F.col("first") == 0, "updated").otherwise("inserted")
-    latest.select("row.*", change.alias("change")).drop("side").write.parquet(out)
+    latest = delivered.groupBy("run_id").agg(F.max(F.struct(*columns)).alias("row")).select("row.*")
+    ids = latest.select("run_id")
+    known = stored.join(ids, "run_id", "left_semi").select("run_id", F.lit("updated").alias("change")).distinct()
+    merged = latest.join(known, "run_id", "left").fillna("inserted", ["change"])
+    kept = stored.join(ids, "run_id", "left_anti").select(*columns, F.lit("kept").alias("change"))
+    merged.select(*columns, "change").unionByName(kept).write.parquet(out)
     return delivered.sparkSession.read.parquet(out)

@@ -122,3 +122,14 @@ def test_anomaly_scores_match_brute_force(spark, data_root, folder):
         for a, b in zip(sorted(got[key], key=str), sorted(rows, key=str)):
             for x, y in zip(a, b):
                 assert (x is None and y is None) or (x is not None and y is not None and math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-7)), (key, a, b)
+
+
+def test_clusters_part_models_by_their_profile(spark):
+    from builders import model, run, snap, tables
+    levels = {i: (0.9, 0.1) if i % 2 else (0.4, 2.0) for i in range(10)}
+    t = tables(spark, model=[model(i) for i in levels], training_run=[run(i, i, "v1") for i in levels],
+               evaluation_metric=[snap(i, s, f1 + 0.001 * s, loss=loss, acc=None if i == 3 else f1) for i, (f1, loss) in levels.items() for s in (1, 2)])
+    from runlens.plans import learning
+    rows = learning.model_metric_clusters(t, k=2).collect()
+    assert len(rows) == 10 and len({(r.cluster, r.mean_f1 > 0.6) for r in rows}) == 2
+    assert all(abs(r.mean_f1 - levels[int(r.model_name[1:])][0] - 0.0015) < 1e-9 for r in rows)

@@ -67,6 +67,13 @@ def test_csv_export_round_trips_text(spark, tmp_path):
     assert ",NULL," in text and '" M1 "' in text and '"Quote ""q"", comma"' in text and '"a, \\""b\\""' in text
 
 
+def test_csv_export_of_an_empty_report_is_a_header(spark, tmp_path):
+    summary = reports.model_lifecycle_summary(tables(spark))
+    back = writes.export_csv(summary, str(tmp_path / "csv"))
+    assert back.columns == summary.columns and back.count() == 0
+    assert "".join(p.read_text() for p in (tmp_path / "csv").glob("part-*")).strip() == ",".join(f'"{c}"' for c in summary.columns)
+
+
 def test_metric_append_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "metrics")
     t = tables(spark, training_run=[run(1, 1, "v1")], evaluation_metric=[snap(1, 1, 0.5)])
@@ -77,8 +84,9 @@ def test_metric_append_is_idempotent(spark, tmp_path):
              writes.append_metric_batch(batch, store, t["training_run"], str(tmp_path / "q1")).collect()}
     assert first == {(1, True): ("dropped_repeat", ()), (2, True): ("appended", ()),
                      (3, True): ("rejected", ("range:f1_score",)), (1, False): ("rejected", ("fk:run_id",))}
-    second = writes.append_metric_batch(batch, store, t["training_run"], str(tmp_path / "q2"))
+    second = writes.append_metric_batch(batch, store, t["training_run"], str(tmp_path / "q1"))
     assert {r.outcome for r in second.collect() if r.snapshot_id == 2} == {"dropped_repeat"}
+    assert spark.read.parquet(str(tmp_path / "q1")).count() == 2
     assert spark.read.parquet(store).count() == 2
 
 
