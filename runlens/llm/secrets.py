@@ -44,6 +44,19 @@ ALPHABETS = {
 #: Levels of p at which a class may start to accept, and the share of false discoveries it may have.
 LEVELS = [0.0001, 0.001, 0.01, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
 FALSE_SHARE = 0.05
+#: Matches or spans that are handled together.
+STRETCH = 128
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once even where it is used for every item of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _groups(items: Column) -> Column:
+    """An array in parts of STRETCH items, as adding to an array copies it."""
+    starts = lambda x: F.sequence(F.lit(0), F.floor(F.size(x) / STRETCH).cast("int"))
+    return _once(items, lambda x: F.filter(F.transform(starts(x), lambda k: F.slice(x, k * STRETCH + 1, STRETCH)), lambda part: F.size(part) > 0))
 
 
 def _placed(text: Column, pattern: str, make) -> Column:
@@ -54,12 +67,19 @@ def _placed(text: Column, pattern: str, make) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(found.alias("match"), between.alias("gap"))
+    long = lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))
+    # Where each part begins, then each match within its part.
+    parts = F.aggregate(
+        _groups(pairs), F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,pairs:array<struct<match:string,gap:string>>>>").alias("out")),
+        lambda a, part: F.struct((a["at"] + F.aggregate(part, F.lit(0), lambda n, p: n + long(p))).alias("at"),
+                                 F.concat(a["out"], F.array(F.struct(a["at"].alias("at"), part.alias("pairs")))).alias("out")), lambda a: a["out"])
     empty = F.array().cast("array<struct<match:string,start:int>>")
     step = lambda a, p: F.struct(
-        (a["at"] + F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))).alias("at"),
+        (a["at"] + long(p)).alias("at"),
         F.when(p["match"].isNull(), a["out"]).otherwise(F.concat(a["out"], F.array(F.struct(
             p["match"].alias("match"), (a["at"] + F.length(p["gap"])).alias("start"))))).alias("out"))
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda a: a["out"])
+    placed = F.flatten(F.transform(parts, lambda part: F.aggregate(
+        part["pairs"], F.struct(part["at"].alias("at"), empty.alias("out")), step, lambda a: a["out"])))
     return F.transform(F.when(text.rlike(pattern), placed).otherwise(empty), lambda m: make(m["match"], m["start"]))
 
 
@@ -90,25 +110,28 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(600.0)), F.lit(-600.0))))
 
 
-def _tests(token: Column) -> Column:
-    """Encoding, length class and combined p-value of a string; NULL if no alphabet or a plain number fits."""
+def _read(token: Column) -> Column:
+    """The string without padding, the first alphabet that holds it, and its name; NULL names none or a plain number."""
     body = F.rtrim(token, F.lit("="))
-    encoding = F.coalesce(*[F.when(F.translate(body, letters, "") == "", F.lit(name))
-                            for name, letters in ALPHABETS.items()])
-    letters = reduce(lambda rest, a: F.when(encoding == a[0], F.lit(a[1])).otherwise(rest),
-                     ALPHABETS.items(), F.lit(None).cast("string"))
-    size, n = F.length(letters), F.length(body)
-    values = F.transform(F.filter(F.split(body, ""), lambda c: c != ""), lambda c: F.instr(letters, c) - 1)
-    return F.when(encoding.isNotNull() & body.rlike("[^0-9]"), F.struct(
-        encoding.alias("encoding"), F.floor(F.log2(n)).cast("int").alias("length_class"),
-        size.cast("double").alias("size"), n.cast("double").alias("n"), values.alias("values")))
+    fits = [F.when(F.translate(body, letters, "") == "", F.struct(F.lit(name).alias("encoding"), F.lit(letters).alias("letters")))
+            for name, letters in ALPHABETS.items()]
+    return F.struct(body.alias("body"), F.when(body.rlike("[^0-9]"), F.coalesce(*fits)).alias("as"))
+
+
+def _valued(body: Column, letters: Column) -> Column:
+    """What the tests need of a string: each character's place in the alphabet, and how often each occurs."""
+    characters = F.filter(F.split(body, ""), lambda c: c != "")
+    return F.struct(
+        F.length(letters).cast("double").alias("size"), F.length(body).cast("double").alias("n"),
+        F.transform(characters, lambda c: F.instr(letters, c) - 1).alias("values"),
+        F.transform(F.array_distinct(characters), lambda c: F.length(body) - F.length(F.replace(body, c, F.lit("")))).alias("counts"))
 
 
 def _combined_p(t: Column) -> Column:
     """p-value that the values are evenly and independently drawn from the alphabet."""
     v, n, size = t["values"], t["n"], t["size"]
     total = lambda items, f: F.aggregate(items, F.lit(0.0), lambda a, x: a + f(x))
-    squares = total(F.array_distinct(v), lambda x: F.pow(F.size(F.filter(v, lambda y: y == x)), F.lit(2.0)))
+    squares = total(t["counts"], lambda x: (x * x).cast("double"))
     free = size - 1
     chi = F.greatest(size * squares / n - n, F.lit(0.0))
     spread = 2 / (9 * free)
@@ -119,22 +142,28 @@ def _combined_p(t: Column) -> Column:
     middle, variance = (size - 1) / 2, (size * size - 1) / 12
     together = total(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)) / variance
     serial = 2 * _upper_tail(F.abs(together) / F.sqrt(n - 1))
-    half = -sum((F.log(F.greatest(p, F.lit(1e-300))) for p in (runs, serial)), F.log(F.greatest(even, F.lit(1e-300))))
-    return F.exp(-half) * (1 + half + half * half / 2)  # Fisher: chi-squared with six degrees of freedom
+    # Fisher: chi-squared with six degrees of freedom.
+    half = lambda ps: -F.aggregate(ps, F.lit(0.0), lambda a, p: a + F.log(F.greatest(p, F.lit(1e-300))))
+    return _once(half(F.array(even, runs, serial)), lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
 
 def key_strings(text: Column) -> Column:
-    """Long runs of key characters with their tests, as array<struct<span, encoding, length_class, p>>.
+    """Long runs of key characters with their tests, as array<array<struct<span, encoding, length_class, p>>>.
 
-    A run with slashes may be a key or a path that holds one, so its long parts are tested too.
+    A run with slashes may be a key or a path that holds one, so its long parts are tested too. Each inner array
+    has a run first, then its parts. Strings that fit no alphabet are left out.
     """
     piece = lambda m, at: F.struct(m.alias("match"), at.alias("start"))
     parts = lambda m, at: F.when(m.contains("/"), _placed(m, PATH_PART, lambda part, k: piece(part, at + k))).otherwise(F.array())
-    pieces = F.flatten(_placed(text, KEY_CHARACTERS, lambda m, at: F.concat(F.array(piece(m, at)), parts(m, at))))
-    made = F.transform(pieces, lambda s: F.struct(
-        _span(RANDOM, s["match"], s["start"]).alias("span"), _tests(s["match"]).alias("t")))
-    return F.transform(F.filter(made, lambda s: s["t"].isNotNull()), lambda s: F.struct(
-        s["span"].alias("span"), s["t"]["encoding"].alias("encoding"), s["t"]["length_class"].alias("length_class"),
+    runs = _placed(text, KEY_CHARACTERS, lambda m, at: F.concat(F.array(piece(m, at)), parts(m, at)))
+    # Step by step, so that what a step makes is there for the next one and not made again for every character.
+    each = lambda groups, f: F.transform(groups, lambda group: F.transform(group, f))
+    span = lambda s: _span(RANDOM, s["match"], s["start"]).alias("span")
+    read = F.transform(each(runs, lambda s: F.struct(span(s), _read(s["match"]).alias("r"))), lambda group: F.filter(group, lambda s: s["r"]["as"].isNotNull()))
+    valued = each(read, lambda s: F.struct(
+        s["span"].alias("span"), s["r"]["as"]["encoding"].alias("encoding"), _valued(s["r"]["body"], s["r"]["as"]["letters"]).alias("t")))
+    return each(valued, lambda s: F.struct(
+        s["span"].alias("span"), s["encoding"].alias("encoding"), F.floor(F.log2(s["t"]["n"])).cast("int").alias("length_class"),
         _combined_p(s["t"]).alias("p")))
 
 
@@ -144,7 +173,7 @@ def acceptance_levels(docs: DataFrame) -> dict[tuple[str, int], float]:
     Counts cover all documents; one row per class, a few dozen in all, comes back.
     Classes that show no random strings are missing.
     """
-    tokens = docs.select(F.explode(key_strings(F.coalesce("text", F.lit("")))).alias("k")).select("k.*")
+    tokens = docs.select(F.explode(F.flatten(key_strings(F.coalesce("text", F.lit(""))))).alias("k")).select("k.*")
     counts = tokens.groupBy("encoding", "length_class").agg(*[
         F.count_if(F.col("p") >= level).alias(f"from_{k}") for k, level in enumerate(LEVELS)])
     out = {}
@@ -158,6 +187,12 @@ def acceptance_levels(docs: DataFrame) -> dict[tuple[str, int], float]:
     return out
 
 
+def _stretches(spans: Column) -> Column:
+    """Sorted spans in groups with the range that each covers, so that a search skips most of them."""
+    return F.transform(_groups(spans), lambda g: F.struct(
+        g[0]["start"].alias("start"), F.array_max(F.transform(g, lambda s: s["end"])).alias("end"), g.alias("spans")))
+
+
 def with_secrets(docs: DataFrame, levels: dict[tuple[str, int], float], into: str = "secrets") -> DataFrame:
     """Adds the secrets of every whole text, by start, as array<struct<start, rank, end, kind>>.
 
@@ -167,12 +202,15 @@ def with_secrets(docs: DataFrame, levels: dict[tuple[str, int], float], into: st
     text = F.coalesce("text", F.lit(""))
     accepted = lambda k: reduce(lambda rest, c: F.when((k["encoding"] == c[0][0]) & (k["length_class"] == c[0][1]),
                                                        k["p"] >= c[1]).otherwise(rest), levels.items(), F.lit(False))
-    out = docs.withColumn("__known", known_secrets(text)).withColumn("__keys", F.filter(key_strings(text), accepted))
-    clear = lambda k: ~F.exists("__known", lambda s: (s["start"] < k["span"]["end"]) & (k["span"]["start"] < s["end"]))
     # A run comes before its parts, which add nothing if the whole run is a key.
-    whole = lambda k: ~F.exists("__keys", lambda o: (o["span"] != k["span"]) & (o["span"]["start"] <= k["span"]["start"])
-                                & (k["span"]["end"] <= o["span"]["end"]))
-    extra = F.transform(F.filter("__keys", lambda k: clear(k) & whole(k)), lambda k: k["span"])
+    chosen = lambda group: F.when(accepted(group[0]) & (group[0]["span"]["end"] >= F.array_max(F.transform(group, lambda k: k["span"]["end"])))
+                                  & (group[0]["span"]["start"] <= F.array_min(F.transform(group, lambda k: k["span"]["start"]))),
+                                  F.slice(group, 1, 1)).otherwise(F.filter(group, accepted))
+    keys = F.flatten(F.transform(F.filter(key_strings(text), lambda group: F.size(group) > 0), chosen))
+    out = docs.withColumn("__known", known_secrets(text)).withColumn("__keys", F.transform(keys, lambda k: k["span"]))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    clear = lambda known: lambda k: ~F.exists(known, lambda part: overlap(part, k) & F.exists(part["spans"], lambda s: overlap(s, k)))
+    extra = _once(_stretches(F.col("__known")), lambda known: F.filter("__keys", clear(known)))
     return out.withColumn(into, F.array_sort(F.concat("__known", extra))).drop("__known", "__keys")
 
 

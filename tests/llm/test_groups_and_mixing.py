@@ -134,6 +134,17 @@ def test_slots_keep_the_mix_in_every_stretch(documents):
     assert laid.where("size > 0").groupBy("source_no", "start").count().where("count > 1").isEmpty()
 
 
+def test_documents_stand_in_the_slots_of_their_source(documents):
+    docs = documents([(i, " ".join(["w"] * 50), "ab"[i % 2]) for i in range(2000)])
+    rows = mixing.mixed_documents(docs, [3, 1], 3).collect()
+    laid, sources = mixing.lay_out(docs, [3, 1], 3)
+    owner = {r.slot: r.source for r in mixing.schedule(sources).join(sources.select("source_no", "source"), "source_no").collect()}
+    held = [(slot, r.source) for r in rows for slot in r.slots]
+    assert {slot for slot, _ in held} == set(owner) and all(owner[slot] == source for slot, source in held)
+    early = [source for slot, source in held if slot < 20000]
+    assert abs(early.count("a") / len(early) - 0.75) < 0.01
+
+
 def test_empty_tables(spark, documents):
     none = documents([(1, "x", "s")]).where("doc_id = 0")
     bench = spark.createDataFrame([(1, "x")], "item_id long, text string")

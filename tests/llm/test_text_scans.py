@@ -157,6 +157,27 @@ def test_token_counts_round_trip(spark, monkeypatch, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_token_files_open_by_the_names_that_spark_lists(spark, tmp_path):
+    folder = tmp_path / "a b %41+ä"
+    folder.mkdir()
+    (folder / "x #1").write_bytes(np.array([5, 6, 0], "<u2").tobytes())
+    files = spark.read.format("binaryFile").load(str(folder))
+    assert [(r.document, r.tokens) for r in token_counts.token_counts(files, separator=0).collect()] == [(0, 2)]
+    assert token_counts.arrow_uri("dbfs:/tok/a b") == "file:///dbfs/tok/a%20b"
+    assert token_counts.arrow_uri("s3a://bucket/a b/x") == "s3://bucket/a%20b/x"
+    assert token_counts.arrow_uri("/tmp/x") == "file:///tmp/x"
+
+
+def test_many_keys_in_one_text_are_all_found(documents):
+    rng = random.Random(6)
+    letters = secrets.ALPHABETS["base64"]
+    keys = ["".join(rng.choices(letters, k=40)) for _ in range(700)]  # made up for the test
+    text = " ".join(f"token={k[:12]} {k}" for k in keys)
+    (row,) = secrets.with_secrets(documents([(1, text, "s")]), {("base64", 5): 0.0}).collect()
+    want = [span for k, at in ((k, i * 60) for i, k in enumerate(keys)) for span in (("assign", at, at + 18), ("random", at + 19, at + 59))]
+    assert spans_of(row.secrets) == want
+
+
 def test_token_files_may_exceed_two_gibibytes(spark, tmp_path):
     path = tmp_path / "large"
     with open(path, "wb") as f:  # nearly all of it is a hole, which takes no room on disk
