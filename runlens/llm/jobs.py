@@ -34,7 +34,7 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """Words the training mixture takes from every document, with its source's target."""
     mixed = mixing.mixed_documents(read_table(spark, base, "documents"), SOURCE_WEIGHTS, MOST_REPEATS)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

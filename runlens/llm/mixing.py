@@ -65,7 +65,8 @@ def lay_out(docs: DataFrame, weights: list[float], most_repeats: int) -> tuple[D
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text").alias("place")), "document_sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = source_targets(totals, weights, most_repeats).checkpoint()
+    # Written, so that Spark knows its size and sends it to all tasks while it is small.
+    sources = written(source_targets(totals, weights, most_repeats), "source_targets")
     placed = (sized.join(sources.select(F.col("source").alias("name"), "source_no"),
                          F.col("source").eqNullSafe(F.col("name"))).drop("name")
               .withColumn("stretch", F.shiftright("place", 64 - STRETCHES.bit_length() + 1)))
@@ -104,7 +105,7 @@ def mixture(laid: DataFrame, sources: DataFrame) -> DataFrame:
                        F.greatest(F.ceil(F.col("total") / (1 << (SLOT_BITS - 1))), F.lit(1)).alias("block_words"))
     # Every pass over the source, then every block that the document reaches into.
     passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("wanted") / F.col("source_size")) - 1))
-    turns = (laid.where("size > 0").join(F.broadcast(s.where("wanted > 0")), "source_no")
+    turns = (laid.where("size > 0").join(s.where("wanted > 0"), "source_no")
              .withColumn("turn", passes)
              .withColumn("from", F.col("turn") * F.col("source_size") + F.col("start"))
              .withColumn("to", F.least(F.col("from") + F.col("size"), F.col("wanted"))).where("`to` > `from`"))
@@ -120,17 +121,20 @@ def mixture(laid: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
-    """Every document with the words that the mixture takes from it, repeats counted.
+    """Every document with its slots in the training run and the words that they take from it, repeats counted.
 
     ``docs`` needs doc_id, source and text; other columns are ignored. A NULL text
     has no words, a NULL source is a source of its own, and repeated rows are
-    documents of their own. Returns doc_id, source, size, source_size, target and taken.
+    documents of their own. Returns doc_id, source, size, source_size, target, taken and slots
+    (in order, empty where nothing is taken).
     """
     laid, sources = lay_out(docs, weights, most_repeats)
     laid = written(laid, "document_places")
-    taken = mixture(laid, sources).groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    taken = mixture(laid, sources).groupBy("source_no", "start").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots"))
     # Documents without words share the place of the next one.
-    of = taken.select("source_no", "start", "taken", F.lit(True).alias("has_words"))
+    of = taken.select("source_no", "start", "taken", "slots", F.lit(True).alias("has_words"))
     return (laid.withColumn("has_words", F.col("size") > 0).join(of, ["source_no", "start", "has_words"], "left")
-            .join(F.broadcast(sources.select("source_no", "source_size", "target")), "source_no")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .join(sources.select("source_no", "source_size", "target"), "source_no")
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots")))
