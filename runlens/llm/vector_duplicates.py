@@ -160,11 +160,12 @@ def near_links(described: DataFrame, kind: str, least: float) -> DataFrame:
     near = F.array_sort("near")
     two = [F.concat_ws(" ", F.length("raw"), F.get(near, F.lit(i)), F.get(near, F.lit(k))) for i, k in combinations(range(NEAREST), 2)]
     listed = described.withColumn("list", F.explode(F.array(*two)))
-    sizes = listed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    # Written, so that Spark knows its size and joins it without moving the vectors where it is small.
+    long = written(listed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK), "long_lists")
+    blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int")
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.concat_ws(
         " ", "list", F.least(b, F.col("own")), F.greatest(b, F.col("own"))))
-    dealt = (listed.join(sizes, "list").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    dealt = (listed.join(long, "list", "left").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .select("node", "copies", "near", "raw", "own", F.explode(meets).alias("meeting")))
 
     def compare(batches):
