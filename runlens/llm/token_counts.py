@@ -73,7 +73,8 @@ def token_counts(files: DataFrame, separator: int, width: int = 2) -> DataFrame:
     unfinished = F.coalesce(F.try_element_at("at", F.lit(-1)), F.col("before")) < F.col("ids") - 1
     scanned = (blocks.withColumn("at", at).drop("found").join(before, ["path", "block"])
                .withColumn("at", F.when(final & unfinished, F.concat("at", F.array("ids"))).otherwise(F.col("at"))))
-    begins = F.concat(F.array(F.col("before") + 1), F.transform("at", lambda e: e + 1))
-    return (scanned.select("path", "documents", begins.alias("begins"), F.posexplode("at").alias("k", "end"))
-            .select("path", (F.col("documents") + F.col("k")).alias("document"), F.get("begins", F.col("k")).alias("first_token"),
-                    (F.col("end") - F.get("begins", F.col("k"))).alias("tokens")))
+    begins = F.concat(F.array(F.col("before") + 1), F.transform("at", lambda e: e + 1))  # the last begins after the block
+    begin, end = F.col("document.begin"), F.col("document.end")
+    return (scanned.select("path", "documents", F.posexplode(F.arrays_zip(begins.alias("begin"), F.col("at").alias("end"))).alias("k", "document"))
+            .where(end.isNotNull())
+            .select("path", (F.col("documents") + F.col("k")).alias("document"), begin.alias("first_token"), (end - begin).alias("tokens")))
