@@ -22,6 +22,8 @@ def _norm(v):
         return str(v.normalize())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):  # a struct, as DuckDB returns it
+        return tuple(_norm(x) for x in v.values())
     return v
 
 

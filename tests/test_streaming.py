@@ -60,3 +60,21 @@ def test_ingest_job_reads_a_table_stored_as_a_folder_and_resumes(spark, tmp_path
     _drop(spark, table, "training_run", [run(2, 1, "v1"), run(3, 1, "v1")])
     again = jobs.stream_run_ingest(spark, str(tmp_path)).collect()
     assert sorted(r.run_id[-1] for r in again) == ["1", "2", "3"]
+
+
+def test_stuck_runs_alert_once_across_restarts(spark, tmp_path):
+    hour = lambda h: dt.datetime(2025, 1, 1) + dt.timedelta(hours=h)
+    event = lambda run_id, kind, h: (run_id, kind, hour(h), "m", None)
+    arrivals = [  # made-up events, some delivered twice
+        [event("done", "start", 0), event("stuck", "start", 0), event("early", "end", 1), event("late", "start", 2), event("edge", "start", 3)],
+        [event("early", "start", 4), event("done", "end", 20), event("stuck", "start", 0), event("stuck", "start", 0), event("other", "start", 24)],
+        [event("edge", "end", 27), event("late", "end", 40), event("stuck", "start", 0), event("other", "start", 24)],
+        [event("new", "start", 48), event("done", "start", 0)]]
+    seen = []
+    for k, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, ingest.RUN_EVENTS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(ingest.RUN_EVENTS).parquet(str(tmp_path / "in"))
+        alerts = ingest.stuck_run_alerts(stream, "24 HOURS", str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+        seen.append(sorted((r.run_id, r.alert_time) for r in alerts.collect()))
+    assert seen == [[], [("stuck", hour(24))], [("late", hour(26)), ("stuck", hour(24))],
+                    [("late", hour(26)), ("other", hour(48)), ("stuck", hour(24))]]
