@@ -162,3 +162,27 @@ def test_no_copy_just_similar_enough_is_lost(spark, documents):
     docs = documents([(i, " ".join([*p[:25], "other", *p[26:]]), "s") for i, p in enumerate(passages)])
     leaks = decontamination.leaked_items(docs, items, 0.8).collect()
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(i, i) for i in range(400)]
+
+
+def weighted_similarity(a, b):
+    parts = lambda words: {tuple(words[i:i + 5]): sum(map(len, words[i:i + 5])) for i in range(len(words) - 4)}
+    a, b = parts(a), parts(b)
+    return sum(w for s, w in a.items() if s in b) / sum((a | b).values())
+
+
+def test_windows_pushed_off_by_added_words_are_found(spark, documents):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 9)))
+    items = [[word() for _ in range(60)] for _ in range(150)]
+    rows, want = [], set()
+    for i, item in enumerate(items):
+        copy = list(item)
+        for _ in range(rng.choice([1, 2])):
+            copy.insert(rng.randrange(5, 55), word())
+        text = [word() for _ in range(20)] + copy + [word() for _ in range(20)]
+        rows.append((i, " ".join(text), "s"))
+        if max(weighted_similarity(text[k:k + 60], item) for k in range(len(text) - 59)) >= 0.8:
+            want.add((i, i))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(documents(rows), bench).collect()}
+    assert len(want) > 50 and got == want
