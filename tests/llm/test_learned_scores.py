@@ -39,3 +39,20 @@ def test_short_insults_are_learned_as_whole_words(spark, documents):
     score = toxicity.scorer(lexicon)
     assert "git" in lexicon.insults and "day" not in lexicon.insults
     assert score("a git!") > score("a day!") == score("a gitter!")
+
+
+def test_threats_count_in_all_their_forms():
+    score = toxicity.scorer(toxicity.Lexicon({}, 0.0, -2.0))
+    assert score("") < score("i am killing you") == score("you will be killed") == score("i will kill you")
+    assert score("the killed process") == score("killing time") == score("a stable build for you") == score("")
+
+
+def test_threats_are_learned_from_clauses_that_name_someone(spark, documents):
+    # Made-up texts: the verb is common everywhere, but only toxic texts aim it at the reader.
+    rows = [(i, f"we thrash the old corn{i}. " + ("i will thrash you" if i % 2 else "i will visit you"), "s") for i in range(400)]
+    rows += [(i, f"they thrash and thrashed the corn, thrashing{i}", "s") for i in range(400, 800, 2)]
+    labels = spark.createDataFrame([(r[0], None, r[0] % 2) for r in rows], "doc_id long, quality int, toxic int")
+    lexicon = toxicity.learn(documents(rows), labels)
+    assert "thra" in lexicon.threats and "thra" not in lexicon.insults and "visi" not in lexicon.threats
+    score = toxicity.scorer(lexicon)
+    assert score("i am thrashing you") > score("i am visiting you") == score("we are thrashing corn")
