@@ -219,14 +219,25 @@ def described(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _masked(text: Column, spans: Column, mask: str) -> Column:
+    """The text with a mask for each of its sorted spans; one that begins inside another only adds what reaches beyond it."""
+    # First the stretch of text that a group of spans covers is cut out, then the spans within it.
+    ends = lambda groups: F.transform(groups, lambda g: F.array_max(F.transform(g, lambda s: s["end"])))
+    step = lambda part, origin: lambda a, s: F.struct(
+        F.greatest(a["at"], s["end"]).alias("at"),
+        F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring(part, a["at"] - origin + 1, s["start"] - a["at"]), F.lit(mask)))
+        .otherwise(a["out"]).alias("out"))
+    clean = lambda group, begin, end: _once(F.substring(text, begin + 1, end - begin), lambda part: F.aggregate(
+        group, F.struct(begin.alias("at"), F.lit("").alias("out")), step(part, begin), lambda a: a["out"]))
+    reach = lambda e, k: F.coalesce(F.array_max(F.slice(e, 1, k)), F.lit(0))
+    whole = lambda groups: _once(ends(groups), lambda e: F.concat(
+        F.array_join(F.transform(groups, lambda g, k: clean(g, reach(e, k), reach(e, k + 1))), ""),
+        F.substring(text, F.array_max(e) + 1, F.length(text))))
+    return _once(_groups(spans), whole)
+
+
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in their texts replaced by a mask; nothing else changes."""
     found = with_secrets(docs, acceptance_levels(docs), "__secrets")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    # A span that begins inside the one before only adds what reaches beyond it.
-    step = lambda a, s: F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"),
-        F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring("text", a["at"] + 1, s["start"] - a["at"]), F.lit(mask)))
-        .otherwise(a["out"]).alias("out"))
-    clean = F.aggregate("__secrets", start, step, lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("__secrets") > 0, clean).otherwise(F.col("text"))).drop("__secrets")
+    return found.withColumn("text", F.when(F.size("__secrets") > 0, _masked(F.col("text"), F.col("__secrets"), mask))
+                            .otherwise(F.col("text"))).drop("__secrets")

@@ -89,7 +89,8 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     domains = _shrunk(seen.groupBy("suffix", "domain").agg(*add).join(
         suffixes.select("suffix", F.col("share").alias("prior")), "suffix"))
     of_domain = hosts.join(domains.select("suffix", "domain", F.col("share").alias("above")), ["suffix", "domain"], "left")
-    known = of_domain.withColumn("prior", F.coalesce("above", F.lit(overall)))
+    of_suffix = suffixes.select("suffix", F.col("share").alias("beyond"))  # for domains without a judged page
+    known = of_domain.join(of_suffix, "suffix", "left").withColumn("prior", F.coalesce("above", "beyond", F.lit(overall)))
     strength = _shrunk(known.where("n > 0")).select("strength").first()
     k = strength["strength"] if strength else 1000.0
     share = (F.col("bad") + F.col("prior") * k) / (F.col("n") + k)

@@ -204,3 +204,18 @@ def test_addresses(spark):
     assert out[1004].bad_share > out[1005].bad_share  # a new host takes after its domain
     empty = spark.createDataFrame(rows, "page_id long, url string, html string").where(F.lit(False))
     assert url_filter.judged_urls(empty, rules).isEmpty()
+
+
+def test_masks_of_many_secrets_in_one_text(documents):
+    # Made-up credentials; the second overlaps a run of hexadecimal digits.
+    pieces = [f"é{i} token={i:08d}x, password: {'ab12' * 7} |" for i in range(400)]
+    docs = documents([(1, " ".join(pieces), "s"), (2, "nothing here", "s"), (3, "", "s"), (4, None, "s")])
+    masked = {r.doc_id: r.text for r in secrets.redacted(docs).collect()}
+    assert masked == {1: " ".join(f"é{i} [secret], [secret] |" for i in range(400)), 2: "nothing here", 3: "", 4: None}
+
+
+def test_hosts_of_new_domains_take_after_their_suffix(spark):
+    judged = [(f"h{i}.bad{i}.{s}", s == "xx") for s in ("xx", "yy") for i in range(30) for _ in range(10)]
+    pages = spark.createDataFrame([*judged, ("www.new.xx", None), ("www.new.yy", None), ("www.new.zz", None)], "host string, bad boolean")
+    share = {r.host: r.share for r in url_filter.host_reputation(pages).collect()}
+    assert share["www.new.yy"] < 0.1 < 0.4 < share["www.new.zz"] < 0.6 < 0.9 < share["www.new.xx"]
