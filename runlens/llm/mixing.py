@@ -56,7 +56,7 @@ def source_targets(totals: DataFrame, weights: list[float], most_repeats: int) -
 def lay_out(docs: DataFrame, weights: list[float], most_repeats: int) -> tuple[DataFrame, DataFrame]:
     """Gives every document its place in its source's shuffled line of words.
 
-    Returns the documents (doc_id, source, size, source_no, start) and the sources
+    Returns the documents (doc_id, source, size, place, source_no, start) and the sources
     with their targets. The order is by a hash of id and text, so reruns agree. The
     running sum is taken within stretches of that order and over the stretches'
     sums, so no task holds a whole source.
@@ -77,7 +77,7 @@ def lay_out(docs: DataFrame, weights: list[float], most_repeats: int) -> tuple[D
               .rowsBetween(Window.unboundedPreceding, 0))
     start = F.col("offset") + F.sum("size").over(within) - F.col("size")
     return placed.join(stretches, ["source_no", "stretch"]).select(
-        "doc_id", "source", "size", "source_no", start.alias("start")), sources
+        "doc_id", "source", "size", "place", "source_no", start.alias("start")), sources
 
 
 def schedule(sources: DataFrame) -> DataFrame:
@@ -120,14 +120,8 @@ def mixture(laid: DataFrame, sources: DataFrame) -> DataFrame:
         "slot", "at", "doc_id", "source_no", "start", "first_word", "words")
 
 
-def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
-    """Every document with its slots in the training run and the words that they take from it, repeats counted.
-
-    ``docs`` needs doc_id, source and text; other columns are ignored. A NULL text
-    has no words, a NULL source is a source of its own, and repeated rows are
-    documents of their own. Returns doc_id, source, size, source_size, target, taken and slots
-    (in order, empty where nothing is taken).
-    """
+def _mixed(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
+    """``mixed_documents`` with each document's place, a hash of its id and text."""
     laid, sources = lay_out(docs, weights, most_repeats)
     laid = written(laid, "document_places")
     taken = mixture(laid, sources).groupBy("source_no", "start").agg(
@@ -136,5 +130,26 @@ def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) ->
     of = taken.select("source_no", "start", "taken", "slots", F.lit(True).alias("has_words"))
     return (laid.withColumn("has_words", F.col("size") > 0).join(of, ["source_no", "start", "has_words"], "left")
             .join(sources.select("source_no", "source_size", "target"), "source_no")
-            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+            .select("place", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
                     F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots")))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
+    """Every document with its slots in the training run and the words that they take from it, repeats counted.
+
+    ``docs`` needs doc_id, source and text; other columns are ignored. A NULL text
+    has no words, a NULL source is a source of its own, and repeated rows are
+    documents of their own. Returns doc_id, source, size, source_size, target, taken and slots
+    (in order, empty where nothing is taken).
+    """
+    return _mixed(docs, weights, most_repeats).drop("place")
+
+
+def mixed_texts(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
+    """``mixed_documents`` with the documents' texts.
+
+    Texts cross the network once. Ids may repeat or be NULL: documents with the same id and the same
+    text are alike, so each of them gets that text.
+    """
+    texts = docs.groupBy(F.xxhash64("doc_id", "text").alias("place")).agg(F.first("text").alias("text"))
+    return _mixed(docs, weights, most_repeats).join(texts, "place").drop("place")
