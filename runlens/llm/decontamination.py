@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.tables import written
+from runlens.llm.tables import once, written
 
 SHINGLE = 5
 BITS, BLOCKS = 64, 8
@@ -156,9 +156,9 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
     similarity, first word (counted from 0) and number of words.
     """
     known, anchors = benchmark_index(items, least)
-    window = lambda k: F.slice("around", k + 1, F.col("n"))
+    shingles = lambda k: once(F.slice("around", k + 1, F.col("n")), shingles_of)
     windows = written(aligned_windows(docs, anchors).withColumn(
-        "fingerprint", simhash(shingles_of(window(F.col("start") - F.col("lo"))))), "benchmark_fingerprints")
+        "fingerprint", once(shingles(F.col("start") - F.col("lo")), simhash)), "benchmark_fingerprints")
     pairs = written(similar_fingerprints(windows, anchors), "benchmark_candidates")
     of = known.select(F.col("item_id").alias("of_item"), F.col("n").alias("of_n"),
                       F.col("item_fingerprint").alias("of_fingerprint"), F.col("shingles").alias("item_shingles"))
@@ -166,16 +166,16 @@ def leaked_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
         pairs.join(of, (F.col("item_fingerprint") == F.col("of_fingerprint")) & (F.col("n") == F.col("of_n"))
                    & F.col("item_id").eqNullSafe(F.col("of_item"))).select("n", "fingerprint", "item_id", "item_shingles"),
         ["n", "fingerprint"])
-    alike = lambda k: similarity(shingles_of(window(k)), F.col("item_shingles"))
+    alike = lambda k: once(shingles(k), lambda s: similarity(s, F.col("item_shingles")))
     fit = lambda value, start: F.struct(value.alias("similarity"), (-start).alias("start"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("around") - F.col("n"), F.lit(0)))
     shifted = F.array_max(F.transform(starts, lambda k: fit(alike(k), F.col("lo") + k)))
     # Windows that share nothing but a chance fingerprint have no neighbour worth a look.
-    checked = candidates.withColumn("lined_up", alike(F.col("start") - F.col("lo"))).where("lined_up > 0").select(
-        "doc_id", "text_hash", "item_id", "n",
-        F.when(F.col("lined_up") >= least, fit(F.col("lined_up"), F.col("start"))).otherwise(shifted).alias("fit"))
+    fitting = once(alike(F.col("start") - F.col("lo")), lambda found: F.when(
+        (found > 0) & (found < least), shifted).otherwise(fit(found, F.col("start"))))
+    checked = candidates.select("doc_id", "text_hash", "item_id", "n", fitting.alias("fit"))
     best = F.max(F.struct("fit.similarity", "fit.start", "n")).alias("best")
-    return checked.where(F.col("fit.similarity") >= least).groupBy("doc_id", "text_hash", "item_id").agg(best).select(
+    return checked.groupBy("doc_id", "text_hash", "item_id").agg(best).where(F.col("best.similarity") >= least).select(
         "doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.start")).alias("first_word"),
         F.col("best.n").alias("words"), "text_hash")
 

@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.llm.tables import once
+
 #: Known secrets, in the order that ties follow: pattern, group to measure, and its least length.
 PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -48,15 +50,10 @@ FALSE_SHARE = 0.05
 STRETCH = 128
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once even where it is used for every item of an array."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def _groups(items: Column) -> Column:
     """An array in parts of STRETCH items, as adding to an array copies it."""
     starts = lambda x: F.sequence(F.lit(0), F.floor(F.size(x) / STRETCH).cast("int"))
-    return _once(items, lambda x: F.filter(F.transform(starts(x), lambda k: F.slice(x, k * STRETCH + 1, STRETCH)), lambda part: F.size(part) > 0))
+    return once(items, lambda x: F.filter(F.transform(starts(x), lambda k: F.slice(x, k * STRETCH + 1, STRETCH)), lambda part: F.size(part) > 0))
 
 
 def _placed(text: Column, pattern: str, make) -> Column:
@@ -144,7 +141,7 @@ def _combined_p(t: Column) -> Column:
     serial = 2 * _upper_tail(F.abs(together) / F.sqrt(n - 1))
     # Fisher: chi-squared with six degrees of freedom.
     half = lambda ps: -F.aggregate(ps, F.lit(0.0), lambda a, p: a + F.log(F.greatest(p, F.lit(1e-300))))
-    return _once(half(F.array(even, runs, serial)), lambda h: F.exp(-h) * (1 + h + h * h / 2))
+    return once(half(F.array(even, runs, serial)), lambda h: F.exp(-h) * (1 + h + h * h / 2))
 
 
 def key_strings(text: Column) -> Column:
@@ -210,7 +207,7 @@ def with_secrets(docs: DataFrame, levels: dict[tuple[str, int], float], into: st
     out = docs.withColumn("__known", known_secrets(text)).withColumn("__keys", F.transform(keys, lambda k: k["span"]))
     overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     clear = lambda known: lambda k: ~F.exists(known, lambda part: overlap(part, k) & F.exists(part["spans"], lambda s: overlap(s, k)))
-    extra = _once(_stretches(F.col("__known")), lambda known: F.filter("__keys", clear(known)))
+    extra = once(_stretches(F.col("__known")), lambda known: F.filter("__keys", clear(known)))
     return out.withColumn(into, F.array_sort(F.concat("__known", extra))).drop("__known", "__keys")
 
 
@@ -227,13 +224,13 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         F.greatest(a["at"], s["end"]).alias("at"),
         F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring(part, a["at"] - origin + 1, s["start"] - a["at"]), F.lit(mask)))
         .otherwise(a["out"]).alias("out"))
-    clean = lambda group, begin, end: _once(F.substring(text, begin + 1, end - begin), lambda part: F.aggregate(
+    clean = lambda group, begin, end: once(F.substring(text, begin + 1, end - begin), lambda part: F.aggregate(
         group, F.struct(begin.alias("at"), F.lit("").alias("out")), step(part, begin), lambda a: a["out"]))
     reach = lambda e, k: F.coalesce(F.array_max(F.slice(e, 1, k)), F.lit(0))
-    whole = lambda groups: _once(ends(groups), lambda e: F.concat(
+    whole = lambda groups: once(ends(groups), lambda e: F.concat(
         F.array_join(F.transform(groups, lambda g, k: clean(g, reach(e, k), reach(e, k + 1))), ""),
         F.substring(text, F.array_max(e) + 1, F.length(text))))
-    return _once(_groups(spans), whole)
+    return once(_groups(spans), whole)
 
 
 def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:

@@ -27,6 +27,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once even where it is used for every item of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of documents whose labels no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
