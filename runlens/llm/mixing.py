@@ -125,13 +125,15 @@ def _mixed(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFram
     laid, sources = lay_out(docs, weights, most_repeats)
     laid = written(laid, "document_places")
     taken = mixture(laid, sources).groupBy("source_no", "start").agg(
-        F.sum("words").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots"))
+        F.sum("words").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots"),
+        F.array_sort(F.collect_list(F.struct("slot", "at", "first_word", "words"))).alias("pieces"))
     # Documents without words share the place of the next one.
-    of = taken.select("source_no", "start", "taken", "slots", F.lit(True).alias("has_words"))
+    of = taken.select("source_no", "start", "taken", "slots", "pieces", F.lit(True).alias("has_words"))
     return (laid.withColumn("has_words", F.col("size") > 0).join(of, ["source_no", "start", "has_words"], "left")
             .join(sources.select("source_no", "source_size", "target"), "source_no")
             .select("place", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
-                    F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots")))
+                    F.coalesce("slots", F.array().cast("array<bigint>")).alias("slots"),
+                    F.coalesce("pieces", F.array().cast(taken.schema["pieces"].dataType)).alias("pieces")))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) -> DataFrame:
@@ -139,8 +141,9 @@ def mixed_documents(docs: DataFrame, weights: list[float], most_repeats: int) ->
 
     ``docs`` needs doc_id, source and text; other columns are ignored. A NULL text
     has no words, a NULL source is a source of its own, and repeated rows are
-    documents of their own. Returns doc_id, source, size, source_size, target, taken and slots
-    (in order, empty where nothing is taken).
+    documents of their own. Returns doc_id, source, size, source_size, target, taken, slots
+    (in order, empty where nothing is taken) and pieces: slot, at, first_word and words of each stretch
+    of the document, as in ``mixture``. All pieces in order of slot and at are the training run.
     """
     return _mixed(docs, weights, most_repeats).drop("place")
 

@@ -145,6 +145,25 @@ def test_documents_stand_in_the_slots_of_their_source(documents):
     assert abs(early.count("a") / len(early) - 0.75) < 0.01
 
 
+def test_the_training_run_can_be_put_together_from_the_pieces(documents):
+    docs = documents([(i, " ".join(["w"] * (30 + i % 40)), "abb"[i % 3]) for i in range(3000)])
+    rows = mixing.mixed_documents(docs, [3, 1], 3).collect()
+    laid, sources = mixing.lay_out(docs, [3, 1], 3)
+    block = max(1, -(-sum(r.size for r in rows) // 2 ** (mixing.SLOT_BITS - 1)))
+    held = {}
+    for r in rows:
+        assert r.taken == sum(p.words for p in r.pieces) and set(r.slots) == {p.slot for p in r.pieces}
+        assert all(p.words > 0 and p.first_word + p.words <= r.size for p in r.pieces)
+        for p in r.pieces:
+            held.setdefault(p.slot, []).append((p["at"], p.words))
+    planned = {r.slot: r.block for r in mixing.schedule(sources).collect()}
+    assert set(held) == set(planned)
+    for slot, pieces in held.items():
+        pieces.sort()
+        assert pieces[0][0] == planned[slot] * block and all(a + n == b for (a, n), (b, _) in zip(pieces, pieces[1:]))
+    assert sum(sum(n for _, n in pieces) != block for pieces in held.values()) <= 2  # each source's last block
+
+
 def test_empty_tables(spark, documents):
     none = documents([(1, "x", "s")]).where("doc_id = 0")
     bench = spark.createDataFrame([(1, "x")], "item_id long, text string")
