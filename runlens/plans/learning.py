@@ -140,7 +140,8 @@ def model_metric_clusters(t: Tables, k: int = CLUSTERS) -> DataFrame:
         F.avg(F.col("validation_loss").cast("double")).alias("mean_vloss"),
         F.coalesce(F.stddev_samp(F.col("f1_score").cast("double")), F.lit(0.0)).alias("f1_spread"))
         .join(t["model"].select("model_id", "model_name"), "model_id"))
-    prof = prof.withColumn("mean_accuracy", F.coalesce("mean_accuracy", "mean_f1"))
+    # A row per model, kept because every fitted stage reads it: the snapshots are gone through once.
+    prof = prof.withColumn("mean_accuracy", F.coalesce("mean_accuracy", "mean_f1")).checkpoint()
     cols = ["mean_f1", "mean_accuracy", "mean_vloss", "f1_spread"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

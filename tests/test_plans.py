@@ -46,3 +46,7 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         assert sorted(jobs.model_leaderboard(spark, base).collect()) == before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_clusters_do_not_read_the_snapshots_again(spark, data_root):
+    assert jobs.model_metric_clusters(spark, f"{data_root}/sf0.001").inputFiles() == []
