@@ -48,5 +48,13 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_monthly_users_need_no_sketch_per_run(spark, data_root):
+    plan = _plan(jobs.approx_distinct_users_monthly(spark, f"{data_root}/sf0.001"))
+    keyed_by_run = [line for line in plan.splitlines() if line.startswith("Keys") and "run_id" in line]
+    assert keyed_by_run
+    for part in plan.split("\n\n"):
+        assert not ("approx_count_distinct" in part and "run_id" in part), part
+
+
 def test_clusters_do_not_read_the_snapshots_again(spark, data_root):
     assert jobs.model_metric_clusters(spark, f"{data_root}/sf0.001").inputFiles() == []
