@@ -6,6 +6,8 @@ import io
 import pytest
 
 from runlens import jobs
+from runlens.plans import facts
+from runlens.sources.tables import load_tables
 
 PLANNED = ["model_leaderboard", "version_deltas", "dataset_size_performance", "user_scorecard", "category_stats",
            "deployment_ab", "monthly_activity", "best_per_problem_type", "lr_sensitivity", "model_lifecycle_summary",
@@ -56,5 +58,11 @@ def test_monthly_users_need_no_sketch_per_run(spark, data_root):
         assert not ("approx_count_distinct" in part and "run_id" in part), part
 
 
+def test_completed_snapshots_meet_one_table(spark, data_root):
+    joins = facts.completed_snapshots(load_tables(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    depth = {name: next(line for line in joins.splitlines() if "Relation" in line and name in line) for name in ("snapshot_id", "problem_type")}
+    assert depth["snapshot_id"].index("Relation") < depth["problem_type"].index("Relation")
+
+
 def test_clusters_do_not_read_the_snapshots_again(spark, data_root):
     assert jobs.model_metric_clusters(spark, f"{data_root}/sf0.001").inputFiles() == []
