@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.plans import facts, reports
@@ -41,9 +41,11 @@ def changed_state(state: Mapping[str, DataFrame], out: str, added: DataFrame | N
     if added is not None:
         columns = ["run_id", "snapshot_id", "f1_score", "accuracy", "precision_score", "recall", "validation_loss"]
         group, bit = F.floor(F.col("snapshot_id") / 64).cast("bigint"), F.pmod("snapshot_id", F.lit(64)).cast("int")
-        rows = added.select(*columns).distinct().withColumns({"numbers": group, "bit": bit})
+        # Dealt out once by run and group of numbers, which serves copies, counted snapshots and the groups' highest scores.
+        rows = added.select(*columns).withColumns({"numbers": group, "bit": bit}).repartition("run_id", "numbers").distinct()
         new = (rows.join(state["counted"], ["run_id", "numbers"], "left")
-               .where(F.coalesce(F.getbit("marks", "bit"), F.lit(0)) == 0).drop("marks"))
+               .where(F.coalesce(F.getbit("marks", "bit"), F.lit(0)) == 0).drop("marks")
+               .withColumn("leads", F.col("f1_score") == F.max("f1_score").over(Window.partitionBy("run_id", "numbers"))))
         new.write.parquet(f"{out}/_added")  # read three times below
         new = spark.read.schema(new.schema).parquet(f"{out}/_added")
         sums = new.groupBy("run_id").agg(*facts.metric_sums())
@@ -51,7 +53,7 @@ def changed_state(state: Mapping[str, DataFrame], out: str, added: DataFrame | N
         names = [c for c in sums.columns if c != "run_id"]
         parts["sums"] = state["sums"].unionByName(sums).groupBy("run_id").agg(*[F.sum(c).alias(c) for c in names])
         parts["counted"] = state["counted"].unionByName(marks).groupBy("run_id", "numbers").agg(F.bit_or("marks").alias("marks"))
-        candidates = state["best"].unionByName(new.select(*state["best"].columns))
+        candidates = state["best"].unionByName(new.where("leads").select(*state["best"].columns))
         highest = candidates.groupBy("run_id").agg(F.max("f1_score").alias("f1_score"))
         parts["best"] = candidates.join(highest, ["run_id", "f1_score"], "left_semi")
     for name, schema in STATE.items():
