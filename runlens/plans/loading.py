@@ -9,13 +9,15 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from runlens.functions.text import row_key
 from runlens.operators.graph import follow_chains
 from runlens.plans.integrity import UNIQUE_COLUMNS, row_checks
-from runlens.schema import LINK_TARGETS, TABLES, Table
+from runlens.schema import LINK_TARGETS, TABLES, Reference, Table
+from runlens.session import new_output_dir
 
 Tables = Mapping[str, DataFrame]
 
@@ -66,48 +68,78 @@ def stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _checked_against(rows: DataFrame, columns: list[str], others: DataFrame, found_is_bad: bool) -> tuple[DataFrame, Column]:
-    """Looks ``columns`` up in the distinct rows of ``others``; the condition is true for bad rows.
+#: Rows of a numbered sequence are gathered by blocks of so many numbers, which spreads a long one over many tasks.
+BLOCK = 1024
 
-    Rows with a NULL in the columns are never bad.
-    """
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written and read back: computed once, and joined by their real size."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _looked_up(rows: DataFrame, columns: list[Column], bad: DataFrame) -> tuple[DataFrame, Column]:
+    """Looks ``columns`` up in the distinct rows of ``bad``, which hold no NULL; the condition is true where they are found."""
     names = [f"__{len(rows.columns)}_{i}" for i in range(len(columns))]
-    other = others.toDF(*names).distinct()
-    joined = rows.join(other, [F.col(c) == F.col(n) for c, n in zip(columns, names)], "left")
-    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
-    found = F.col(names[0]).isNotNull()
-    return joined, whole & (found if found_is_bad else ~found)
+    return rows.join(bad.toDF(*names), [c == F.col(n) for c, n in zip(columns, names)], "left"), F.col(names[0]).isNotNull()
 
 
-def _marked(rows: DataFrame, table: Table, accepted: Tables) -> tuple[DataFrame, list[str]]:
-    """The table's distinct rows with ``__key`` and ``__failed``, one bit per rule, and the rules' names."""
-    rows, checks = rows.select(*table.columns).distinct(), row_checks(table)
+def _orphans(rows: DataFrame, columns: tuple[str, ...], parents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct values of ``columns``, none of them NULL, that ``parents`` lacks; with the values of ``also`` beside them."""
+    named = rows.select(*columns, *also).dropna(subset=list(columns)).distinct()
+    return named.join(parents.toDF(*columns), list(columns), "left_anti").select(*columns, *also)
+
+
+def _marked(rows: DataFrame, table: Table, accepted: Tables, scratch: str) -> tuple[DataFrame, list[str]]:
+    """The table's distinct rows with ``__key`` and ``__failed``, one bit per rule that any row of the key breaks, and the rules' names.
+
+    Whole rows are shuffled once, by the first column of the key and the block of a numbered one, and
+    leave ordered by key. What they refer to in vain, or share, is found from those columns alone beforehand.
+    """
+    rows, checks = rows.select(*table.columns), row_checks(table)
+    blocks = {f"__block_{c}": F.coalesce(F.floor(F.col(c) / BLOCK), F.lit(0)) for c in table.key if table.schema[c].dataType == LongType()}
+    rows = rows.withColumns(blocks) if blocks else rows
+    place = (table.key[0], *blocks)
+    found: list[tuple[str, list[Column], DataFrame]] = []
     for name, column in UNIQUE_COLUMNS:
         if name == table.name:
-            held = rows.where(F.col(column).isNotNull()).select(column, row_key(*table.key).alias("k")).distinct()
-            shared = held.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(column)
-            rows, clash = _checked_against(rows, [column], shared, found_is_bad=True)
-            checks.append((f"unique:{column}", clash))
+            held = rows.where(F.col(column).isNotNull()).select(column, row_key(*table.key).alias("k"))
+            shared = held.groupBy(column).agg(F.min("k").alias("first"), F.max("k").alias("last")).where("first != last").select(column)
+            found.append((f"unique:{column}", [F.col(column)], shared))
     for ref in table.references:
         if ref.parent != table.name:
-            parents = accepted[ref.parent].select(*ref.parent_columns)
-            rows, orphan = _checked_against(rows, list(ref.columns), parents, found_is_bad=False)
-            checks.append((ref.rule, orphan))
+            also = tuple(blocks) if ref.columns == table.key[:1] else ()
+            orphans = _orphans(rows, ref.columns, accepted[ref.parent].select(*ref.parent_columns), also)
+            found.append((ref.rule, [F.col(c) for c in (*ref.columns, *also)], orphans))
     if table.name == "user_link":
         targets = reduce(DataFrame.unionByName, [
-            accepted[parent].select(F.lit(kind).alias("kind"), F.col(TABLES[parent].key[0]).alias("id"))
+            accepted[parent].select(F.lit(kind).alias("link_type"), F.col(TABLES[parent].key[0]).alias("target_id"))
             for kind, parent in LINK_TARGETS.items()])
-        rows, _ = _checked_against(rows, ["link_type", "target_id"], targets, found_is_bad=False)
-        checks.append(("fk:target_id", F.col("target_id").isNotNull() & F.col(rows.columns[-1]).isNull()))
+        kind = F.coalesce("link_type", F.lit(""))
+        found.append(("fk:target_id", [kind, F.col("target_id")],
+                      _orphans(rows.withColumn("link_type", kind), ("link_type", "target_id"), targets)))
+    found = [(rule, columns, _written(bad, f"{scratch}/{k}")) for k, (rule, columns, bad) in enumerate(found)]
+    rows = rows.repartition(*place).distinct()
+    for rule, columns, bad in found:
+        rows, hit = _looked_up(rows, columns, bad)
+        checks.append((rule, hit))
     bits = [F.when(bad, F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, (_, bad) in enumerate(checks)]
-    marked = rows.select(*table.columns, row_key(*table.key).alias("__key"), reduce(Column.bitwiseOR, bits).alias("__failed"))
-    return marked.checkpoint(), [rule for rule, _ in checks]
+    same = Window.partitionBy(*place, "__key")
+    both = F.when(F.count(F.lit(1)).over(same) > 1, F.lit(1 << len(checks))).otherwise(F.lit(0)).cast("long")
+    marked = (rows.select(*table.columns, *blocks, row_key(*table.key).alias("__key"), reduce(Column.bitwiseOR, bits).alias("__failed"))
+              .select(*table.columns, "__key", F.bit_or("__failed").over(same).bitwiseOR(both).alias("__failed")))
+    return _written(marked.drop("__key"), f"{scratch}/marked").withColumn("__key", row_key(*table.key)), [rule for rule, _ in checks] + ["conflicting_rows"]
 
 
-def _failures(marked: DataFrame, conflict: int) -> DataFrame:
-    """Every key that fails, with the rules of all its rows; different rows of one key are in conflict."""
-    both = F.when(F.count(F.lit(1)) > 1, F.lit(1 << conflict)).otherwise(F.lit(0)).cast("long")
-    return marked.groupBy("__key").agg(F.bit_or("__failed").bitwiseOR(both).alias("__all")).where("__all != 0")
+def _without_lost_chains(marked: DataFrame, table: Table, ref: Reference, bit: int, scratch: str) -> DataFrame:
+    """Marks the rows of a table that refer to a rejected or missing row of the same table, directly or through others."""
+    own, named = ref.parent_columns[0], ref.columns[0]
+    ends = follow_chains(marked.where("__failed = 0"), own, named)
+    lost = _written(_orphans(marked, ref.columns, ends.where("ended != 'missing'").select(own)), f"{scratch}/lost")
+    rows, orphan = _looked_up(marked, [F.col(named)], lost)
+    failed = F.col("__failed").bitwiseOR(F.when(orphan, F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
+    rows = rows.select(*table.columns, "__key", F.bit_or(failed).over(Window.partitionBy("__key")).alias("__failed"))
+    return _written(rows, f"{scratch}/chained")
 
 
 def load_validated(t: Tables, store: str, quarantine: str) -> DataFrame:
@@ -122,29 +154,24 @@ def load_validated(t: Tables, store: str, quarantine: str) -> DataFrame:
     """
     accepted: dict[str, DataFrame] = {}
     rejected = []
+    checks = new_output_dir(t["users"].sparkSession, "load_checks")
     for name, table in TABLES.items():
-        spark = t[name].sparkSession
-        marked, rules = _marked(t[name], table, accepted)
-        rules.append("conflicting_rows")
-        conflict = len(rules) - 1
+        spark, scratch = t[name].sparkSession, f"{checks}/{name}"
+        marked, rules = _marked(t[name], table, accepted, scratch)
         for ref in table.references:
             if ref.parent == name:
-                sound = marked.join(_failures(marked, conflict), "__key", "left_anti")
-                ends = follow_chains(sound, ref.parent_columns[0], ref.columns[0])
-                sound = ends.where("ended != 'missing'").select(ref.parent_columns[0])
-                marked, orphan = _checked_against(marked, list(ref.columns), sound, found_is_bad=False)
-                failed = F.col("__failed").bitwiseOR(F.when(orphan, F.lit(1 << len(rules))).otherwise(F.lit(0)).cast("long"))
-                marked = marked.select(*table.columns, "__key", failed.alias("__failed")).checkpoint()
+                marked = _without_lost_chains(marked, table, ref, len(rules), scratch)
                 rules.append(ref.rule)
-        reasons = F.array_sort(F.filter(F.array(*[F.when(F.getbit("__all", F.lit(k)) == 1, rule) for k, rule in enumerate(rules)]),
-                                        lambda r: r.isNotNull()))
-        failures = _failures(marked, conflict).select("__key", reasons.alias("reasons")).checkpoint()
+        reasons = lambda failed: F.array_sort(F.filter(F.array(*[F.when(F.getbit(failed, F.lit(k)) == 1, rule) for k, rule in enumerate(rules)]),
+                                                       lambda r: r.isNotNull()))
         stored = stored_or_empty(spark, f"{store}/{name}", table.schema)
-        known = stored.select(row_key(*table.key).alias("__key")).distinct()
-        (marked.join(failures, "__key", "left_anti").join(known, "__key", "left_anti").select(*table.columns)
+        known = stored.select(row_key(*table.key).alias("__key"))
+        (marked.where("__failed = 0").join(known, "__key", "left_anti").select(*table.columns)
          .write.mode("append").parquet(f"{store}/{name}"))
-        bad = marked.join(failures, "__key").select(*table.columns, "reasons")
+        failures = marked.where("__failed != 0")
+        bad = failures.select(*table.columns, reasons(F.col("__failed")).alias("reasons"))
         bad.subtract(stored_or_empty(spark, f"{quarantine}/{name}", bad.schema)).write.mode("append").parquet(f"{quarantine}/{name}")
         accepted[name] = spark.read.schema(table.schema).parquet(f"{store}/{name}")
-        rejected.append(failures.select(F.lit(name).alias("table_name"), F.col("__key").alias("row_key"), "reasons"))
+        rejected.append(failures.groupBy("__key").agg(F.bit_or("__failed").alias("__all")).select(
+            F.lit(name).alias("table_name"), F.col("__key").alias("row_key"), reasons(F.col("__all")).alias("reasons")))
     return reduce(DataFrame.unionByName, rejected)
