@@ -45,6 +45,10 @@ def check_load(t, folder):
 
 def test_load_matches_plain_python(spark, data_root, tmp_path):
     check_load(load_tables(spark, f"{data_root}/odd"), tmp_path)
+    # A run's snapshots lie side by side in the store, which keeps its files small.
+    runs = [r.run_id for r in spark.read.parquet(f"{tmp_path}/store/evaluation_metric").select("run_id").collect()]
+    files = len(list((tmp_path / "store" / "evaluation_metric").glob("*.parquet")))
+    assert 1 + sum(a != b for a, b in zip(runs, runs[1:])) <= len(set(runs)) + files + len(runs) // loading.BLOCK
 
 
 def test_rejected_rows_take_their_dependants_along(spark, tmp_path):
