@@ -26,12 +26,12 @@ LEAST_LIFT = (3, 2)
 LONGEST_NUMBER = 1000
 
 
-def plain_number(text: Column) -> Column:
-    """A decimal number without exponent, plus sign, blanks or needless zeros; NULL for other text.
+#: Numbers that are plain already.
+PLAIN_NUMBER = r"^(0|-?[1-9][0-9]*|-?(0|[1-9][0-9]*)\.[0-9]*[1-9])\z"
 
-    Numbers with more than LONGEST_NUMBER zeros in a row keep an exponent.
-    """
-    key = number_key(text)
+
+def _spelled_out(key: Column) -> Column:
+    """The plain form of a number from its ``number_key``."""
     part = lambda k: F.regexp_extract(key, r"^(-?)([0-9]+)e?(-?[0-9]*)\z", k)
     digits, power = part(2), F.coalesce(part(3).try_cast("int"), F.lit(0))
     before = F.length(digits) + power  # digits before the point
@@ -42,6 +42,16 @@ def plain_number(text: Column) -> Column:
         F.concat(part(1), shown))
 
 
+def plain_number(text: Column) -> Column:
+    """A decimal number without exponent, plus sign, blanks or needless zeros; NULL for other text.
+
+    Numbers with more than LONGEST_NUMBER zeros in a row keep an exponent. The key of a number takes many
+    steps, so it is worked out once, as the element of an array, and only for numbers that are not plain yet.
+    """
+    return F.when((F.length(text) <= LONGEST_NUMBER) & text.rlike(PLAIN_NUMBER), text).otherwise(
+        F.transform(F.array(number_key(text)), _spelled_out)[0])
+
+
 def run_traits(t: Tables) -> DataFrame:
     """Finished runs of existing versions, with ``failed`` and ``traits``: algorithm, datasets and settings as name=value."""
     runs = facts.runs(t, "status", "model_id", "version_no").where(F.col("status").isin("Completed", "Failed")).join(

@@ -50,6 +50,17 @@ def test_plain_numbers(spark):
     assert {r.x: r.y for r in got.collect()} == texts
 
 
+def test_plain_numbers_work_out_each_key_once(spark):
+    plan = spark.range(1).select(patterns.plain_number(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.count("regexp_extract(") < 50
+
+
+def test_numbers_that_are_plain_already_stay(spark):
+    texts = {"0": "0", "-0": "0", "-0.5": "-0.5", "100": "100", "007": "7", "0.50": "0.5", "5.": "5", "1" + "0" * 1001: "1e1001"}
+    got = spark.createDataFrame([(x,) for x in texts], "x string").select("x", patterns.plain_number(F.col("x")).alias("y"))
+    assert {r.x: r.y for r in got.collect()} == texts
+
+
 def shares(spark, rows, outcomes=("y",)):
     df = spark.createDataFrame(rows, ", ".join([*(f"{o} double" for o in outcomes), "a string", "b string", "c string"]))
     return {(r.outcome, r.setting_a, r.setting_b): r.share for r in patterns.variance_shares(df, list(outcomes), ["c", "b", "a"]).collect()}
