@@ -51,8 +51,10 @@ def test_plain_numbers(spark):
 
 
 def test_plain_numbers_work_out_each_key_once(spark):
-    plan = spark.range(1).select(patterns.plain_number(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
-    assert 0 < plan.count("regexp_extract(") < 50
+    def steps(number):
+        plan = spark.range(1).select(number(F.col("id").cast("string")))._jdf.queryExecution().analyzed().toString()
+        return plan.count("^([+-]?)([0-9]*)")
+    assert steps(patterns.plain_number) == steps(patterns.number_key) > 0
 
 
 def test_numbers_that_are_plain_already_stay(spark):
