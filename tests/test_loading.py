@@ -45,20 +45,21 @@ def check_load(t, folder):
 
 def test_load_matches_plain_python(spark, data_root, tmp_path):
     check_load(load_tables(spark, f"{data_root}/odd"), tmp_path)
-    # A run's snapshots lie side by side in the store, which keeps its files small.
-    runs = [r.run_id for r in spark.read.parquet(f"{tmp_path}/store/evaluation_metric").select("run_id").collect()]
-    files = len(list((tmp_path / "store" / "evaluation_metric").glob("*.parquet")))
-    assert 1 + sum(a != b for a, b in zip(runs, runs[1:])) <= len(set(runs)) + files + len(runs) // loading.BLOCK
 
 
 def test_rejected_rows_take_their_dependants_along(spark, tmp_path):
     chain = [deployment(k, 1, "v1", compared_with=k + 1) for k in range(1, 7)] + [deployment(7, 1, "v1", compared_with=99)]
     ring = [deployment(10, 1, "v1", compared_with=11), deployment(11, 1, "v1", compared_with=10), deployment(12, 1, "v1", compared_with=10)]
+    mixed = [snap(k, s, 0.5) for s in range(1, 9) for k in range(10, 50)]
     t = tables(spark, model=[model(1), model(2, category="none")], model_version=[version(1, "v1"), version(2, "v1")],
-               training_run=[run(1, 1, "v1"), run(2, 2, "v1"), run(3, 1, "v1"), run(3, 1, "v1", status="Failed"), run(1, 1, "v1")],
-               evaluation_metric=[snap(k, 1, 0.5) for k in (1, 2, 3)], deployment=chain + ring)
+               training_run=[run(1, 1, "v1"), run(2, 2, "v1"), run(3, 1, "v1"), run(3, 1, "v1", status="Failed"), run(1, 1, "v1"),
+                             *[run(k, 1, "v1") for k in range(10, 50)]],
+               evaluation_metric=[snap(k, 1, 0.5) for k in (1, 2, 3)] + mixed, deployment=chain + ring)
     check_load(t, tmp_path)
     assert {r.deployment_id for r in spark.read.parquet(f"{tmp_path}/store/deployment").collect()} == {uid(6, k) for k in (10, 11, 12)}
+    # A run's snapshots lie side by side in the store, which keeps its files small.
+    runs = [r.run_id for r in spark.read.parquet(f"{tmp_path}/store/evaluation_metric").select("run_id").collect()]
+    assert 1 + sum(a != b for a, b in zip(runs, runs[1:])) == len(set(runs)) == 41
 
 
 def test_defaults_fill_only_what_is_omitted(spark, tmp_path):
