@@ -132,17 +132,17 @@ STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 def refresh_reports(t: Tables, out: str) -> DataFrame:
     """Recomputes the ten standard reports, each replacing its own folder.
 
-    The tables are scanned from the same DataFrames for every report, and
-    the per-run metric sums that four reports share are computed in one pass
-    over the snapshots and written once (run grain, small) under
-    ``_run_metric_sums``, where those reports read them. A folder is only
+    The tables are scanned from the same DataFrames for every report. What
+    the reports need of the snapshots is computed in one pass over them and
+    written once per run (small) under ``_run_summaries``, where the reports
+    read it. A folder is only
     complete when Spark's commit wrote its _SUCCESS marker, so a rerun after
     a failure rewrites whole outputs. Returns the row count written per report.
     """
     spark = t["users"].sparkSession
-    sums_dir = f"{out}/_run_metric_sums"
-    facts.run_metric_sums(t).write.mode("overwrite").parquet(sums_dir)
-    shared = ChainMap({facts.RUN_METRIC_SUMS: spark.read.parquet(sums_dir)}, t)
+    summaries = f"{out}/_run_summaries"
+    facts.run_summaries(t).write.mode("overwrite").parquet(summaries)
+    shared = ChainMap({facts.RUN_SUMMARIES: spark.read.parquet(summaries)}, t)
     frames = []
     for name, build in STANDARD_REPORTS.items():
         target = f"{out}/{name}"

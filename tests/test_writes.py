@@ -147,3 +147,26 @@ def test_refresh_writes_each_report_as_built_directly(spark, data_root, tmp_path
         assert written.columns == direct.columns
         assert Counter(map(tuple, written.collect())) == Counter(map(tuple, direct.collect())), name
         assert counts[name] == direct.count()
+
+
+def test_refresh_reads_the_snapshots_once_and_keeps_long_runs_whole(spark, tmp_path):
+    from collections import Counter
+
+    class Counted(dict):
+        asked = Counter()
+
+        def __getitem__(self, name):
+            self.asked[name] += 1
+            return super().__getitem__(name)
+
+    # Run 1 spans several blocks of snapshot numbers, ties for its best score across them and comes partly twice.
+    long = [snap(1, s, 0.9 if s in (3, 5000) else 0.1 + s % 7 / 10) for s in (*range(1, 9), 1023, 1024, 1025, 5000, 9001)]
+    t = tables(spark, model=[model(1), model(2)], model_version=[version(1, "v1"), version(2, "v1")],
+               training_run=[run(1, 1, "v1"), run(2, 1, "v1"), run(3, 2, "v1", status="Failed"), run(4, 2, "v9"), run(1, 1, "v1")],
+               evaluation_metric=[*long, *long[:4], snap(2, 1, 0.4), snap(3, 1, 0.99), snap(4, 1, 0.7)])
+    counted = Counted(t)
+    writes.refresh_reports(counted, str(tmp_path / "reports")).collect()
+    assert counted.asked["evaluation_metric"] == 1
+    for name, build in writes.STANDARD_REPORTS.items():
+        written = spark.read.parquet(str(tmp_path / "reports" / name))
+        assert Counter(map(tuple, written.collect())) == Counter(map(tuple, build(t).collect())), name
