@@ -90,11 +90,13 @@ def _orphans(rows: DataFrame, columns: tuple[str, ...], parents: DataFrame, also
     return named.join(parents.toDF(*columns), list(columns), "left_anti").select(*columns, *also)
 
 
-def _marked(rows: DataFrame, table: Table, accepted: Tables, scratch: str) -> tuple[DataFrame, list[str]]:
-    """The table's distinct rows with ``__key`` and ``__failed``, one bit per rule that any row of the key breaks, and the rules' names.
+def _marked(rows: DataFrame, table: Table, accepted: Tables, stored: DataFrame, scratch: str) -> tuple[DataFrame, list[str]]:
+    """The table's distinct rows with ``__key``, ``__known`` (its key is in ``stored``) and ``__failed``, one bit
+    per rule that any row of the key breaks, and the rules' names.
 
     Whole rows are shuffled once, by the first column of the key and the block of a numbered one, and
     leave ordered by key. What they refer to in vain, or share, is found from those columns alone beforehand.
+    The stored keys travel along as rows without other values, so a repeated load shuffles no row again.
     """
     rows, checks = rows.select(*table.columns), row_checks(table)
     blocks = {f"__block_{c}": F.coalesce(F.floor(F.col(c) / BLOCK), F.lit(0)) for c in table.key if table.schema[c].dataType == LongType()}
@@ -119,15 +121,22 @@ def _marked(rows: DataFrame, table: Table, accepted: Tables, scratch: str) -> tu
         found.append(("fk:target_id", [kind, F.col("target_id")],
                       _orphans(rows.withColumn("link_type", kind), ("link_type", "target_id"), targets)))
     found = [(rule, columns, _written(bad, f"{scratch}/{k}")) for k, (rule, columns, bad) in enumerate(found)]
-    rows = rows.repartition(*place).distinct()
+    others = F.struct(*[c for c in table.columns if c not in table.key])
+    keys = stored.select(*table.key).withColumns(blocks).select(
+        *table.key, *blocks, F.lit(None).cast(rows.select(others.alias("o")).schema["o"].dataType).alias("__others"), F.lit(True).alias("__known"))
+    rows = (rows.select(*table.key, *blocks, others.alias("__others"), F.lit(False).alias("__known")).unionByName(keys)
+            .repartition(*place).distinct().select(*table.key, *blocks, "__others.*", "__known"))
     for rule, columns, bad in found:
         rows, hit = _looked_up(rows, columns, bad)
         checks.append((rule, hit))
     bits = [F.when(bad, F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k, (_, bad) in enumerate(checks)]
     same = Window.partitionBy(*place, "__key")
-    both = F.when(F.count(F.lit(1)).over(same) > 1, F.lit(1 << len(checks))).otherwise(F.lit(0)).cast("long")
-    marked = (rows.select(*table.columns, *blocks, row_key(*table.key).alias("__key"), reduce(Column.bitwiseOR, bits).alias("__failed"))
-              .select(*table.columns, "__key", F.bit_or("__failed").over(same).bitwiseOR(both).alias("__failed")))
+    both = F.when(F.count_if(~F.col("__known")).over(same) > 1, F.lit(1 << len(checks))).otherwise(F.lit(0)).cast("long")
+    failed = F.when(~F.col("__known"), reduce(Column.bitwiseOR, bits))
+    marked = (rows.select(*table.columns, *blocks, "__known", row_key(*table.key).alias("__key"), failed.alias("__failed"))
+              .select(*table.columns, "__key", F.col("__known").alias("__stored"), F.bool_or("__known").over(same).alias("__known"),
+                      F.bit_or("__failed").over(same).bitwiseOR(both).alias("__failed"))
+              .where("NOT __stored").drop("__stored"))
     return _written(marked.drop("__key"), f"{scratch}/marked").withColumn("__key", row_key(*table.key)), [rule for rule, _ in checks] + ["conflicting_rows"]
 
 
@@ -138,7 +147,7 @@ def _without_lost_chains(marked: DataFrame, table: Table, ref: Reference, bit: i
     lost = _written(_orphans(marked, ref.columns, ends.where("ended != 'missing'").select(own)), f"{scratch}/lost")
     rows, orphan = _looked_up(marked, [F.col(named)], lost)
     failed = F.col("__failed").bitwiseOR(F.when(orphan, F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    rows = rows.select(*table.columns, "__key", F.bit_or(failed).over(Window.partitionBy("__key")).alias("__failed"))
+    rows = rows.select(*table.columns, "__key", "__known", F.bit_or(failed).over(Window.partitionBy("__key")).alias("__failed"))
     return _written(rows, f"{scratch}/chained")
 
 
@@ -157,17 +166,15 @@ def load_validated(t: Tables, store: str, quarantine: str) -> DataFrame:
     checks = new_output_dir(t["users"].sparkSession, "load_checks")
     for name, table in TABLES.items():
         spark, scratch = t[name].sparkSession, f"{checks}/{name}"
-        marked, rules = _marked(t[name], table, accepted, scratch)
+        stored = stored_or_empty(spark, f"{store}/{name}", table.schema)
+        marked, rules = _marked(t[name], table, accepted, stored, scratch)
         for ref in table.references:
             if ref.parent == name:
                 marked = _without_lost_chains(marked, table, ref, len(rules), scratch)
                 rules.append(ref.rule)
         reasons = lambda failed: F.array_sort(F.filter(F.array(*[F.when(F.getbit(failed, F.lit(k)) == 1, rule) for k, rule in enumerate(rules)]),
                                                        lambda r: r.isNotNull()))
-        stored = stored_or_empty(spark, f"{store}/{name}", table.schema)
-        known = stored.select(row_key(*table.key).alias("__key"))
-        (marked.where("__failed = 0").join(known, "__key", "left_anti").select(*table.columns)
-         .write.mode("append").parquet(f"{store}/{name}"))
+        marked.where("__failed = 0 AND NOT __known").select(*table.columns).write.mode("append").parquet(f"{store}/{name}")
         failures = marked.where("__failed != 0")
         bad = failures.select(*table.columns, reasons(F.col("__failed")).alias("reasons"))
         bad.subtract(stored_or_empty(spark, f"{quarantine}/{name}", bad.schema)).write.mode("append").parquet(f"{quarantine}/{name}")

@@ -62,6 +62,15 @@ def test_rejected_rows_take_their_dependants_along(spark, tmp_path):
     assert 1 + sum(a != b for a, b in zip(runs, runs[1:])) == len(set(runs)) == 41
 
 
+def test_stored_keys_are_found_while_rows_are_checked(spark, tmp_path):
+    t = tables(spark, model=[model(1)], model_version=[version(1, "v1")], training_run=[run(1, 1, "v1")],
+               evaluation_metric=[snap(1, s, 0.5) for s in (1, 2, 3000)])
+    stored = tables(spark, evaluation_metric=[snap(1, 2, 0.7), snap(1, 4, 0.5)])["evaluation_metric"]
+    marked, _ = loading._marked(t["evaluation_metric"], TABLES["evaluation_metric"], t, stored, str(tmp_path))
+    # The stored row differs, which is no conflict among the new rows.
+    assert {(r.snapshot_id, r["__known"], r["__failed"]) for r in marked.collect()} == {(1, False, 0), (2, True, 0), (3000, False, 0)}
+
+
 def test_defaults_fill_only_what_is_omitted(spark, tmp_path):
     t = tables(spark, model=[model(1), model(2)])
     got = loading.fill_all_defaults({"model": t["model"].drop("model_id", "is_public")}, t, str(tmp_path / "a")).collect()
